@@ -11,7 +11,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+
+from ontime.functions.columns import delay_class
+from ontime.functions.messages import (FLIGHT_MESSAGE, SCORED_MESSAGE, encode_messages,
+                                       parse_messages, reject_messages)
 from ontime.operators import cleaning, lookups, metrics, reports
+from ontime.operators.latest import merge_latest
+from ontime.plans import cleaning_job
+from ontime.schemas import MESSAGE_ORDER, SCORED_COLUMNS
+from ontime.session import fresh_path
+from ontime.sources.files import parse_csv_lines
+from ontime.sources.keyed_table import KeyedTable, cluster_table, scan_clustered
 from ontime.sources.tables import read_table
 
 
@@ -47,8 +57,40 @@ def build_flight_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.raw_flight_ids(read_table(spark, data_dir, "ontime_raw"))
 
 
+def read_raw_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered CSV lines parsed into RAW rows, with their file and line number."""
+    return parse_csv_lines(read_table(spark, data_dir, "ontime_csv"))
+
+
+def clean_raw_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaning job on the raw export: writes cleaned JSON lines and returns them."""
+    report = cleaning_job.clean_to_json(read_table(spark, data_dir, "ontime_raw"),
+                                        fresh_path(spark, "clean"))
+    return cleaning_job.read_clean(spark, report.path)
+
+
+def clean_csv_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaning job on delivered CSV files: writes cleaned JSON lines and returns them."""
+    raw = parse_csv_lines(read_table(spark, data_dir, "ontime_csv")).drop("file_name", "line_no")
+    report = cleaning_job.clean_to_json(raw, fresh_path(spark, "clean"))
+    return cleaning_job.read_clean(spark, report.path)
+
+
+def key_raw_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaning then keying: raw export -> cleaned JSON -> keyed FLIGHT JSON, returned."""
+    report = cleaning_job.clean_to_json(read_table(spark, data_dir, "ontime_raw"),
+                                        fresh_path(spark, "clean"))
+    keyed = cleaning_job.key_json(spark, report.path, fresh_path(spark, "flights"))
+    return cleaning_job.read_flights(spark, keyed)
+
+
 # ---------------------------------------------------------------- historical flights
 
+def label_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each training flight's delay class (fails on a negative or NaN delay)."""
+    return _flights(spark, data_dir).select("_id", "depdelay", delay_class("depdelay").alias("label"))
+
+
 def avg_delay_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.avg_delay_by_dow(_flights(spark, data_dir))
 
@@ -163,3 +205,42 @@ def find_late_by_origin(spark: SparkSession, data_dir: str, origin: str = "ATL")
 def find_late_by_prefix_and_day(spark: SparkSession, data_dir: str, prefix: str = "A",
                                 dow: int = 6) -> DataFrame:
     return lookups.find_late_by_prefix_and_day(_scored(spark, data_dir), prefix, dow)
+
+
+def cluster_scored_by_origin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keyed table laid out by origin (one folder each, sorted by key), read back."""
+    path = cluster_table(_scored(spark, data_dir), fresh_path(spark, "by-origin"))
+    return scan_clustered(spark, path)
+
+
+# ---------------------------------------------------------------- topics
+
+def parse_flight_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return parse_messages(read_table(spark, data_dir, "flight_messages"), FLIGHT_MESSAGE)
+
+
+def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reject_messages(read_table(spark, data_dir, "flight_messages"), FLIGHT_MESSAGE)
+
+
+def parse_scored_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return parse_messages(read_table(spark, data_dir, "scored_messages"), SCORED_MESSAGE)
+
+
+def quarantine_bad_scored_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reject_messages(read_table(spark, data_dir, "scored_messages"), SCORED_MESSAGE)
+
+
+def encode_scored_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored scored flight as the JSON message the scorer publishes."""
+    scored = _scored(spark, data_dir)
+    return scored.select("_id", encode_messages(scored).alias("value"))
+
+
+def merge_scores_into_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert the valid scored messages into a copy of the keyed table; return the new version."""
+    updates = parse_messages(read_table(spark, data_dir, "scored_messages"), SCORED_MESSAGE)
+    table = KeyedTable(spark, fresh_path(spark, "scored-table"))
+    table.write_version(merge_latest(_scored(spark, data_dir), updates, "_id", MESSAGE_ORDER,
+                                     SCORED_COLUMNS))
+    return table.read()

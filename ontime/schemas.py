@@ -78,3 +78,8 @@ SCORED_COLUMNS = [f.name for f in SCORED.fields]
 
 # Position columns of a message, in the order that decides "latest".
 MESSAGE_ORDER = ("ts", "offset", "partition")
+
+
+def ddl(schema: T.StructType) -> str:
+    """The schema as a DDL column list, e.g. ``a int, b string``."""
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
