@@ -15,14 +15,20 @@ from pyspark.sql import DataFrame, SparkSession
 from ontime.functions.columns import delay_class
 from ontime.functions.messages import (FLIGHT_MESSAGE, SCORED_MESSAGE, encode_messages,
                                        parse_messages, reject_messages)
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import functions as F
+
+from ontime.ml import features as ml_features
+from ontime.ml import model as delay_model
+from ontime.ml.sampling import stratified_sample as hash_stratified_sample
 from ontime.operators import cleaning, lookups, metrics, reports
 from ontime.operators.latest import merge_latest
-from ontime.plans import cleaning_job
+from ontime.plans import cleaning_job, training_job
 from ontime.schemas import MESSAGE_ORDER, SCORED_COLUMNS
 from ontime.session import fresh_path
 from ontime.sources.files import parse_csv_lines
 from ontime.sources.keyed_table import KeyedTable, cluster_table, scan_clustered
-from ontime.sources.tables import read_table
+from ontime.sources.tables import read_table, table_path
 
 
 def _flights(spark: SparkSession, data_dir: str, name: str = "train_flights") -> DataFrame:
@@ -244,3 +250,88 @@ def merge_scores_into_table(spark: SparkSession, data_dir: str) -> DataFrame:
     table.write_version(merge_latest(_scored(spark, data_dir), updates, "_id", MESSAGE_ORDER,
                                      SCORED_COLUMNS))
     return table.read()
+
+
+# ---------------------------------------------------------------- features and model
+
+def stratified_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delayed training flight and about 29% of on-time ones, decided by content."""
+    return hash_stratified_sample(_flights(spark, data_dir), seed=delay_model.SAMPLE_SEED)
+
+
+def index_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index of each category of carrier, dest, origin and dofW over the training file."""
+    return ml_features.category_index(_flights(spark, data_dir))
+
+
+def _featurized(spark: SparkSession, data_dir: str) -> DataFrame:
+    train = _flights(spark, data_dir)
+    return ml_features.featurizer().fit(train).transform(train)
+
+
+def one_hot_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """_id and the one-hot blocks of each training flight as arrays."""
+    return ml_features.one_hot_arrays(_featurized(spark, data_dir))
+
+
+def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """_id, delay class and the model's feature vector (as an array) of each training flight."""
+    return _featurized(spark, data_dir).select(
+        "_id", delay_class("depdelay").alias("label"), vector_to_array("features").alias("features"))
+
+
+def _tuned(spark: SparkSession, data_dir: str) -> delay_model.DelayModel:
+    return delay_model.tuned_model(spark, _flights(spark, data_dir), table_path(data_dir, "train_flights"))
+
+
+def train_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Depth-5 tree on the rebalanced training flights; predictions on every test flight."""
+    model = delay_model.depth_model(spark, _flights(spark, data_dir), table_path(data_dir, "train_flights"))
+    return delay_model.predictions(model, _flights(spark, data_dir, "test_flights")).select(
+        "_id", "label", "prediction")
+
+
+def tune_tree_depth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-validated accuracy of each candidate depth and the chosen one."""
+    model = _tuned(spark, data_dir)
+    rows = [(d, acc, d == model.depth) for d, acc in model.cv_accuracy]
+    return spark.createDataFrame(rows, "max_depth int, cv_accuracy double, chosen boolean")
+
+
+def score_holdout_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class probabilities and predicted class of every test flight, from the tuned model."""
+    return delay_model.predictions(_tuned(spark, data_dir), _flights(spark, data_dir, "test_flights"))
+
+
+def holdout_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.accuracy(score_holdout_flights(spark, data_dir))
+
+
+def holdout_confusion_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.quality_metrics(score_holdout_flights(spark, data_dir), pred="prediction").select(
+        "total", "label0", "label1", "pred0", "pred1", "truep", "truen", "falsep", "falsen")
+
+
+def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the tuned model, load it back and score the test flights with both copies."""
+    model = _tuned(spark, data_dir)
+    path = fresh_path(spark, "model")
+    model.save(path)
+    reloaded = delay_model.load_model(path)
+    test = _flights(spark, data_dir, "test_flights")
+    first = model.score(test).select(*test.columns, F.col("prediction").alias("_first"))
+    return reloaded.score(first).select("_id", F.col("_first").alias("prediction"),
+                                        F.col("prediction").alias("reloaded_prediction"))
+
+
+def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _tuned(spark, data_dir).importances(spark)
+
+
+def train_delay_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training job end to end; returns its one-row summary."""
+    run = training_job.run_training(
+        spark, _flights(spark, data_dir), _flights(spark, data_dir, "test_flights"),
+        table_path(data_dir, "train_flights"), delay_model.model_path(spark, table_path(data_dir, "train_flights")),
+        fresh_path(spark, "training-reports"))
+    return run.summary
