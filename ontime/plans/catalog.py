@@ -23,7 +23,9 @@ from ontime.ml import model as delay_model
 from ontime.ml.sampling import stratified_sample as hash_stratified_sample
 from ontime.operators import cleaning, lookups, metrics, reports
 from ontime.operators.latest import merge_latest
-from ontime.plans import cleaning_job, training_job
+from ontime.plans import cleaning_job, stream_jobs, training_job
+from ontime.sources.topics import Topic, publish_values, read_topic
+from ontime.streaming.reports import count_totals, report_totals
 from ontime.schemas import MESSAGE_ORDER, SCORED_COLUMNS
 from ontime.session import fresh_path
 from ontime.sources.files import parse_csv_lines
@@ -335,3 +337,69 @@ def train_delay_model(spark: SparkSession, data_dir: str) -> DataFrame:
         table_path(data_dir, "train_flights"), delay_model.model_path(spark, table_path(data_dir, "train_flights")),
         fresh_path(spark, "training-reports"))
     return run.summary
+
+
+# ---------------------------------------------------------------- streams
+
+def _topic(data_dir: str, name: str) -> Topic:
+    """A stored topic table read as a topic folder."""
+    return Topic(path=data_dir, pattern=f"{name}.parquet")
+
+
+def _run_folders(spark: SparkSession, kind: str) -> stream_jobs.Folders:
+    return stream_jobs.Folders(fresh_path(spark, kind))
+
+
+def publish_flight_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish every test flight as a JSON message on a new flights topic; return the messages."""
+    test = _flights(spark, data_dir, "test_flights")
+    topic = Topic(path=fresh_path(spark, "flights-topic"))
+    publish_values(test.select(encode_messages(test).alias("value")), topic)
+    return read_topic(spark, topic).select("value")
+
+
+def score_flight_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the flights topic with the saved tuned model; return the scored topic's records."""
+    model = _tuned(spark, data_dir)
+    folders = _run_folders(spark, "score-stream")
+    scored = stream_jobs.score_topic(spark, _topic(data_dir, "flight_messages"), model.path, folders)
+    return parse_messages(read_topic(spark, scored), SCORED_MESSAGE).select(*SCORED_COLUMNS)
+
+
+def persist_scored_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the keyed table from the scored topic; return the table."""
+    table = stream_jobs.persist_topic(spark, _topic(data_dir, "scored_messages"),
+                                      _run_folders(spark, "persist-stream"))
+    return table.read()
+
+
+def report_scored_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prediction reports of each micro-batch of the scored topic, summed over batches."""
+    out = stream_jobs.report_topic(spark, _topic(data_dir, "scored_messages"),
+                                   _run_folders(spark, "report-stream"))
+    return report_totals(spark, out)
+
+
+def count_stream_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages per micro-batch of the flights topic, summed over batches."""
+    out = stream_jobs.count_topic(spark, _topic(data_dir, "flight_messages"),
+                                  _run_folders(spark, "count-stream"))
+    return count_totals(spark, out)
+
+
+def stream_quality_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality metrics over the keyed table built from the scored topic."""
+    return metrics.quality_metrics(persist_scored_stream(spark, data_dir))
+
+
+def stream_table_predicted_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted against actual class per origin over the table built from the scored topic."""
+    return reports.predicted_vs_actual_by_origin(persist_scored_stream(spark, data_dir))
+
+
+def score_and_store_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the flights topic, then keep the keyed table of the latest score per flight."""
+    model = _tuned(spark, data_dir)
+    folders = _run_folders(spark, "score-and-store")
+    scored = stream_jobs.score_topic(spark, _topic(data_dir, "flight_messages"), model.path, folders)
+    return stream_jobs.persist_topic(spark, scored, folders).read()
