@@ -39,8 +39,8 @@ def drop_incomplete(raw: DataFrame) -> DataFrame:
     return raw.where(raw_is_complete())
 
 
-def normalize_columns(raw: DataFrame) -> DataFrame:
-    """Rename RAW to the 14 CLEAN columns and add the departure hour."""
+def normalize_columns(raw: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
+    """Rename RAW to the 14 CLEAN columns and add the departure hour; ``keep`` passes columns through."""
     return raw.select(
         F.col("DAY_OF_MONTH").alias("dofM"),
         F.col("DAY_OF_WEEK").alias("dofW"),
@@ -56,6 +56,7 @@ def normalize_columns(raw: DataFrame) -> DataFrame:
         F.col("ARR_DELAY_NEW").alias("arrdelay"),
         F.col("CRS_ELAPSED_TIME").alias("crselapsedtime"),
         F.col("DISTANCE").alias("dist"),
+        *keep,
     )
 
 
@@ -71,17 +72,17 @@ def filter_carriers(df: DataFrame, carriers: Iterable[str] = CARRIERS) -> DataFr
 
 
 def clean_flights(raw: DataFrame, airports: Iterable[str] = HUB_AIRPORTS,
-                  carriers: Iterable[str] = CARRIERS) -> DataFrame:
+                  carriers: Iterable[str] = CARRIERS, keep: Iterable[str] = ()) -> DataFrame:
     """RAW -> CLEAN: complete rows in scope, renamed, with the departure hour.
 
     The scope test runs on the RAW columns before the projection so that it
     reaches the Parquet scan as pushed filters.
     """
     kept = raw.where(raw_is_complete() & raw_in_scope(airports, carriers))
-    return normalize_columns(kept)
+    return normalize_columns(kept, keep)
 
 
-def to_flight_records(clean: DataFrame) -> DataFrame:
+def to_flight_records(clean: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
     """CLEAN -> FLIGHT: prepend the key; drop day of month, date and flight number."""
     return clean.select(
         flight_id("carrier", "fldate", "origin", "dest", "flnum").alias("_id"),
@@ -94,6 +95,7 @@ def to_flight_records(clean: DataFrame) -> DataFrame:
         F.col("arrdelay").cast("double").alias("arrdelay"),
         F.col("crselapsedtime").cast("double").alias("crselapsedtime"),
         F.col("dist").cast("double").alias("dist"),
+        *keep,
     )
 
 

@@ -23,7 +23,7 @@ from ontime.ml import model as delay_model
 from ontime.ml.sampling import stratified_sample as hash_stratified_sample
 from ontime.operators import cleaning, lookups, metrics, reports
 from ontime.operators.latest import merge_latest
-from ontime.plans import cleaning_job, stream_jobs, training_job
+from ontime.plans import cleaning_job, scoring_job, stream_jobs, training_job
 from ontime.sources.topics import Topic, publish_values, read_topic
 from ontime.streaming.reports import count_totals, report_totals
 from ontime.schemas import MESSAGE_ORDER, SCORED_COLUMNS
@@ -403,3 +403,16 @@ def score_and_store_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     folders = _run_folders(spark, "score-and-store")
     scored = stream_jobs.score_topic(spark, _topic(data_dir, "flight_messages"), model.path, folders)
     return stream_jobs.persist_topic(spark, scored, folders).read()
+
+
+def score_cleaned_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean, key and score a whole raw export; keep the scores in a keyed table.
+
+    Returns every scored in-scope row (repeats kept).  The keyed table holds
+    one row per key, the row that comes last in the export winning.
+    """
+    model = delay_model.load_model(_tuned(spark, data_dir).path)
+    run = fresh_path(spark, "scored-month")
+    scored = scoring_job.score_export(read_table(spark, data_dir, "ontime_raw"), model)
+    scoring_job.store_scores(spark, scored, f"{run}/rows", f"{run}/table")
+    return spark.read.parquet(f"{run}/rows").select(*SCORED_COLUMNS)
