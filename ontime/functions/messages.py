@@ -106,7 +106,11 @@ def decode_messages(messages: DataFrame, spec: MessageSpec, value: str = "value"
         else:
             typed.append(_number(c).alias(c))
     flag = F.coalesce(valid, F.lit(False)).alias(VALID)
-    return parsed.select(*[F.col(c) for c in messages.columns], *typed, flag)
+    # The decoded row leaves through a generator: filters on ``_valid`` cannot
+    # be pushed below it, so the optimizer cannot copy the JSON parse into
+    # every field test of the filter; each message is parsed exactly once.
+    row = F.struct(*[F.col(c) for c in messages.columns], *typed, flag)
+    return parsed.select(F.inline(F.array(row)))
 
 
 def parse_messages(messages: DataFrame, spec: MessageSpec) -> DataFrame:
