@@ -70,6 +70,12 @@ def read_raw_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_csv_lines(read_table(spark, data_dir, "ontime_csv"))
 
 
+def csv_cleaning_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows read, complete and in scope for the delivered CSV files, as their cleaning job reports them."""
+    raw = parse_csv_lines(read_table(spark, data_dir, "ontime_csv"))
+    return cleaning.cleaning_counts(raw)
+
+
 def clean_raw_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaning job on the raw export: writes cleaned JSON lines and returns them."""
     report = cleaning_job.clean_to_json(read_table(spark, data_dir, "ontime_raw"),
@@ -314,6 +320,18 @@ def holdout_confusion_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
         "total", "label0", "label1", "pred0", "pred1", "truep", "truen", "falsep", "falsen")
 
 
+def holdout_prediction_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tuned model's prediction reports over the test flights, stacked in one result.
+
+    Columns report, k1, k2, label, pred_dtree, countp, countl as in the
+    per-batch stream reports, with the model's prediction as ``pred_dtree``.
+    """
+    test = _flights(spark, data_dir, "test_flights")
+    predictions = _tuned(spark, data_dir).score(delay_model.labelled(test)).select(
+        *test.columns, "label", F.col("prediction").alias("pred_dtree"))
+    return reports.prediction_reports(predictions)
+
+
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the tuned model, load it back and score the test flights with both copies."""
     model = _tuned(spark, data_dir)
