@@ -23,6 +23,7 @@ from ontime.ml import model as delay_model
 from ontime.ml.sampling import stratified_sample as hash_stratified_sample
 from ontime.operators import cleaning, lookups, metrics, reports
 from ontime.operators.latest import merge_latest
+from ontime.operators.partitioning import spread
 from ontime.plans import cleaning_job, scoring_job, stream_jobs, training_job
 from ontime.sources.topics import Topic, publish_values, read_topic
 from ontime.streaming.reports import count_totals, report_totals
@@ -229,20 +230,24 @@ def cluster_scored_by_origin(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- topics
 
+def _messages(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return spread(read_table(spark, data_dir, name))
+
+
 def parse_flight_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_messages(read_table(spark, data_dir, "flight_messages"), FLIGHT_MESSAGE)
+    return parse_messages(_messages(spark, data_dir, "flight_messages"), FLIGHT_MESSAGE)
 
 
 def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reject_messages(read_table(spark, data_dir, "flight_messages"), FLIGHT_MESSAGE)
+    return reject_messages(_messages(spark, data_dir, "flight_messages"), FLIGHT_MESSAGE)
 
 
 def parse_scored_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_messages(read_table(spark, data_dir, "scored_messages"), SCORED_MESSAGE)
+    return parse_messages(_messages(spark, data_dir, "scored_messages"), SCORED_MESSAGE)
 
 
 def quarantine_bad_scored_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reject_messages(read_table(spark, data_dir, "scored_messages"), SCORED_MESSAGE)
+    return reject_messages(_messages(spark, data_dir, "scored_messages"), SCORED_MESSAGE)
 
 
 def encode_scored_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -253,7 +258,7 @@ def encode_scored_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_scores_into_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the valid scored messages into a copy of the keyed table; return the new version."""
-    updates = parse_messages(read_table(spark, data_dir, "scored_messages"), SCORED_MESSAGE)
+    updates = parse_messages(_messages(spark, data_dir, "scored_messages"), SCORED_MESSAGE)
     table = KeyedTable(spark, fresh_path(spark, "scored-table"))
     table.write_version(merge_latest(_scored(spark, data_dir), updates, "_id", MESSAGE_ORDER,
                                      SCORED_COLUMNS))

@@ -16,6 +16,7 @@ from pyspark.storagelevel import StorageLevel
 
 from ontime.functions.messages import SCORED_MESSAGE, VALID, decode_messages
 from ontime.operators.latest import latest_per_key
+from ontime.operators.partitioning import spread
 from ontime.schemas import MESSAGE_ORDER, SCORED_COLUMNS
 from ontime.sources.keyed_table import KeyedTable
 from ontime.streaming.common import Trigger, UNTIL_CAUGHT_UP, batch_folder, start
@@ -26,7 +27,7 @@ def start_persisting(messages: DataFrame, table: KeyedTable, rejects_path: str,
     """Start the table writer; its checkpoint lives with the table unless given."""
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        decoded = decode_messages(batch, SCORED_MESSAGE).persist(StorageLevel.MEMORY_AND_DISK)
+        decoded = decode_messages(spread(batch), SCORED_MESSAGE).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             valid = decoded.where(F.col(VALID)).select(*SCORED_COLUMNS, *MESSAGE_ORDER)
             latest = latest_per_key(valid, "_id", MESSAGE_ORDER, [*SCORED_COLUMNS, *MESSAGE_ORDER])

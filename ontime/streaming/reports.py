@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ontime.functions.messages import FLIGHT_MESSAGE, SCORED_MESSAGE, VALID, decode_messages, parse_messages
 from ontime.operators.reports import prediction_reports
+from ontime.operators.partitioning import spread
 from ontime.streaming.common import Trigger, UNTIL_CAUGHT_UP, batch_folder, start
 
 REPORT_KEYS = ["report", "k1", "k2", "label", "pred_dtree"]
@@ -23,7 +24,7 @@ def start_batch_reports(messages: DataFrame, out_path: str, checkpoint: str,
     """The eight prediction reports of each micro-batch of scored messages."""
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = prediction_reports(parse_messages(batch, SCORED_MESSAGE))
+        rows = prediction_reports(parse_messages(spread(batch), SCORED_MESSAGE))
         (rows.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
          .write.mode("overwrite").parquet(batch_folder(out_path, batch_id)))
 
@@ -42,7 +43,7 @@ def start_batch_counts(messages: DataFrame, out_path: str, checkpoint: str,
     """Messages, valid messages and rejected messages of each non-empty micro-batch."""
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        counts = decode_messages(batch, FLIGHT_MESSAGE).agg(
+        counts = decode_messages(spread(batch), FLIGHT_MESSAGE).agg(
             F.count(F.lit(1)).alias("messages"), F.count_if(F.col(VALID)).alias("valid"))
         counts = counts.select(F.lit(int(batch_id)).cast("long").alias("batch_id"), "messages", "valid",
                                (F.col("messages") - F.col("valid")).alias("rejected"))

@@ -17,6 +17,7 @@ from pyspark.storagelevel import StorageLevel
 
 from ontime.functions.messages import FLIGHT_MESSAGE, VALID, decode_messages, encode_messages
 from ontime.ml.model import DelayModel, labelled
+from ontime.operators.partitioning import spread
 from ontime.schemas import FLIGHT_COLUMNS, SCORED_COLUMNS
 from ontime.sources.topics import Topic, write_messages
 from ontime.streaming.common import Trigger, UNTIL_CAUGHT_UP, batch_folder, start
@@ -49,7 +50,7 @@ def start_scoring(messages: DataFrame, model: DelayModel, scored_topic: Topic, r
     """Start the scoring stream; see the module docstring."""
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        batch = spread(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             scored, rejects = score_messages(batch, model)
             published = scored.select("partition", "offset", "ts",
