@@ -36,6 +36,11 @@ def featurizer(handle_invalid: str = "error") -> Pipeline:
     ])
 
 
+def training_columns(df: DataFrame) -> DataFrame:
+    """Drop the columns the model must not learn from: the class column and the arrival delay."""
+    return df.drop("delayed", "arrdelay")
+
+
 def category_labels(model: PipelineModel) -> dict[str, list[str]]:
     """Categories of each feature in index order, from a fitted featurizer."""
     indexer = model.stages[0]

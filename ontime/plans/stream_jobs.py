@@ -32,10 +32,11 @@ class Folders:
 
 
 def score_topic(spark: SparkSession, flights: Topic, model_path: str, folders: Folders,
-                trigger: Trigger = UNTIL_CAUGHT_UP, max_files_per_trigger: int | None = None) -> Topic:
-    """Score every flight message; returns the scored topic."""
+                trigger: Trigger = UNTIL_CAUGHT_UP, max_files_per_trigger: int | None = None,
+                scored: Topic | None = None) -> Topic:
+    """Score every flight message; returns the scored topic (by default a folder of the run)."""
     model: DelayModel = load_model(model_path)
-    scored = Topic(path=folders.scored_topic)
+    scored = scored or Topic(path=folders.scored_topic)
     query = start_scoring(read_topic_stream(spark, flights, max_files_per_trigger), model, scored,
                           folders.scoring_rejects, folders.scoring_checkpoint, trigger)
     if trigger is UNTIL_CAUGHT_UP:

@@ -99,8 +99,11 @@ class KeyedTable:
 
     def write_version(self, rows: DataFrame) -> int:
         """Write ``rows`` (already one per key) as the next snapshot version."""
-        versions = self.versions()
-        n = (versions[-1] + 1) if versions else 1
+        # Number past every version folder, complete or not: a write that died
+        # half way leaves a folder without _SUCCESS that readers skip.
+        started = [int(name[2:]) for name in fs.list_dirs(self.spark, f"{self.root}/versions")
+                   if name.startswith("v=")]
+        n = max(started, default=0) + 1
         rows.select(*self.columns).write.mode("errorifexists").parquet(self._version_path(n))
         return n
 

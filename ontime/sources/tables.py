@@ -33,3 +33,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(table_path(folder, name))
+
+
+def register_view(df: DataFrame, name: str, cache: bool = False) -> DataFrame:
+    """Expose ``df`` to SQL as a temporary view, optionally cached in memory."""
+    df.createOrReplaceTempView(name)
+    if cache:
+        df.sparkSession.catalog.cacheTable(name)
+    return df.sparkSession.table(name)
