@@ -28,16 +28,31 @@ def latest_per_key(df: DataFrame, key: str, order: Sequence[str],
     return latest.select(*[F.col(key) if c == key else F.col(f"_latest.{c}").alias(c) for c in columns])
 
 
+def replace_keys(base: DataFrame, latest: DataFrame, key: str, columns: Sequence[str],
+                 broadcast_keys: bool = False) -> DataFrame:
+    """``base`` rows whose key is not in ``latest``, plus all of ``latest`` (both one row per key).
+
+    The base is never shuffled for an aggregate: it is only filtered by a
+    left-anti join on the replaced keys.  Pass ``broadcast_keys`` only when
+    the size of ``latest`` has been checked; otherwise Spark chooses the join
+    (adaptive execution broadcasts a side that turns out small).
+    """
+    columns = list(columns)
+    keys = latest.select(key)
+    if broadcast_keys:
+        keys = F.broadcast(keys)
+    kept = base.join(keys, on=key, how="left_anti")
+    return kept.select(*columns).unionByName(latest.select(*columns))
+
+
 def merge_latest(base: DataFrame, updates: DataFrame, key: str, order: Sequence[str],
                  columns: Sequence[str]) -> DataFrame:
     """Upsert: one row per key of ``base`` or ``updates``; the latest update wins.
 
     ``base`` holds one row per key and is older than every update; ``updates``
-    carry the ``order`` columns that rank them.
+    carry the ``order`` columns that rank them.  Only the updates are
+    aggregated; the base is filtered by the keys they replace.
     """
     columns = list(columns)
-    extra = [c for c in order if c not in columns]
-    ranked = (base.select(*columns, F.lit(0).alias("_src"),
-                          *[F.lit(None).cast(updates.schema[c].dataType).alias(c) for c in extra])
-              .unionByName(updates.select(*columns, F.lit(1).alias("_src"), *extra)))
-    return latest_per_key(ranked, key, ("_src", *order), columns)
+    latest = latest_per_key(updates, key, order, columns)
+    return replace_keys(base, latest, key, columns)

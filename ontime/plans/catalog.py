@@ -22,12 +22,11 @@ from ontime.ml import features as ml_features
 from ontime.ml import model as delay_model
 from ontime.ml.sampling import stratified_sample as hash_stratified_sample
 from ontime.operators import cleaning, lookups, metrics, reports
-from ontime.operators.latest import merge_latest
 from ontime.operators.partitioning import spread
 from ontime.plans import cleaning_job, scoring_job, stream_jobs, training_job
 from ontime.sources.topics import Topic, publish_values, read_topic
 from ontime.streaming.reports import count_totals, report_totals
-from ontime.schemas import MESSAGE_ORDER, SCORED_COLUMNS
+from ontime.schemas import SCORED_COLUMNS
 from ontime.session import fresh_path
 from ontime.sources.files import parse_csv_lines
 from ontime.sources.keyed_table import KeyedTable, cluster_table, scan_clustered
@@ -260,8 +259,7 @@ def merge_scores_into_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the valid scored messages into a copy of the keyed table; return the new version."""
     updates = parse_messages(_messages(spark, data_dir, "scored_messages"), SCORED_MESSAGE)
     table = KeyedTable(spark, fresh_path(spark, "scored-table"))
-    table.write_version(merge_latest(_scored(spark, data_dir), updates, "_id", MESSAGE_ORDER,
-                                     SCORED_COLUMNS))
+    table.upsert(updates, base=_scored(spark, data_dir))
     return table.read()
 
 

@@ -20,17 +20,30 @@ every write is an ordinary Spark Parquet write.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ontime.operators.latest import latest_per_key, merge_latest
+from ontime.operators.latest import latest_per_key, replace_keys
 from ontime.schemas import MESSAGE, MESSAGE_ORDER, SCORED
 from ontime.sources import fs
 
-_SRC = "_src"
+# Bytes a key takes in a broadcast hash table, for the size check before broadcasting keys.
+_KEY_BYTES = 96
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    """The session's broadcast threshold in bytes (0 when broadcasting is off)."""
+    value = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")
+    try:
+        return max(int(value), 0)
+    except ValueError:
+        units = {"k": 1 << 10, "m": 1 << 20, "g": 1 << 30}
+        v = value.strip().lower().rstrip("b")
+        return int(float(v[:-1]) * units[v[-1]]) if v and v[-1] in units else 0
 
 
 class KeyedTable:
@@ -83,17 +96,20 @@ class KeyedTable:
                 .option("basePath", f"{self.root}/batches").parquet(f"{self.root}/batches"))
 
     def read(self) -> DataFrame:
-        """The visible table: one row per key."""
+        """The visible table: one row per key.
+
+        Stream batches are resolved among themselves (latest per key); the
+        snapshot contributes the keys no batch has replaced.
+        """
         snap, batches = self._snapshot(), self._batches()
         if batches is None:
             if snap is None:
                 return self.spark.createDataFrame([], self.schema)
             return snap.select(*self.columns)
-        ranked = batches.select(*self.columns, F.lit(1).alias(_SRC), *self.order)
-        if snap is not None:
-            nulls = [F.lit(None).cast(t).alias(c) for c, t in _order_types(self.order)]
-            ranked = snap.select(*self.columns, F.lit(0).alias(_SRC), *nulls).unionByName(ranked)
-        return latest_per_key(ranked, self.key, (_SRC, *self.order), self.columns)
+        latest = latest_per_key(batches, self.key, self.order, self.columns)
+        if snap is None:
+            return latest
+        return replace_keys(snap, latest, self.key, self.columns)
 
     # ------------------------------------------------------------ writing
 
@@ -107,25 +123,39 @@ class KeyedTable:
         rows.select(*self.columns).write.mode("errorifexists").parquet(self._version_path(n))
         return n
 
-    def save(self, rows: DataFrame, order: Sequence[str] | None = None) -> int:
-        """Bulk-write rows as a new version, the latest row per key winning.
+    def save(self, rows: DataFrame, order: Sequence[str] | None = None,
+             base: DataFrame | None = None) -> int:
+        """Upsert ``rows`` and write the result as the next snapshot version.
 
-        ``order`` names the columns that decide "latest" among rows of one key
-        (for example a source position); by default the greatest row wins,
-        which is at least deterministic.
+        ``order`` names the columns that rank rows of one key (for example a
+        source position; by default the row's own values, which is at least
+        deterministic).  ``base`` is the table to update, by default the
+        current visible table.  The latest row per key of ``rows`` is staged
+        first; its row count decides whether the replaced keys are broadcast
+        to filter the base (small) or joined by a shuffle (large).
         """
         order = list(order) if order else [c for c in self.columns if c != self.key]
         extra = [c for c in order if c not in self.columns]
-        new = rows.select(*self.columns, *extra)
-        if self.versions() or self.batch_ids():
-            resolved = merge_latest(self.read(), new, self.key, order, self.columns)
+        counted = Observation(f"staged-{uuid.uuid4().hex[:8]}")
+        staging = f"{self.root}/_staging/{uuid.uuid4().hex[:12]}"
+        (latest_per_key(rows.select(*self.columns, *extra), self.key, order, self.columns)
+         .observe(counted, F.count(F.lit(1)).alias("n"))
+         .write.mode("errorifexists").parquet(staging))
+        latest = self.spark.read.schema(self.schema).parquet(staging)
+        if base is None and (self.versions() or self.batch_ids()):
+            base = self.read()
+        if base is None:
+            version = self.write_version(latest)
         else:
-            resolved = latest_per_key(new, self.key, order, self.columns)
-        return self.write_version(resolved)
+            small = counted.get["n"] * _KEY_BYTES <= _broadcast_limit(self.spark)
+            version = self.write_version(
+                replace_keys(base, latest, self.key, self.columns, broadcast_keys=small))
+        fs.delete(self.spark, staging)
+        return version
 
-    def upsert(self, updates: DataFrame) -> int:
+    def upsert(self, updates: DataFrame, base: DataFrame | None = None) -> int:
         """Merge positioned updates (with ts, offset, partition) into a new version."""
-        return self.save(updates, self.order)
+        return self.save(updates, self.order, base)
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Write one micro-batch of positioned rows; rewriting the same batch id replaces it."""
@@ -141,11 +171,6 @@ def _order_fields():
     return [f for f in MESSAGE.fields if f.name in MESSAGE_ORDER]
 
 
-def _order_types(order: Sequence[str]):
-    types = {f.name: f.dataType for f in _order_fields()}
-    return [(c, types[c]) for c in order]
-
-
 def cluster_table(df: DataFrame, path: str, by: str = "origin", key: str = "_id") -> str:
     """Write ``df`` grouped into one folder per ``by`` value, sorted by ``key`` inside.
 
