@@ -2,7 +2,7 @@
 
 Examples::
 
-    spark-submit -m ontime.cli query long_delays_by_origin_from_raw --data /data/flights
+    spark-submit ontime/cli.py query long_delays_by_origin_from_raw --data /data/flights
     python -m ontime.cli clean --raw /data/flights/ontime_raw.parquet --out /data/clean/2017-04
     python -m ontime.cli train --data /data/flights --model /models/delay
     python -m ontime.cli score-stream --flights /topics/flights --model /models/delay \\

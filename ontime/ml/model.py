@@ -179,9 +179,5 @@ def depth_model(spark: SparkSession, train: DataFrame, train_path: str, depth: i
     return model
 
 
-def known_categories(model: DelayModel) -> Column:
-    return model.known_categories()
-
-
 __all__ = ["CATEGORICAL", "DelayModel", "load_model", "predictions", "train_tree", "tune_tree",
            "tuned_model", "depth_model", "labelled"]

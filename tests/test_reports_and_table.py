@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from ontime.functions.messages import SCORED_MESSAGE, encode_messages, parse_messages
+from ontime.functions.messages import SCORED_MESSAGE, parse_messages
 from ontime.operators import lookups, metrics, reports
 from ontime.operators.latest import merge_latest
 from ontime.plans import catalog

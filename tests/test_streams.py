@@ -2,17 +2,13 @@
 
 from __future__ import annotations
 
-import uuid
-
-import pytest
 from pyspark.sql import functions as F
 
 from ontime import plans
-from ontime.functions.messages import FLIGHT_MESSAGE, SCORED_MESSAGE, parse_messages
+from ontime.functions.messages import SCORED_MESSAGE, parse_messages
 from ontime.ml import model as delay_model
 from ontime.plans import stream_jobs
 from ontime.session import fresh_path
-from ontime.sources.keyed_table import KeyedTable
 from ontime.sources.tables import read_table, table_path
 from ontime.sources.topics import Topic, read_topic, write_messages
 from ontime.streaming.reports import count_totals, report_totals
