@@ -16,6 +16,7 @@ report, so they can be inspected after the run.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,6 +61,16 @@ def prediction_reports(scored: DataFrame) -> dict[str, DataFrame]:
     return out
 
 
+def write_reports(named: dict[str, DataFrame], folder: str, concurrency: int = 4) -> None:
+    """Write each report to ``folder/<name>``; independent reports run as concurrent Spark jobs."""
+    def write(item):
+        name, df = item
+        df.write.mode("errorifexists").parquet(f"{folder}/{name}")
+
+    with ThreadPoolExecutor(max_workers=concurrency) as pool:
+        list(pool.map(write, named.items()))
+
+
 def summary(scored: DataFrame, depth: int) -> DataFrame:
     """Chosen depth, accuracy over labelled rows, and the four confusion shares of all rows."""
     q = metrics.quality_metrics(scored, pred="prediction", label="label")
@@ -75,18 +86,17 @@ def run_training(spark: SparkSession, train: DataFrame, test: DataFrame, train_p
     """Run the whole training job; see the module docstring."""
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        for name, df in training_reports(train).items():
-            df.write.mode("errorifexists").parquet(f"{report_dir}/{name}")
+        write_reports(training_reports(train), report_dir)
         model = delay_model.tuned_model(spark, train, train_path)
-        model.save(model_path)
+        if model.path != model_path:
+            model.save(model_path)
     finally:
         train.unpersist()
     scored = (model.score(delay_model.labelled(test))
               .select(*FLIGHT_COLUMNS, "label", "prediction")
               .persist(StorageLevel.MEMORY_AND_DISK))
     try:
-        for name, df in prediction_reports(scored).items():
-            df.write.mode("errorifexists").parquet(f"{report_dir}/{name}")
+        write_reports(prediction_reports(scored), report_dir)
         result = summary(scored, model.depth)
         result.write.mode("errorifexists").parquet(f"{report_dir}/summary")
     finally:

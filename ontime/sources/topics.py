@@ -117,3 +117,27 @@ def publish_values(values: DataFrame, topic: Topic, value: Column | str = "value
 def publish_lines(spark: SparkSession, paths: str | list[str], topic: Topic) -> str:
     """Publish each line of text files, unchanged, as one message."""
     return publish_values(spark.read.text(paths), topic, "value")
+
+
+def start_publishing(records: DataFrame, topic: Topic, checkpoint: str, trigger_options: dict | None = None,
+                     key_columns: tuple[str, ...] = ("partition", "offset", "ts")):
+    """Publish each record of a stream as one JSON message, one topic chunk per micro-batch.
+
+    Position columns present in ``records`` (partition, offset, ts) are kept
+    as the message position and left out of the JSON; otherwise a position is
+    assigned when the batch is written.  Nulls are left out of the JSON.
+    """
+    payload = [c for c in records.columns if c not in key_columns]
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        value = F.to_json(F.struct(*[F.col(c) for c in payload])).alias("value")
+        if all(c in batch.columns for c in key_columns):
+            messages = batch.select(*key_columns, value)
+        else:
+            messages = batch.select(
+                F.pmod(F.spark_partition_id(), F.lit(topic.partitions)).cast("int").alias("partition"),
+                F.monotonically_increasing_id().alias("offset"), F.current_timestamp().alias("ts"), value)
+        write_messages(messages, topic, f"b{int(batch_id):012d}")
+
+    return (records.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
+            .trigger(**(trigger_options or {"availableNow": True})).start())

@@ -118,3 +118,16 @@ def test_unseen_category_goes_to_rejects(spark, sf001):
     reasons = {r.offset: r.reason for r in rejects.collect() if r.partition == 0}
     assert reasons == {2: "unseen category"}
     assert rejects.count() == 2
+
+
+def test_published_stream_records_parse_back(spark, sf001):
+    from ontime.sources.topics import read_topic_stream, start_publishing
+
+    topic, msgs = _chunked_topic(spark, sf001, "scored_messages")
+    records = parse_messages(read_topic_stream(spark, topic, max_files_per_trigger=2), SCORED_MESSAGE)
+    out = Topic(path=fresh_path(spark, "republished"))
+    query = start_publishing(records, out, fresh_path(spark, "republish-checkpoint"))
+    query.awaitTermination()
+    back = parse_messages(read_topic(spark, out), SCORED_MESSAGE)
+    want = parse_messages(msgs, SCORED_MESSAGE)
+    assert back.exceptAll(want).count() == 0 and want.exceptAll(back).count() == 0
