@@ -17,8 +17,8 @@ from ontime.sources.files import parse_csv_lines, scan_raw_csv
 from ontime.sources.tables import read_table
 from tests.oracle import assert_same, duckdb_rows
 
-# Raw rows of the kind a monthly export holds, with the hour each should get and
-# whether it is in scope.
+# Example export rows used as test input (shaped like real flights), with the hour
+# each should get and whether it is in scope.
 KNOWN_ROWS = [
     ("1,7,2017-01-01,AA,1678,ATL,LGA,1700,0.0,1912,0.0,132.0,762.0", 17, True),
     ("1,7,2017-01-01,AA,1676,PHL,SEA,2050,0.0,2355,0.0,365.0,2378.0", 21, False),
@@ -106,7 +106,7 @@ def test_cleaning_job_reports_counts_and_refuses_an_existing_folder(spark, sf001
 
 
 def test_keyed_json_reads_hhmm_as_double(spark):
-    # A cleaned record written with integer clock times, read back as a flight.
+    # A cleaned record made up for the test, written with integer clock times.
     out = fresh_path(spark, "key-test")
     clean = spark.createDataFrame(
         [(1, 7, "2017-01-01", "AA", "1678", "ATL", "LGA", 17, 1700, 0.0, 1912, 0.0, 132.0, 762.0)],

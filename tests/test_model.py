@@ -33,6 +33,7 @@ def test_sample_does_not_depend_on_partitioning(spark, sf001):
 
 
 def test_sample_of_small_hand_made_rows(spark):
+    # Flights made up for the test: delays below, at and without the threshold, one repeated.
     rows = [("a", 10.0), ("b", 40.0), ("c", None), ("d", 39.9), ("b", 40.0)]
     df = spark.createDataFrame(rows, "_id string, depdelay double")
     out = stratified_sample(df, fractions={0.0: 1.0, 1.0: 1.0}).orderBy("_id").collect()

@@ -18,6 +18,7 @@ PRED_LABEL = [(0.0, 0.0)] * 4 + [(1.0, 1.0)] * 3 + [(0.0, 1.0)] * 2 + [(1.0, 0.0
 
 
 def _scored(spark, pairs):
+    # Scored flights made up for the test: one per (prediction, label) pair.
     rows = [(f"AA_2017-05-01_ATL_ORD_{i}", 1, "AA", "ATL", "ORD", 17, 1700.0, 1900.0, 120.0, lab, pred)
             for i, (pred, lab) in enumerate(pairs)]
     return spark.createDataFrame(rows, SCORED)
