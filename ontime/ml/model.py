@@ -14,6 +14,7 @@ actual delay: flights without one are still scored, with a null label.
 from __future__ import annotations
 
 import hashlib
+import threading
 from dataclasses import dataclass, field
 
 from pyspark.ml import PipelineModel
@@ -151,6 +152,7 @@ def predictions(model: DelayModel, flights: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- one model per session and input
 
 _MODELS: dict[tuple, DelayModel] = {}
+_MODELS_LOCK = threading.Lock()
 
 
 def model_path(spark: SparkSession, train_path: str) -> str:
@@ -161,21 +163,23 @@ def model_path(spark: SparkSession, train_path: str) -> str:
 def tuned_model(spark: SparkSession, train: DataFrame, train_path: str) -> DelayModel:
     """The tuned model for a training file, fitted once per session and saved."""
     key = (spark.sparkContext.applicationId, train_path, "tuned")
-    model = _MODELS.get(key)
-    if model is None:
-        model = tune_tree(train)
-        model.save(model_path(spark, train_path))
-        _MODELS[key] = model
+    with _MODELS_LOCK:
+        model = _MODELS.get(key)
+        if model is None:
+            model = tune_tree(train)
+            model.save(model_path(spark, train_path))
+            _MODELS[key] = model
     return model
 
 
 def depth_model(spark: SparkSession, train: DataFrame, train_path: str, depth: int = 5) -> DelayModel:
     """The tree of a fixed depth for a training file, fitted once per session."""
     key = (spark.sparkContext.applicationId, train_path, depth)
-    model = _MODELS.get(key)
-    if model is None:
-        model = train_tree(train, depth)
-        _MODELS[key] = model
+    with _MODELS_LOCK:
+        model = _MODELS.get(key)
+        if model is None:
+            model = train_tree(train, depth)
+            _MODELS[key] = model
     return model
 
 
