@@ -45,6 +45,29 @@ def replace_keys(base: DataFrame, latest: DataFrame, key: str, columns: Sequence
     return kept.select(*columns).unionByName(latest.select(*columns))
 
 
+def merge_by_order(base: DataFrame, latest: DataFrame, key: str, order: Sequence[str],
+                   columns: Sequence[str], broadcast_keys: bool = False) -> DataFrame:
+    """Per key, the row of ``base`` or ``latest`` with the greatest ``order``.
+
+    Both inputs hold one row per key and carry the ``order`` columns; a base
+    row whose order is null is older than any ordered row.  Only the base rows
+    whose key ``latest`` touches are compared (found by a semi join, the rest
+    kept by an anti join), so the base is scanned but never shuffled for an
+    aggregate.  Returns ``columns`` followed by ``order``.
+    """
+    columns, order = list(columns), list(order)
+    stored = columns + [c for c in order if c not in columns]
+    keys = latest.select(key)
+    if broadcast_keys:
+        keys = F.broadcast(keys)
+    untouched = base.join(keys, on=key, how="left_anti").select(*stored)
+    touched = base.join(keys, on=key, how="left_semi")
+    both = (touched.select(*stored, F.col(order[0]).isNotNull().alias("_ordered"))
+            .unionByName(latest.select(*stored, F.lit(True).alias("_ordered"))))
+    winners = latest_per_key(both, key, ("_ordered", *order), stored)
+    return untouched.unionByName(winners)
+
+
 def merge_latest(base: DataFrame, updates: DataFrame, key: str, order: Sequence[str],
                  columns: Sequence[str]) -> DataFrame:
     """Upsert: one row per key of ``base`` or ``updates``; the latest update wins.

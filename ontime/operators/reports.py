@@ -83,6 +83,18 @@ def delayed_by(df: DataFrame, *keys: str, threshold: float = DELAY_THRESHOLD) ->
         *keys)
 
 
+def late_share_by(df: DataFrame, *keys: str, threshold: float = DELAY_THRESHOLD) -> DataFrame:
+    """Per key: flights with a known delay, those ``threshold`` or more minutes late, and their share."""
+    classed = with_delay_class(df, threshold=threshold)
+    agg = classed.groupBy(*keys).agg(
+        F.count("delayed").alias("flights"),
+        F.count_if(F.col("delayed") == F.lit(1.0)).alias("late"))
+    return sort_report(
+        agg.select(*keys, "flights", "late",
+                   F.try_divide(F.col("late").cast("double"), F.col("flights").cast("double")).alias("late_share")),
+        *keys)
+
+
 # ---------------------------------------------------------------- predictions
 
 def predicted_totals(df: DataFrame, pred: str = "pred_dtree") -> DataFrame:

@@ -141,6 +141,11 @@ def delayed_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.delayed_by(_flights(spark, data_dir), "carrier")
 
 
+def late_share_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per route: training flights with a known delay, those 40+ minutes late, and their share."""
+    return reports.late_share_by(_flights(spark, data_dir), "origin", "dest")
+
+
 # ---------------------------------------------------------------- keyed table of scores
 
 def predicted_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,6 +180,11 @@ def predicted_vs_actual_by_origin(spark: SparkSession, data_dir: str) -> DataFra
     return reports.predicted_vs_actual_by_origin(_scored(spark, data_dir))
 
 
+def scored_table_prediction_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eight prediction reports over the keyed table, stacked in one result from one scan."""
+    return reports.prediction_reports(_scored(spark, data_dir))
+
+
 def distinct_origins(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.distinct_origins(_scored(spark, data_dir))
 
@@ -408,6 +418,14 @@ def count_stream_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_totals(spark, out)
 
 
+def compact_scored_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the keyed table from the scored topic, fold its batches into one snapshot, read it."""
+    table = stream_jobs.persist_topic(spark, _topic(data_dir, "scored_messages"),
+                                      _run_folders(spark, "compact"))
+    version = table.compact()
+    return table.read_version(version)
+
+
 def stream_quality_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality metrics over the keyed table built from the scored topic."""
     return metrics.quality_metrics(persist_scored_stream(spark, data_dir))

@@ -2,20 +2,24 @@
 
 Layout under the table's root folder::
 
-    versions/v=<n>/      full snapshots, one row per key (n increases)
-    batches/batch=<id>/  rows written by a stream, one folder per micro-batch
-    _checkpoint/         the checkpoint of the stream that feeds the table
-
-Readers take the newest complete snapshot and the stream batches, and keep
-the latest row per key (snapshot rows are older than any batch row; among
-batch rows the greatest ts, then offset, then partition wins).  A batch is
+    versions/v=<n>[_b=<id>]/  snapshots, one row per key; ``_b`` names the
+                              last stream batch the snapshot already contains
+    batches/batch=<id>/       rows written by a stream, one folder per micro-batch
+    _checkpoint/              the checkpoint of the stream that feeds the table
+
+Every stored row keeps the position of the message it came from (ts, offset,
+partition); rows loaded in bulk have none and count as older than any
+message.  Readers take the newest complete snapshot and the batches written
+after it, and keep per key the row with the greatest position.  A batch is
 written to its own folder with overwrite, so replaying a batch after a
-failure changes nothing; re-delivered messages resolve to the same row.
-Writing a new snapshot (``upsert`` or ``compact``) folds the batches in and
-cuts the lineage; older versions stay readable.
-
-This is deliberately small: the resolution is one ``max_by`` aggregate and
-every write is an ordinary Spark Parquet write.
+failure changes nothing, and re-delivered messages resolve to the same row.
+An upsert or a compaction writes a new snapshot version, which cuts the
+lineage; older versions stay readable.
+
+Resolution touches only the keys the newer rows mention: the latest row per
+key of the new rows is one ``max_by`` aggregate, and the snapshot is split
+by a semi and an anti join on those keys, broadcast when their count is
+known to be small.  Every write is an ordinary Spark Parquet write.
 """
 
 from __future__ import annotations
@@ -27,7 +31,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ontime.operators.latest import latest_per_key, replace_keys
+from ontime.operators.latest import latest_per_key, merge_by_order, replace_keys
 from ontime.schemas import MESSAGE, MESSAGE_ORDER, SCORED
 from ontime.sources import fs
 
@@ -57,6 +61,9 @@ class KeyedTable:
         self.key = key
         self.order = tuple(order)
         self.columns = [f.name for f in schema.fields]
+        order_fields = {f.name: f for f in MESSAGE.fields}
+        self.stored_schema = StructType(list(schema.fields) + [order_fields[c] for c in self.order])
+        self.stored = self.columns + list(self.order)
 
     # ------------------------------------------------------------ layout
 
@@ -64,111 +71,181 @@ class KeyedTable:
     def checkpoint(self) -> str:
         return f"{self.root}/_checkpoint"
 
-    def _version_path(self, n: int) -> str:
-        return f"{self.root}/versions/v={n:08d}"
+    def _version_path(self, n: int, folded: int | None = None) -> str:
+        suffix = "" if folded is None else f"_b={int(folded)}"
+        return f"{self.root}/versions/v={n:08d}{suffix}"
 
-    def versions(self) -> list[int]:
-        """Complete snapshot versions, oldest first."""
+    def _version_dirs(self) -> list[tuple[int, int | None, str]]:
+        """(version, last folded batch or None, folder name) of every version folder."""
         out = []
         for name in fs.list_dirs(self.spark, f"{self.root}/versions"):
-            if name.startswith("v=") and fs.exists(self.spark, f"{self.root}/versions/{name}/_SUCCESS"):
-                out.append(int(name[2:]))
+            if not name.startswith("v="):
+                continue
+            head, _, tail = name[2:].partition("_b=")
+            out.append((int(head), int(tail) if tail else None, name))
         return sorted(out)
 
+    def versions(self) -> list[int]:
+        """Complete snapshot versions, oldest first."""
+        return [n for n, _, name in self._version_dirs()
+                if fs.exists(self.spark, f"{self.root}/versions/{name}/_SUCCESS")]
+
     def batch_ids(self) -> list[int]:
         return sorted(int(n.split("=", 1)[1]) for n in fs.list_dirs(self.spark, f"{self.root}/batches")
                       if n.startswith("batch="))
 
+    def _committed_batch(self) -> int | None:
+        """The last micro-batch the feeding stream has committed, if a stream feeds the table."""
+        done = [int(n) for n in fs.list_files(self.spark, f"{self.checkpoint}/commits") if n.isdigit()]
+        return max(done) if done else None
+
+    def _latest_version(self) -> tuple[int, int | None, str] | None:
+        complete = set(self.versions())
+        dirs = [d for d in self._version_dirs() if d[0] in complete]
+        return dirs[-1] if dirs else None
+
+    def _folded(self) -> int:
+        latest = self._latest_version()
+        return latest[1] if latest and latest[1] is not None else -1
+
     # ------------------------------------------------------------ reading
 
     def _snapshot(self) -> DataFrame | None:
-        versions = self.versions()
-        if not versions:
+        latest = self._latest_version()
+        if latest is None:
             return None
-        return self.spark.read.schema(self.schema).parquet(self._version_path(versions[-1]))
+        return self.spark.read.schema(self.stored_schema).parquet(f"{self.root}/versions/{latest[2]}")
 
-    def _batches(self) -> DataFrame | None:
-        if not self.batch_ids():
+    def _batches(self, ids: list[int]) -> DataFrame | None:
+        if not ids:
             return None
-        batch_schema = StructType(list(self.schema.fields) + [
-            f for f in _order_fields() if f.name in self.order])
-        return (self.spark.read.schema(batch_schema)
-                .option("basePath", f"{self.root}/batches").parquet(f"{self.root}/batches"))
-
-    def read(self) -> DataFrame:
-        """The visible table: one row per key.
-
-        Stream batches are resolved among themselves (latest per key); the
-        snapshot contributes the keys no batch has replaced.
-        """
-        snap, batches = self._snapshot(), self._batches()
-        if batches is None:
-            if snap is None:
-                return self.spark.createDataFrame([], self.schema)
-            return snap.select(*self.columns)
-        latest = latest_per_key(batches, self.key, self.order, self.columns)
+        return self.spark.read.schema(self.stored_schema).parquet(
+            *[f"{self.root}/batches/batch={b}" for b in ids])
+
+    def _pending_ids(self) -> list[int]:
+        folded = self._folded()
+        return [b for b in self.batch_ids() if b > folded]
+
+    def _view(self, batch_ids: list[int] | None = None) -> DataFrame | None:
+        """Stored rows (with positions) of the visible table, one per key."""
+        snap = self._snapshot()
+        pending = self._batches(self._pending_ids() if batch_ids is None else batch_ids)
+        if pending is None:
+            return snap
+        latest = latest_per_key(pending, self.key, self.order, self.stored)
         if snap is None:
             return latest
-        return replace_keys(snap, latest, self.key, self.columns)
+        return merge_by_order(snap, latest, self.key, self.order, self.columns)
+
+    def read(self) -> DataFrame:
+        """The visible table: one row per key."""
+        view = self._view()
+        if view is None:
+            return self.spark.createDataFrame([], self.schema)
+        return view.select(*self.columns)
+
+    def read_version(self, n: int) -> DataFrame:
+        """One snapshot version as written (one row per key)."""
+        name = next(d[2] for d in self._version_dirs() if d[0] == n)
+        return (self.spark.read.schema(self.stored_schema).parquet(f"{self.root}/versions/{name}")
+                .select(*self.columns))
 
     # ------------------------------------------------------------ writing
 
-    def write_version(self, rows: DataFrame) -> int:
-        """Write ``rows`` (already one per key) as the next snapshot version."""
+    def _with_order(self, rows: DataFrame) -> DataFrame:
+        """``rows`` in stored form; missing position columns are null (older than any message)."""
+        types = {f.name: f.dataType for f in self.stored_schema.fields}
+        return rows.select(*self.columns, *[
+            F.col(c) if c in rows.columns else F.lit(None).cast(types[c]).alias(c) for c in self.order])
+
+    def write_version(self, rows: DataFrame, folded: int | None = None) -> int:
+        """Write ``rows`` (already one per key) as the next snapshot version.
+
+        ``folded`` is the last stream batch already contained in ``rows``
+        (by default the one the current snapshot contains); readers of this
+        version ignore batches up to it.
+        """
         # Number past every version folder, complete or not: a write that died
         # half way leaves a folder without _SUCCESS that readers skip.
-        started = [int(name[2:]) for name in fs.list_dirs(self.spark, f"{self.root}/versions")
-                   if name.startswith("v=")]
-        n = max(started, default=0) + 1
-        rows.select(*self.columns).write.mode("errorifexists").parquet(self._version_path(n))
+        n = max((d[0] for d in self._version_dirs()), default=0) + 1
+        if folded is None:
+            latest = self._latest_version()
+            folded = latest[1] if latest else None
+        self._with_order(rows).write.mode("errorifexists").parquet(self._version_path(n, folded))
         return n
 
-    def save(self, rows: DataFrame, order: Sequence[str] | None = None,
-             base: DataFrame | None = None) -> int:
-        """Upsert ``rows`` and write the result as the next snapshot version.
+    def _stage(self, latest: DataFrame) -> tuple[DataFrame, int, str]:
+        """Write ``latest`` to a staging folder; return it read back, its row count and the folder."""
+        counted = Observation(f"staged-{uuid.uuid4().hex[:8]}")
+        staging = f"{self.root}/_staging/{uuid.uuid4().hex[:12]}"
+        latest.observe(counted, F.count(F.lit(1)).alias("n")).write.mode("errorifexists").parquet(staging)
+        return self.spark.read.schema(self.stored_schema).parquet(staging), counted.get["n"], staging
+
+    def _small(self, rows: int) -> bool:
+        return rows * _KEY_BYTES <= _broadcast_limit(self.spark)
+
+    def save(self, rows: DataFrame, order: Sequence[str] | None = None) -> int:
+        """Bulk-write ``rows`` over the table as a new version; they replace the rows of their keys.
 
-        ``order`` names the columns that rank rows of one key (for example a
-        source position; by default the row's own values, which is at least
-        deterministic).  ``base`` is the table to update, by default the
-        current visible table.  The latest row per key of ``rows`` is staged
-        first; its row count decides whether the replaced keys are broadcast
-        to filter the base (small) or joined by a shuffle (large).
+        ``order`` names the columns that rank rows of one key within ``rows``
+        (for example a source position; by default the row's own values,
+        which is at least deterministic).
         """
         order = list(order) if order else [c for c in self.columns if c != self.key]
         extra = [c for c in order if c not in self.columns]
-        counted = Observation(f"staged-{uuid.uuid4().hex[:8]}")
-        staging = f"{self.root}/_staging/{uuid.uuid4().hex[:12]}"
-        (latest_per_key(rows.select(*self.columns, *extra), self.key, order, self.columns)
-         .observe(counted, F.count(F.lit(1)).alias("n"))
-         .write.mode("errorifexists").parquet(staging))
-        latest = self.spark.read.schema(self.schema).parquet(staging)
-        if base is None and (self.versions() or self.batch_ids()):
-            base = self.read()
+        latest = latest_per_key(rows.select(*self.columns, *extra), self.key, order, self.columns)
+        staged, n, staging = self._stage(self._with_order(latest))
+        folded = max(self.batch_ids(), default=None)
+        base = self._view()
         if base is None:
-            version = self.write_version(latest)
+            version = self.write_version(staged, folded)
         else:
-            small = counted.get["n"] * _KEY_BYTES <= _broadcast_limit(self.spark)
             version = self.write_version(
-                replace_keys(base, latest, self.key, self.columns, broadcast_keys=small))
+                replace_keys(base, staged, self.key, self.stored, broadcast_keys=self._small(n)), folded)
         fs.delete(self.spark, staging)
         return version
 
     def upsert(self, updates: DataFrame, base: DataFrame | None = None) -> int:
-        """Merge positioned updates (with ts, offset, partition) into a new version."""
-        return self.save(updates, self.order, base)
+        """Merge positioned updates (with ts, offset, partition) into a new version.
+
+        ``base`` replaces the current table as the starting point (its rows
+        count as older than every update unless they carry positions).
+        """
+        latest = latest_per_key(updates.select(*self.stored), self.key, self.order, self.stored)
+        staged, n, staging = self._stage(latest)
+        folded = None
+        if base is None:
+            folded = max(self.batch_ids(), default=None)
+            base = self._view()
+        else:
+            base = self._with_order(base)
+        if base is None:
+            version = self.write_version(staged, folded)
+        else:
+            version = self.write_version(
+                merge_by_order(base, staged, self.key, self.order, self.columns,
+                               broadcast_keys=self._small(n)), folded)
+        fs.delete(self.spark, staging)
+        return version
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Write one micro-batch of positioned rows; rewriting the same batch id replaces it."""
-        (rows.select(*self.columns, *self.order)
+        (rows.select(*self.stored)
          .write.mode("overwrite").parquet(f"{self.root}/batches/batch={int(batch_id)}"))
 
     def compact(self) -> int:
-        """Fold the stream batches into a new snapshot version."""
-        return self.write_version(self.read())
+        """Fold the committed stream batches into a new snapshot version.
 
-
-def _order_fields():
-    return [f for f in MESSAGE.fields if f.name in MESSAGE_ORDER]
+        Only batches the feeding stream has committed are folded (all batches
+        when no stream feeds the table), so a batch still being written is
+        never half folded; readers of the new version skip the folded ones.
+        """
+        committed = self._committed_batch()
+        ids = [b for b in self._pending_ids() if committed is None or b <= committed]
+        if not ids:
+            latest = self._latest_version()
+            return latest[0] if latest else self.write_version(self.read())
+        return self.write_version(self._view(ids), folded=max(ids))
 
 
 def cluster_table(df: DataFrame, path: str, by: str = "origin", key: str = "_id") -> str:

@@ -99,3 +99,34 @@ def test_merge_keeps_base_rows_without_updates(spark):
     merged = merge_latest(base, upd, "_id", ("ts", "offset", "partition"), SCORED_COLUMNS)
     assert merged.count() == 2
     assert {r._id: r.pred_dtree for r in merged.collect()}["AA_2017-05-01_ATL_ORD_0"] == 1.0
+
+
+def _positioned(spark, pred, ts, offset):
+    return (_scored(spark, [(pred, 0.0)]).withColumn("ts", F.to_timestamp(F.lit(ts)))
+            .withColumn("offset", F.lit(offset).cast("long")).withColumn("partition", F.lit(0)))
+
+
+def test_compaction_keeps_positions_so_older_messages_still_lose(spark):
+    table = KeyedTable(spark, fresh_path(spark, "compact-test"))
+    table.write_batch(_positioned(spark, 1.0, "2017-06-02 00:00:00", 10), 0)
+    version = table.compact()
+    assert table.read_version(version).collect()[0].pred_dtree == 1.0
+    # A message from before the compacted one arrives late, in a later batch.
+    table.write_batch(_positioned(spark, 0.0, "2017-06-01 00:00:00", 3), 1)
+    assert [r.pred_dtree for r in table.read().collect()] == [1.0]
+    # A newer message does replace it, before and after another compaction.
+    table.write_batch(_positioned(spark, 0.0, "2017-06-03 00:00:00", 12), 2)
+    assert [r.pred_dtree for r in table.read().collect()] == [0.0]
+    table.compact()
+    assert [r.pred_dtree for r in table.read().collect()] == [0.0]
+
+
+def test_upsert_over_a_base_without_positions(spark):
+    table = KeyedTable(spark, fresh_path(spark, "upsert-test"))
+    base = _scored(spark, [(0.0, 0.0), (1.0, 1.0)])
+    table.upsert(_positioned(spark, 1.0, "2017-06-01 00:00:00", 1), base=base)
+    rows = {r._id: r.pred_dtree for r in table.read().collect()}
+    assert rows == {"AA_2017-05-01_ATL_ORD_0": 1.0, "AA_2017-05-01_ATL_ORD_1": 1.0}
+    # An older message for the same key, upserted later, loses to the stored newer one.
+    table.upsert(_positioned(spark, 0.0, "2017-05-15 00:00:00", 9))
+    assert {r._id: r.pred_dtree for r in table.read().collect()}["AA_2017-05-01_ATL_ORD_0"] == 1.0
