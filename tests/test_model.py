@@ -119,3 +119,40 @@ def test_label_fails_on_negative_delay(spark):
         df.select(delay_class("depdelay")).collect()
     df = spark.createDataFrame([(39.9,), (40.0,), (None,)], "depdelay double")
     assert [r[0] for r in df.select(delay_class("depdelay")).collect()] == [0.0, 1.0, None]
+
+
+def test_tree_learns_a_separable_set_exactly(spark):
+    # Flights made up for the test: late exactly when they leave at 17:00 or later.
+    rows = []
+    for i in range(400):
+        hour = 6 + i % 16
+        late = hour >= 17
+        rows.append((f"AA_2017-01-{1 + i % 28:02d}_ATL_ORD_{i}", 1 + i % 7, ("AA", "DL")[i % 2],
+                     ("ATL", "ORD")[i % 2], ("ORD", "ATL")[i % 2], hour, hour * 100.0,
+                     90.0 if late else 0.0, hour * 100.0 + 200, 80.0 if late else 0.0, 120.0, 606.0))
+    df = spark.createDataFrame(rows, "_id string, dofW int, carrier string, origin string, dest string, "
+                               "crsdephour int, crsdeptime double, depdelay double, crsarrtime double, "
+                               "arrdelay double, crselapsedtime double, dist double")
+    model = delay_model.train_tree(df, depth=3)
+    scored = delay_model.predictions(model, df).collect()
+    assert all(r.prediction == r.label for r in scored)
+
+
+def test_folds_do_not_depend_on_partitioning(spark, sf001):
+    from ontime.ml.sampling import with_folds
+    train = read_table(spark, sf001, "train_flights")
+    one = with_folds(train.coalesce(1), 3).select("_id", "depdelay", "fold").collect()
+    many = with_folds(train.repartition(5), 3).select("_id", "depdelay", "fold").collect()
+    assert sorted(map(tuple, one)) == sorted(map(tuple, many))
+    assert {r.fold for r in one} == {0, 1, 2}
+
+
+def test_unseen_category_can_be_kept(spark, sf001):
+    from ontime.ml.features import featurizer
+    train = read_table(spark, sf001, "train_flights")
+    fitted = featurizer(handle_invalid="keep").fit(train)
+    # A flight made up for the test, from an airport the training file never names.
+    odd = train.limit(1).withColumn("origin", F.lit("ZZZ"))
+    assert fitted.transform(odd).count() == 1
+    with pytest.raises(Exception):
+        featurizer().fit(train).transform(odd).collect()
