@@ -9,29 +9,26 @@ folder and return the result read back from what they wrote.
 
 from __future__ import annotations
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
-
+from pyspark.sql import functions as F
 
 from ontime.functions.columns import delay_class
 from ontime.functions.messages import (FLIGHT_MESSAGE, SCORED_MESSAGE, encode_messages,
                                        parse_messages, reject_messages)
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import functions as F
-
 from ontime.ml import features as ml_features
 from ontime.ml import model as delay_model
 from ontime.ml.sampling import stratified_sample as hash_stratified_sample
 from ontime.operators import cleaning, lookups, metrics, reports
 from ontime.operators.partitioning import spread
 from ontime.plans import cleaning_job, scoring_job, stream_jobs, training_job
-from ontime.sources.topics import Topic, publish_values, read_topic
-from ontime.streaming.reports import count_totals, report_totals
 from ontime.schemas import SCORED_COLUMNS
 from ontime.session import fresh_path
 from ontime.sources.files import parse_csv_lines
 from ontime.sources.keyed_table import KeyedTable, cluster_table, scan_clustered
 from ontime.sources.tables import read_table, table_path
-
+from ontime.sources.topics import Topic, publish_values, read_topic
+from ontime.streaming.reports import count_totals, report_totals
 
 def _flights(spark: SparkSession, data_dir: str, name: str = "train_flights") -> DataFrame:
     return read_table(spark, data_dir, name)
@@ -106,38 +103,47 @@ def label_delays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def avg_delay_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean departure delay of the training flights per weekday, highest first."""
     return reports.avg_delay_by_dow(_flights(spark, data_dir))
 
 
 def long_delays_by_origin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training flights more than 40 minutes late per origin, most first."""
     return reports.long_delays_by_origin(_flights(spark, data_dir))
 
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training flights per delay class (null class where the delay is unknown)."""
     return reports.class_balance(_flights(spark, data_dir))
 
 
 def delay_split_by_origin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training flights per origin and delay class."""
     return reports.delay_split_by_origin(_flights(spark, data_dir))
 
 
 def delayed_by_dest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training flights 40 or more minutes late per destination."""
     return reports.delayed_by(_flights(spark, data_dir), "dest")
 
 
 def delayed_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training flights 40 or more minutes late per route."""
     return reports.delayed_by(_flights(spark, data_dir), "origin", "dest")
 
 
 def delayed_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training flights 40 or more minutes late per weekday."""
     return reports.delayed_by(_flights(spark, data_dir), "dofW")
 
 
 def delayed_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training flights 40 or more minutes late per scheduled departure hour."""
     return reports.delayed_by(_flights(spark, data_dir), "crsdephour")
 
 
 def delayed_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training flights 40 or more minutes late per carrier."""
     return reports.delayed_by(_flights(spark, data_dir), "carrier")
 
 
@@ -149,34 +155,42 @@ def late_share_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- keyed table of scores
 
 def predicted_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored flights per predicted class."""
     return reports.predicted_totals(_scored(spark, data_dir))
 
 
 def predicted_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored flights per departure hour and predicted class."""
     return reports.predicted_by(_scored(spark, data_dir), "crsdephour")
 
 
 def predicted_by_origin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored flights per origin and predicted class."""
     return reports.predicted_by(_scored(spark, data_dir), "origin")
 
 
 def predicted_by_dest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored flights per destination and predicted class."""
     return reports.predicted_by(_scored(spark, data_dir), "dest")
 
 
 def predicted_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored flights per route and predicted class."""
     return reports.predicted_by(_scored(spark, data_dir), "origin", "dest")
 
 
 def predicted_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored flights per weekday and predicted class."""
     return reports.predicted_by(_scored(spark, data_dir), "dofW")
 
 
 def predicted_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored flights per carrier and predicted class."""
     return reports.predicted_by(_scored(spark, data_dir), "carrier")
 
 
 def predicted_vs_actual_by_origin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored flights per origin, predicted class and actual class."""
     return reports.predicted_vs_actual_by_origin(_scored(spark, data_dir))
 
 
@@ -186,48 +200,59 @@ def scored_table_prediction_reports(spark: SparkSession, data_dir: str) -> DataF
 
 
 def distinct_origins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The origins present in the keyed table."""
     return reports.distinct_origins(_scored(spark, data_dir))
 
 
 def class_marginals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored flights in total and per actual and predicted class."""
     return metrics.class_marginals(_scored(spark, data_dir))
 
 
 def correct_wrong_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correct and wrong stored predictions and their shares of all stored flights."""
     return metrics.correct_wrong_ratios(_scored(spark, data_dir))
 
 
 def confusion_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confusion shares of the stored predictions, on time as the positive class."""
     return metrics.confusion_ratios(_scored(spark, data_dir))
 
 
 def first_flights(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """The first stored flights by key, to inspect the table."""
     return reports.first_rows(_scored(spark, data_dir), n)
 
 
 def find_by_origin(spark: SparkSession, data_dir: str, origin: str = "ATL") -> DataFrame:
+    """Stored flights leaving an airport."""
     return lookups.find_by_origin(_scored(spark, data_dir), origin)
 
 
 def find_late_by_airport(spark: SparkSession, data_dir: str, code: str = "ATL") -> DataFrame:
+    """Stored flights predicted late whose key names an airport at either end."""
     return lookups.find_late_by_airport(_scored(spark, data_dir), code)
 
 
 def find_late_by_route(spark: SparkSession, data_dir: str, origin: str = "SFO",
                        dest: str = "DEN") -> DataFrame:
+    """Stored flights predicted late on a route, matched in the key."""
     return lookups.find_late_by_route(_scored(spark, data_dir), origin, dest)
 
 
 def find_late_by_carrier(spark: SparkSession, data_dir: str, carrier: str = "AA") -> DataFrame:
+    """Stored flights of a carrier predicted late, matched by key prefix."""
     return lookups.find_late_by_carrier(_scored(spark, data_dir), carrier)
 
 
 def find_late_by_origin(spark: SparkSession, data_dir: str, origin: str = "ATL") -> DataFrame:
+    """Stored flights predicted late leaving an airport."""
     return lookups.find_late_by_origin(_scored(spark, data_dir), origin)
 
 
 def find_late_by_prefix_and_day(spark: SparkSession, data_dir: str, prefix: str = "A",
                                 dow: int = 6) -> DataFrame:
+    """Stored flights predicted late from airports starting with a prefix on a weekday."""
     return lookups.find_late_by_prefix_and_day(_scored(spark, data_dir), prefix, dow)
 
 
@@ -244,18 +269,22 @@ def _messages(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def parse_flight_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid flight messages of the flights topic as typed records with their position."""
     return parse_messages(_messages(spark, data_dir, "flight_messages"), FLIGHT_MESSAGE)
 
 
 def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flight messages that cannot be scored, unchanged, for inspection."""
     return reject_messages(_messages(spark, data_dir, "flight_messages"), FLIGHT_MESSAGE)
 
 
 def parse_scored_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid scored messages as typed records with their position."""
     return parse_messages(_messages(spark, data_dir, "scored_messages"), SCORED_MESSAGE)
 
 
 def quarantine_bad_scored_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scored messages that cannot be stored, unchanged, for inspection."""
     return reject_messages(_messages(spark, data_dir, "scored_messages"), SCORED_MESSAGE)
 
 
@@ -325,10 +354,12 @@ def score_holdout_flights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def holdout_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy of the tuned model on the labelled test flights."""
     return metrics.accuracy(score_holdout_flights(spark, data_dir))
 
 
 def holdout_confusion_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class totals and confusion shares of the tuned model on the test flights."""
     return metrics.quality_metrics(score_holdout_flights(spark, data_dir), pred="prediction").select(
         "total", "label0", "label1", "pred0", "pred1", "truep", "truen", "falsep", "falsen")
 
@@ -358,6 +389,7 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Importance of each feature slot of the tuned tree, named by feature and category."""
     return _tuned(spark, data_dir).importances(spark)
 
 
