@@ -14,8 +14,16 @@ from pyspark.sql import DataFrame
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """``df`` with at least ``min_partitions`` partitions (default: the cluster's parallelism)."""
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    """``df`` with at least ``min_partitions`` partitions.
+
+    The default is the smaller of the cluster's parallelism and the session's
+    shuffle width (``spark.sql.shuffle.partitions``), so a small micro-batch
+    on a very large cluster is not cut into thousands of tiny tasks.
+    """
+    if min_partitions is None:
+        spark = df.sparkSession
+        width = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+        min_partitions = max(1, min(spark.sparkContext.defaultParallelism, width))
+    if df.rdd.getNumPartitions() >= min_partitions:
         return df
-    return df.repartition(target)
+    return df.repartition(min_partitions)

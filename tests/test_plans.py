@@ -38,3 +38,14 @@ def test_lookup_reads_only_needed_columns(spark, sf001):
     plan = _plan(catalog.find_late_by_origin(spark, sf001))
     assert "ReadSchema: struct<_id:string,origin:string,pred_dtree:double>" in plan
     assert "EqualTo(pred_dtree,1.0)" in plan
+
+
+def test_spread_only_adds_partitions_when_too_few(spark, sf001):
+    from ontime.operators.partitioning import spread
+    from ontime.sources.tables import read_table
+
+    one = read_table(spark, sf001, "flight_messages").coalesce(1)
+    assert spread(one, 4).rdd.getNumPartitions() == 4
+    many = one.repartition(6)
+    assert spread(many, 4) is many
+    assert spread(one).count() == one.count()
