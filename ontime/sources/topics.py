@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ontime.schemas import MESSAGE
+from ontime.sources import fs
 
 
 @dataclass(frozen=True)
@@ -70,6 +71,8 @@ def read_topic(spark: SparkSession, topic: Topic) -> DataFrame:
                 .select(F.col("partition").cast("int").alias("partition"),
                         F.col("offset").cast("long").alias("offset"),
                         F.col("timestamp").alias("ts"), F.col("value").cast("string").alias("value")))
+    if not fs.exists(spark, topic.path):
+        return spark.createDataFrame([], MESSAGE)
     reader = spark.read.schema(MESSAGE).option("recursiveFileLookup", "true")
     if topic.pattern:
         reader = reader.option("pathGlobFilter", topic.pattern)

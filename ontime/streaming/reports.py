@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ontime.functions.messages import FLIGHT_MESSAGE, SCORED_MESSAGE, VALID, decode_messages, parse_messages
 from ontime.operators.reports import prediction_reports
+from ontime.sources import fs
 from ontime.operators.partitioning import spread
 from ontime.streaming.common import Trigger, UNTIL_CAUGHT_UP, batch_folder, start
 
@@ -31,9 +32,21 @@ def start_batch_reports(messages: DataFrame, out_path: str, checkpoint: str,
     return start(messages, each_batch, checkpoint, trigger)
 
 
+REPORT_SCHEMA = ("report string, k1 string, k2 string, label double, pred_dtree double, "
+                 "countp bigint, countl bigint, batch_id bigint")
+COUNT_SCHEMA = "batch_id bigint, messages bigint, valid bigint, rejected bigint"
+
+
+def _per_batch(spark: SparkSession, out_path: str, schema: str) -> DataFrame:
+    """All per-batch rows written under ``out_path`` (none if no batch has run)."""
+    if not fs.exists(spark, out_path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(out_path)
+
+
 def report_totals(spark: SparkSession, out_path: str) -> DataFrame:
     """Per-batch report rows summed over all batches."""
-    rows = spark.read.parquet(out_path)
+    rows = _per_batch(spark, out_path, REPORT_SCHEMA)
     return rows.groupBy(*REPORT_KEYS).agg(
         F.sum("countp").cast("long").alias("countp"), F.sum("countl").cast("long").alias("countl"))
 
@@ -53,6 +66,7 @@ def start_batch_counts(messages: DataFrame, out_path: str, checkpoint: str,
 
 
 def count_totals(spark: SparkSession, out_path: str) -> DataFrame:
-    rows = spark.read.parquet(out_path)
+    """Per-batch message counts summed over all batches (zeros if no batch has run)."""
+    rows = _per_batch(spark, out_path, COUNT_SCHEMA)
     return rows.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c)
                       for c in ("messages", "valid", "rejected")])

@@ -131,3 +131,18 @@ def test_published_stream_records_parse_back(spark, sf001):
     back = parse_messages(read_topic(spark, out), SCORED_MESSAGE)
     want = parse_messages(msgs, SCORED_MESSAGE)
     assert back.exceptAll(want).count() == 0 and want.exceptAll(back).count() == 0
+
+
+def test_streams_over_an_empty_topic(spark, sf001):
+    from ontime.schemas import MESSAGE, SCORED_COLUMNS
+
+    topic = Topic(path=fresh_path(spark, "empty-topic"))
+    write_messages(spark.createDataFrame([], MESSAGE), topic, "c0")
+    folders = stream_jobs.Folders(fresh_path(spark, "empty-test"))
+    assert tuple(count_totals(spark, stream_jobs.count_topic(spark, topic, folders)).collect()[0]) == (0, 0, 0)
+    assert report_totals(spark, stream_jobs.report_topic(spark, topic, folders)).count() == 0
+    assert stream_jobs.persist_topic(spark, topic, folders).read().count() == 0
+    train_path = table_path(sf001, "train_flights")
+    model = delay_model.tuned_model(spark, read_table(spark, sf001, "train_flights"), train_path)
+    scored = stream_jobs.score_topic(spark, topic, model.path, folders)
+    assert parse_messages(read_topic(spark, scored), SCORED_MESSAGE).select(*SCORED_COLUMNS).count() == 0
