@@ -31,7 +31,11 @@ def project_scored(df: DataFrame, pred: str = "prediction") -> DataFrame:
 
 def score_messages(messages: DataFrame, model: DelayModel) -> tuple[DataFrame, DataFrame]:
     """(scored rows with their positions, rejected messages with a reason)."""
-    decoded = decode_messages(messages, FLIGHT_MESSAGE)
+    return score_decoded(decode_messages(messages, FLIGHT_MESSAGE), model)
+
+
+def score_decoded(decoded: DataFrame, model: DelayModel) -> tuple[DataFrame, DataFrame]:
+    """``score_messages`` for messages already decoded with ``decode_messages``."""
     known = model.known_categories()
     ok = F.col(VALID) & known
     flights = decoded.where(ok).select("partition", "offset", "ts", *FLIGHT_COLUMNS)
@@ -50,14 +54,14 @@ def start_scoring(messages: DataFrame, model: DelayModel, scored_topic: Topic, r
     """Start the scoring stream; see the module docstring."""
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = spread(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        decoded = decode_messages(spread(batch), FLIGHT_MESSAGE).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            scored, rejects = score_messages(batch, model)
+            scored, rejects = score_decoded(decoded, model)
             published = scored.select("partition", "offset", "ts",
                                       encode_messages(scored, SCORED_COLUMNS).alias("value"))
             write_messages(published, scored_topic, f"b{int(batch_id):012d}")
             rejects.write.mode("overwrite").parquet(batch_folder(rejects_path, batch_id))
         finally:
-            batch.unpersist()
+            decoded.unpersist()
 
     return start(messages, each_batch, checkpoint, trigger, None)
