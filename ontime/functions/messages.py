@@ -6,12 +6,13 @@ numbers for the rest (an integer is accepted where a double is expected, and
 whole-number fields must hold whole numbers).  Optional fields may be missing
 or null.  Unknown fields are ignored.
 
-Validation runs on Spark's VARIANT type: ``try_parse_json`` yields null for
-text that is not JSON (cut-off text, ``{bad``, empty), and
-``schema_of_variant`` gives each field's JSON type exactly, so a weekday
-written as a string or a key written as a number is caught, where a typed
-``from_json`` would coerce or null it silently.  Everything stays inside the
-JVM, in whole-stage generated code.
+Validation parses each text once with ``from_json`` into fields of Spark's
+VARIANT type: text that is not a JSON object (cut-off text, ``{bad``, empty,
+``null``, an array) leaves every field null, and ``schema_of_variant`` gives
+each field's JSON type exactly, so a weekday written as a string or a key
+written as a number is caught, where a typed ``from_json`` would coerce or
+null it silently.  Everything stays inside the JVM, in whole-stage generated
+code.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from ontime.schemas import FLIGHT, FLIGHT_COLUMNS, SCORED, SCORED_COLUMNS
 
 _NUMBER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
-_VARIANT = "_variant"
+_FIELDS = "_fields"
 VALID = "_valid"
 
 
@@ -62,13 +63,9 @@ SCORED_MESSAGE = MessageSpec(
 )
 
 
-def _path(field: str) -> str:
-    return f"$['{field}']"
-
-
 def _json_type(field: str) -> Column:
     """The JSON type of a field: STRING, BIGINT, DECIMAL(p,s), DOUBLE, VOID (null), or null if absent."""
-    return F.schema_of_variant(F.variant_get(F.col(_VARIANT), _path(field), "variant"))
+    return F.schema_of_variant(F.col(_FIELDS)[field])
 
 
 def _is_number(field: str) -> Column:
@@ -77,16 +74,24 @@ def _is_number(field: str) -> Column:
 
 
 def _number(field: str) -> Column:
-    return F.try_variant_get(F.col(_VARIANT), _path(field), "double")
+    return F.try_variant_get(F.col(_FIELDS)[field], "$", "double")
 
 
 def decode_messages(messages: DataFrame, spec: MessageSpec, value: str = "value") -> DataFrame:
     """Add the typed fields of ``spec`` and a boolean ``_valid`` to each message.
 
+    The text is parsed once by ``from_json`` into a struct whose fields are
+    VARIANT values, so each field keeps its JSON type; text that is not a
+    JSON object (cut off, an array, ``null``, empty) leaves every field null.
     Invalid messages keep null fields; callers split on ``_valid``.
     """
-    parsed = messages.withColumn(_VARIANT, F.try_parse_json(F.col(value)))
-    valid = F.lit(True)
+    names = list(dict.fromkeys([*spec.strings, *spec.whole_numbers, *spec.numbers, *spec.optional_numbers]))
+    schema = "struct<" + ", ".join(f"`{n}`: variant" for n in names) + ">"
+    parsed = messages.withColumn(_FIELDS, F.from_json(F.col(value), schema, {"mode": "PERMISSIVE"}))
+    # The parser stops after the first JSON value; text after it (or before a
+    # non-object) makes the message not a single JSON object.
+    text = F.trim(F.col(value), F.lit(" \t\r\n"))
+    valid = F.col(_FIELDS).isNotNull() & text.startswith("{") & text.endswith("}")
     for f in spec.strings:
         valid = valid & (_json_type(f) == F.lit("STRING"))
     for f in spec.whole_numbers + spec.numbers:
@@ -98,7 +103,7 @@ def decode_messages(messages: DataFrame, spec: MessageSpec, value: str = "value"
     typed = []
     for c in spec.columns:
         if c in spec.strings:
-            typed.append(F.variant_get(F.col(_VARIANT), _path(c), "string").alias(c))
+            typed.append(F.try_variant_get(F.col(_FIELDS)[c], "$", "string").alias(c))
         elif c in spec.optional_numbers:
             typed.append(F.when(_is_number(c), _number(c)).alias(c))
         elif c in spec.integral:
