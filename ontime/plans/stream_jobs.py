@@ -27,8 +27,44 @@ class Folders:
 
     root: str
 
-    def __getattr__(self, name: str) -> str:
-        return f"{self.root}/{name}"
+    def _sub(self, name: str) -> str:
+        return f"{self.root.rstrip('/')}/{name}"
+
+    @property
+    def scored_topic(self) -> str:
+        return self._sub("scored_topic")
+
+    @property
+    def scoring_rejects(self) -> str:
+        return self._sub("scoring_rejects")
+
+    @property
+    def scoring_checkpoint(self) -> str:
+        return self._sub("scoring_checkpoint")
+
+    @property
+    def scored_table(self) -> str:
+        return self._sub("scored_table")
+
+    @property
+    def table_rejects(self) -> str:
+        return self._sub("table_rejects")
+
+    @property
+    def batch_reports(self) -> str:
+        return self._sub("batch_reports")
+
+    @property
+    def reports_checkpoint(self) -> str:
+        return self._sub("reports_checkpoint")
+
+    @property
+    def batch_counts(self) -> str:
+        return self._sub("batch_counts")
+
+    @property
+    def counts_checkpoint(self) -> str:
+        return self._sub("counts_checkpoint")
 
 
 def score_topic(spark: SparkSession, flights: Topic, model_path: str, folders: Folders,
