@@ -8,6 +8,7 @@ by ``observe`` during the single write, with no extra pass over the data.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -17,6 +18,8 @@ from ontime.operators import cleaning
 from ontime.schemas import CARRIERS, CLEAN, FLIGHT, HUB_AIRPORTS
 from ontime.sources.files import scan_json, write_json
 
+log = logging.getLogger("ontime.cleaning")
+
 
 @dataclass(frozen=True)
 class CleaningReport:
@@ -36,7 +39,10 @@ def clean_to_json(raw: DataFrame, out_path: str, airports=HUB_AIRPORTS,
     scoped = complete.where(cleaning.raw_in_scope(airports, carriers)).observe(
         scope_obs, F.count(F.lit(1)).alias("n"))
     write_json(cleaning.normalize_columns(scoped), out_path)
-    return CleaningReport(out_path, read_obs.get["n"], complete_obs.get["n"], scope_obs.get["n"])
+    report = CleaningReport(out_path, read_obs.get["n"], complete_obs.get["n"], scope_obs.get["n"])
+    log.info("cleaned %s: %d rows read, %d complete, %d in scope", out_path, report.rows_read,
+             report.rows_complete, report.rows_in_scope)
+    return report
 
 
 def key_json(spark: SparkSession, clean_path: str, out_path: str) -> str:

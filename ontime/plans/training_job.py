@@ -16,6 +16,7 @@ report, so they can be inspected after the run.
 
 from __future__ import annotations
 
+import logging
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -28,6 +29,8 @@ from ontime.ml.sampling import stratified_sample
 from ontime.operators import metrics, reports
 from ontime.schemas import FLIGHT_COLUMNS
 
+log = logging.getLogger("ontime.training")
+
 
 @dataclass
 class TrainingRun:
@@ -88,6 +91,8 @@ def run_training(spark: SparkSession, train: DataFrame, test: DataFrame, train_p
     try:
         write_reports(training_reports(train), report_dir)
         model = delay_model.tuned_model(spark, train, train_path)
+        log.info("tree depth %d chosen; cross-validated accuracy by depth: %s", model.depth,
+                 ", ".join(f"{d}: {a:.4f}" for d, a in model.cv_accuracy))
         if model.path != model_path:
             model.save(model_path)
     finally:
