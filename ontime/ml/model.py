@@ -117,12 +117,15 @@ def train_tree(train: DataFrame, depth: int = 5, max_bins: int = MAX_BINS) -> De
 
 
 def tune_tree(train: DataFrame, depths=DEPTHS, folds: int = 3, max_bins: int = MAX_BINS,
-              parallelism: int = 3) -> DelayModel:
+              parallelism: int | None = None) -> DelayModel:
     """Pick the depth with the best cross-validated accuracy, then refit on the whole sample.
 
     Folds come from a hash of each row, so they do not depend on partitioning;
-    ties go to the smaller depth.
+    ties go to the smaller depth.  By default all depth-and-fold fits are
+    submitted at once: each is a distributed job, and running them together
+    hides the per-job overhead that dominates small trees.
     """
+    parallelism = parallelism or len(depths) * folds
     feat = featurizer().fit(train)
     sample = prepared_sample(train, feat, folds).persist(StorageLevel.MEMORY_AND_DISK)
     try:
