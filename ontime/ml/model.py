@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import hashlib
 import threading
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.ml import PipelineModel
@@ -159,18 +160,23 @@ _MODELS_LOCK = threading.Lock()
 
 
 def model_path(spark: SparkSession, train_path: str) -> str:
+    """The usual folder of the model trained on a training file (the training job saves here)."""
     digest = hashlib.sha1(train_path.encode()).hexdigest()[:12]
     return work_path(spark, "models", f"delay-{digest}")
 
 
 def tuned_model(spark: SparkSession, train: DataFrame, train_path: str) -> DelayModel:
-    """The tuned model for a training file, fitted once per session and saved."""
+    """The tuned model for a training file, fitted once per session and saved.
+
+    Each fit is saved to a folder of its own, so sessions fitting at the same
+    time never write into each other's model.
+    """
     key = (spark.sparkContext.applicationId, train_path, "tuned")
     with _MODELS_LOCK:
         model = _MODELS.get(key)
         if model is None:
             model = tune_tree(train)
-            model.save(model_path(spark, train_path))
+            model.save(f"{model_path(spark, train_path)}-{uuid.uuid4().hex[:12]}")
             _MODELS[key] = model
     return model
 
