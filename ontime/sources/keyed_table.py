@@ -2,10 +2,11 @@
 
 Layout under the table's root folder::
 
-    versions/v=<n>[_b=<id>]/  snapshots, one row per key; ``_b`` names the
-                              last stream batch the snapshot already contains
-    batches/batch=<id>/       rows written by a stream, one folder per micro-batch
-    _checkpoint/              the checkpoint of the stream that feeds the table
+    versions/v=<n>[_b=<id>][_a=<m>]/  snapshots, one row per key; ``b`` and ``a``
+                                      name the last batch and append folded in
+    batches/batch=<id>/               rows written by a stream, one folder per micro-batch
+    appends/a=<m>/                    updates appended by ``upsert(append=True)``
+    _checkpoint/                      the checkpoint of the stream that feeds the table
 
 Every stored row keeps the position of the message it came from (ts, offset,
 partition); rows loaded in bulk have none and count as older than any
@@ -35,6 +36,9 @@ from ontime.operators.latest import latest_per_key, merge_by_order, replace_keys
 from ontime.schemas import MESSAGE, MESSAGE_ORDER, SCORED
 from ontime.sources import fs
 
+# Kinds of delta folders written after a snapshot: the folder and the name of its number.
+_DELTAS = {"b": ("batches", "batch"), "a": ("appends", "a")}
+
 # Bytes a key takes in a broadcast hash table, for the size check before broadcasting keys.
 _KEY_BYTES = 96
 
@@ -71,42 +75,65 @@ class KeyedTable:
     def checkpoint(self) -> str:
         return f"{self.root}/_checkpoint"
 
-    def _version_path(self, n: int, folded: int | None = None) -> str:
-        suffix = "" if folded is None else f"_b={int(folded)}"
-        return f"{self.root}/versions/v={n:08d}{suffix}"
+    def _version_path(self, n: int, folded: dict[str, int] | None = None) -> str:
+        marks = [f"{k}={int(folded[k])}" for k in _DELTAS if folded and folded.get(k) is not None]
+        return f"{self.root}/versions/" + "_".join([f"v={n:08d}", *marks])
 
-    def _version_dirs(self) -> list[tuple[int, int | None, str]]:
-        """(version, last folded batch or None, folder name) of every version folder."""
+    def _version_dirs(self) -> list[tuple[int, dict[str, int], str]]:
+        """(version, last folded delta of each kind, folder name) of every version folder."""
         out = []
         for name in fs.list_dirs(self.spark, f"{self.root}/versions"):
             if not name.startswith("v="):
                 continue
-            head, _, tail = name[2:].partition("_b=")
-            out.append((int(head), int(tail) if tail else None, name))
-        return sorted(out)
+            fields = dict(part.split("=", 1) for part in name.split("_") if "=" in part)
+            n = int(fields.pop("v"))
+            out.append((n, {k: int(v) for k, v in fields.items() if k in _DELTAS}, name))
+        return sorted(out, key=lambda d: d[0])
 
     def versions(self) -> list[int]:
         """Complete snapshot versions, oldest first."""
         return [n for n, _, name in self._version_dirs()
                 if fs.exists(self.spark, f"{self.root}/versions/{name}/_SUCCESS")]
 
+    def _delta_path(self, kind: str, i: int) -> str:
+        folder, prefix = _DELTAS[kind]
+        return f"{self.root}/{folder}/{prefix}={int(i)}"
+
+    def _delta_ids(self, kind: str) -> list[int]:
+        folder, prefix = _DELTAS[kind]
+        return sorted(int(n.split("=", 1)[1]) for n in fs.list_dirs(self.spark, f"{self.root}/{folder}")
+                      if n.startswith(prefix + "="))
+
     def batch_ids(self) -> list[int]:
-        return sorted(int(n.split("=", 1)[1]) for n in fs.list_dirs(self.spark, f"{self.root}/batches")
-                      if n.startswith("batch="))
+        """Ids of the stream batch folders."""
+        return self._delta_ids("b")
+
+    def append_ids(self) -> list[int]:
+        """Numbers of the appended update folders."""
+        return self._delta_ids("a")
 
     def _committed_batch(self) -> int | None:
         """The last micro-batch the feeding stream has committed, if a stream feeds the table."""
         done = [int(n) for n in fs.list_files(self.spark, f"{self.checkpoint}/commits") if n.isdigit()]
         return max(done) if done else None
 
-    def _latest_version(self) -> tuple[int, int | None, str] | None:
+    def _latest_version(self) -> tuple[int, dict[str, int], str] | None:
         complete = set(self.versions())
         dirs = [d for d in self._version_dirs() if d[0] in complete]
         return dirs[-1] if dirs else None
 
-    def _folded(self) -> int:
+    def _folded(self) -> dict[str, int]:
         latest = self._latest_version()
-        return latest[1] if latest and latest[1] is not None else -1
+        return dict(latest[1]) if latest else {}
+
+    def _pending(self) -> dict[str, list[int]]:
+        """Delta folders written after the latest snapshot, by kind."""
+        folded = self._folded()
+        return {k: [i for i in self._delta_ids(k) if i > folded.get(k, -1)] for k in _DELTAS}
+
+    def _all_deltas(self) -> dict[str, int]:
+        """The last delta folder of each kind that exists."""
+        return {k: max(ids) for k in _DELTAS if (ids := self._delta_ids(k))}
 
     # ------------------------------------------------------------ reading
 
@@ -116,23 +143,19 @@ class KeyedTable:
             return None
         return self.spark.read.schema(self.stored_schema).parquet(f"{self.root}/versions/{latest[2]}")
 
-    def _batches(self, ids: list[int]) -> DataFrame | None:
-        if not ids:
+    def _deltas(self, pending: dict[str, list[int]]) -> DataFrame | None:
+        paths = [self._delta_path(k, i) for k, ids in pending.items() for i in ids]
+        if not paths:
             return None
-        return self.spark.read.schema(self.stored_schema).parquet(
-            *[f"{self.root}/batches/batch={b}" for b in ids])
-
-    def _pending_ids(self) -> list[int]:
-        folded = self._folded()
-        return [b for b in self.batch_ids() if b > folded]
+        return self.spark.read.schema(self.stored_schema).parquet(*paths)
 
-    def _view(self, batch_ids: list[int] | None = None) -> DataFrame | None:
+    def _view(self, pending: dict[str, list[int]] | None = None) -> DataFrame | None:
         """Stored rows (with positions) of the visible table, one per key."""
         snap = self._snapshot()
-        pending = self._batches(self._pending_ids() if batch_ids is None else batch_ids)
-        if pending is None:
+        deltas = self._deltas(self._pending() if pending is None else pending)
+        if deltas is None:
             return snap
-        latest = latest_per_key(pending, self.key, self.order, self.stored)
+        latest = latest_per_key(deltas, self.key, self.order, self.stored)
         if snap is None:
             return latest
         return merge_by_order(snap, latest, self.key, self.order, self.columns)
@@ -158,19 +181,18 @@ class KeyedTable:
         return rows.select(*self.columns, *[
             F.col(c) if c in rows.columns else F.lit(None).cast(types[c]).alias(c) for c in self.order])
 
-    def write_version(self, rows: DataFrame, folded: int | None = None) -> int:
+    def write_version(self, rows: DataFrame, folded: dict[str, int] | None = None) -> int:
         """Write ``rows`` (already one per key) as the next snapshot version.
 
-        ``folded`` is the last stream batch already contained in ``rows``
-        (by default the one the current snapshot contains); readers of this
-        version ignore batches up to it.
+        ``folded`` names, per kind of delta folder, the last one already
+        contained in ``rows`` (by default what the current snapshot
+        contains); readers of this version ignore those folders.
         """
         # Number past every version folder, complete or not: a write that died
         # half way leaves a folder without _SUCCESS that readers skip.
         n = max((d[0] for d in self._version_dirs()), default=0) + 1
         if folded is None:
-            latest = self._latest_version()
-            folded = latest[1] if latest else None
+            folded = self._folded()
         self._with_order(rows).write.mode("errorifexists").parquet(self._version_path(n, folded))
         return n
 
@@ -195,7 +217,7 @@ class KeyedTable:
         extra = [c for c in order if c not in self.columns]
         latest = latest_per_key(rows.select(*self.columns, *extra), self.key, order, self.columns)
         staged, n, staging = self._stage(self._with_order(latest))
-        folded = max(self.batch_ids(), default=None)
+        folded = {**self._folded(), **self._all_deltas()}
         base = self._view()
         if base is None:
             version = self.write_version(staged, folded)
@@ -205,17 +227,29 @@ class KeyedTable:
         fs.delete(self.spark, staging)
         return version
 
-    def upsert(self, updates: DataFrame, base: DataFrame | None = None) -> int:
-        """Merge positioned updates (with ts, offset, partition) into a new version.
-
-        ``base`` replaces the current table as the starting point (its rows
-        count as older than every update unless they carry positions).
+    def upsert(self, updates: DataFrame, base: DataFrame | None = None, append: bool = False) -> int:
+        """Merge positioned updates (with ts, offset, partition) into the table.
+
+        By default the merged table is written as a new snapshot version
+        (``base``, if given, replaces the current table as the starting point;
+        its rows count as older than every update unless they carry
+        positions).  With ``append`` only the latest update per key is
+        written, to a folder of its own that readers merge by position: the
+        cost grows with the updates, not the table, and ``compact`` later
+        folds such folders into a snapshot.  Returns the version or append
+        number.
         """
         latest = latest_per_key(updates.select(*self.stored), self.key, self.order, self.stored)
+        if append:
+            if base is not None:
+                raise ValueError("an appended upsert applies to the table itself, not to a base")
+            number = max(self.append_ids(), default=0) + 1
+            latest.write.mode("errorifexists").parquet(self._delta_path("a", number))
+            return number
         staged, n, staging = self._stage(latest)
         folded = None
         if base is None:
-            folded = max(self.batch_ids(), default=None)
+            folded = {**self._folded(), **self._all_deltas()}
             base = self._view()
         else:
             base = self._with_order(base)
@@ -230,22 +264,24 @@ class KeyedTable:
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Write one micro-batch of positioned rows; rewriting the same batch id replaces it."""
-        (rows.select(*self.stored)
-         .write.mode("overwrite").parquet(f"{self.root}/batches/batch={int(batch_id)}"))
+        rows.select(*self.stored).write.mode("overwrite").parquet(self._delta_path("b", batch_id))
 
     def compact(self) -> int:
-        """Fold the committed stream batches into a new snapshot version.
+        """Fold the committed stream batches and the appended updates into a new snapshot.
 
         Only batches the feeding stream has committed are folded (all batches
         when no stream feeds the table), so a batch still being written is
         never half folded; readers of the new version skip the folded ones.
         """
         committed = self._committed_batch()
-        ids = [b for b in self._pending_ids() if committed is None or b <= committed]
-        if not ids:
+        pending = self._pending()
+        pending["b"] = [b for b in pending["b"] if committed is None or b <= committed]
+        if not any(pending.values()):
             latest = self._latest_version()
             return latest[0] if latest else self.write_version(self.read())
-        return self.write_version(self._view(ids), folded=max(ids))
+        folded = self._folded()
+        folded.update({k: max(ids) for k, ids in pending.items() if ids})
+        return self.write_version(self._view(pending), folded)
 
 
 def cluster_table(df: DataFrame, path: str, by: str = "origin", key: str = "_id") -> str:

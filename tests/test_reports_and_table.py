@@ -130,3 +130,31 @@ def test_upsert_over_a_base_without_positions(spark):
     # An older message for the same key, upserted later, loses to the stored newer one.
     table.upsert(_positioned(spark, 0.0, "2017-05-15 00:00:00", 9))
     assert {r._id: r.pred_dtree for r in table.read().collect()}["AA_2017-05-01_ATL_ORD_0"] == 1.0
+
+
+def test_appended_upserts_resolve_by_position_and_compact(spark):
+    table = KeyedTable(spark, fresh_path(spark, "append-test"))
+    table.write_version(_scored(spark, [(0.0, 0.0), (0.0, 1.0)]))
+    assert table.upsert(_positioned(spark, 1.0, "2017-06-02 00:00:00", 5), append=True) == 1
+    # An older update appended later loses to the newer one already appended.
+    assert table.upsert(_positioned(spark, 0.0, "2017-06-01 00:00:00", 2), append=True) == 2
+    expected = {"AA_2017-05-01_ATL_ORD_0": 1.0, "AA_2017-05-01_ATL_ORD_1": 0.0}
+    assert {r._id: r.pred_dtree for r in table.read().collect()} == expected
+    # A stream batch for the same key, newer still, wins; compaction folds both kinds.
+    table.write_batch(_positioned(spark, 0.0, "2017-06-03 00:00:00", 1), 0)
+    expected["AA_2017-05-01_ATL_ORD_0"] = 0.0
+    assert {r._id: r.pred_dtree for r in table.read().collect()} == expected
+    version = table.compact()
+    assert {r._id: r.pred_dtree for r in table.read_version(version).collect()} == expected
+    assert table._pending() == {"b": [], "a": []}
+    # Appends after the compaction still apply, and only newer ones win.
+    table.upsert(_positioned(spark, 1.0, "2017-06-04 00:00:00", 1), append=True)
+    expected["AA_2017-05-01_ATL_ORD_0"] = 1.0
+    assert {r._id: r.pred_dtree for r in table.read().collect()} == expected
+
+
+def test_append_refuses_a_separate_base(spark):
+    table = KeyedTable(spark, fresh_path(spark, "append-base-test"))
+    with pytest.raises(ValueError):
+        table.upsert(_positioned(spark, 1.0, "2017-06-02 00:00:00", 5), base=_scored(spark, [(0.0, 0.0)]),
+                     append=True)
