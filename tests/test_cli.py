@@ -19,3 +19,22 @@ def test_clean_command_writes_cleaned_and_keyed_json(spark, sf001):
     main(["clean", "--raw", f"{sf001}/ontime_raw.parquet", "--out", f"{out}/clean", "--keyed", f"{out}/keyed"])
     in_scope = catalog.cleaning_counts(spark, sf001).collect()[0].rows_in_scope
     assert spark.read.json(f"{out}/keyed").count() == in_scope
+
+
+def test_compact_command_folds_stream_batches(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from ontime.functions.messages import SCORED_MESSAGE, parse_messages
+    from ontime.schemas import SCORED_COLUMNS
+    from ontime.sources.keyed_table import KeyedTable
+    from ontime.sources.tables import read_table
+
+    root = fresh_path(spark, "cli-compact")
+    table = KeyedTable(spark, root)
+    msgs = parse_messages(read_table(spark, sf001, "scored_messages"), SCORED_MESSAGE)
+    first, second = msgs.where(F.dayofmonth("ts") <= 15), msgs.where(F.dayofmonth("ts") > 15)
+    table.write_batch(first.select(*SCORED_COLUMNS, "ts", "offset", "partition"), 0)
+    table.write_batch(second.select(*SCORED_COLUMNS, "ts", "offset", "partition"), 1)
+    before = sorted(map(tuple, table.read().collect()))
+    main(["compact", "--table", root])
+    assert table.versions() and sorted(map(tuple, table.read().collect())) == before
