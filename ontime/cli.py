@@ -9,6 +9,7 @@ Examples::
         --out /topics/scored --state /state/scoring --interval "2 seconds"
     python -m ontime.cli persist-stream --scored /topics/scored --table /tables/scored \\
         --interval "2 seconds"
+    python -m ontime.cli compact --table /tables/scored
 """
 
 from __future__ import annotations
@@ -85,6 +86,13 @@ def _persist_stream(spark, args) -> None:
         run_until_caught_up(query)
 
 
+def _compact(spark, args) -> None:
+    from ontime.sources.keyed_table import KeyedTable
+
+    version = KeyedTable(spark, args.table).compact()
+    print(f"table {args.table} compacted into version {version}")
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="ontime")
     parser.add_argument("--master", default=None)
@@ -126,6 +134,10 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--max-files", type=int, default=None)
     p.set_defaults(run=_persist_stream)
 
+    k = sub.add_parser("compact", help="fold a keyed table's stream batches and appends into a snapshot")
+    k.add_argument("--table", required=True)
+    k.set_defaults(run=_compact)
+
     args = parser.parse_args(argv)
     spark = build_session(master=args.master)
     args.run(spark, args)
