@@ -158,3 +158,16 @@ def test_append_refuses_a_separate_base(spark):
     with pytest.raises(ValueError):
         table.upsert(_positioned(spark, 1.0, "2017-06-02 00:00:00", 5), base=_scored(spark, [(0.0, 0.0)]),
                      append=True)
+
+
+def test_merging_the_same_messages_twice_changes_nothing(spark, sf001):
+    from ontime import plans
+    from tests.oracle import assert_same, duckdb_rows
+
+    updates = parse_messages(read_table(spark, sf001, "scored_messages"), SCORED_MESSAGE)
+    table = KeyedTable(spark, fresh_path(spark, "merge-twice"))
+    table.upsert(updates, base=read_table(spark, sf001, "scored_flights"))
+    table.upsert(updates)
+    assert_same(table.read(), duckdb_rows(sf001, plans.statement("merge_scores_into_table")))
+    table.upsert(updates, append=True)
+    assert_same(table.read(), duckdb_rows(sf001, plans.statement("merge_scores_into_table")))
