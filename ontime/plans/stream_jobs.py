@@ -81,11 +81,12 @@ def score_topic(spark: SparkSession, flights: Topic, model_path: str, folders: F
 
 
 def persist_topic(spark: SparkSession, scored: Topic, folders: Folders,
-                  trigger: Trigger = UNTIL_CAUGHT_UP, max_files_per_trigger: int | None = None) -> KeyedTable:
+                  trigger: Trigger = UNTIL_CAUGHT_UP, max_files_per_trigger: int | None = None,
+                  compact_every: int | None = None) -> KeyedTable:
     """Keep the keyed table of the latest score per flight; returns the table."""
     table = KeyedTable(spark, folders.scored_table)
     query = start_persisting(read_topic_stream(spark, scored, max_files_per_trigger), table,
-                             folders.table_rejects, trigger)
+                             folders.table_rejects, trigger, compact_every=compact_every)
     if trigger is UNTIL_CAUGHT_UP:
         run_until_caught_up(query)
     return table

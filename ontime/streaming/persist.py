@@ -23,8 +23,15 @@ from ontime.streaming.common import Trigger, UNTIL_CAUGHT_UP, batch_folder, star
 
 
 def start_persisting(messages: DataFrame, table: KeyedTable, rejects_path: str,
-                     trigger: Trigger = UNTIL_CAUGHT_UP, checkpoint: str | None = None) -> StreamingQuery:
-    """Start the table writer; its checkpoint lives with the table unless given."""
+                     trigger: Trigger = UNTIL_CAUGHT_UP, checkpoint: str | None = None,
+                     compact_every: int | None = None) -> StreamingQuery:
+    """Start the table writer; its checkpoint lives with the table unless given.
+
+    With ``compact_every`` the table is compacted after every that many
+    micro-batches, folding the batches already committed; readers then
+    resolve only the batches written since.  Each compaction rewrites the
+    table, so choose the cadence by table size.
+    """
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         decoded = decode_messages(spread(batch), SCORED_MESSAGE).persist(StorageLevel.MEMORY_AND_DISK)
@@ -32,6 +39,8 @@ def start_persisting(messages: DataFrame, table: KeyedTable, rejects_path: str,
             valid = decoded.where(F.col(VALID)).select(*SCORED_COLUMNS, *MESSAGE_ORDER)
             latest = latest_per_key(valid, "_id", MESSAGE_ORDER, [*SCORED_COLUMNS, *MESSAGE_ORDER])
             table.write_batch(latest, batch_id)
+            if compact_every and (int(batch_id) + 1) % int(compact_every) == 0:
+                table.compact()
             (decoded.where(~F.col(VALID)).select("partition", "offset", "ts", "value")
              .write.mode("overwrite").parquet(batch_folder(rejects_path, batch_id)))
         finally:

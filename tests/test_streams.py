@@ -146,3 +146,11 @@ def test_streams_over_an_empty_topic(spark, sf001):
     model = delay_model.tuned_model(spark, read_table(spark, sf001, "train_flights"), train_path)
     scored = stream_jobs.score_topic(spark, topic, model.path, folders)
     assert parse_messages(read_topic(spark, scored), SCORED_MESSAGE).select(*SCORED_COLUMNS).count() == 0
+
+
+def test_persist_stream_compacting_every_two_batches(spark, sf001):
+    topic, _ = _chunked_topic(spark, sf001, "scored_messages")
+    folders = stream_jobs.Folders(fresh_path(spark, "persist-compact-test"))
+    table = stream_jobs.persist_topic(spark, topic, folders, max_files_per_trigger=1, compact_every=2)
+    assert len(table.versions()) >= 1
+    assert_same(table.read(), duckdb_rows(sf001, plans.statement("persist_scored_stream")))
