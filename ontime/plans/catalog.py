@@ -27,7 +27,7 @@ from ontime.session import fresh_path
 from ontime.sources.files import parse_csv_lines
 from ontime.sources.keyed_table import KeyedTable, cluster_table, scan_clustered
 from ontime.sources.tables import read_table, table_path
-from ontime.sources.topics import Topic, publish_values, read_topic
+from ontime.sources.topics import Topic, publish_values, read_topic, stored_topic
 from ontime.streaming.reports import count_totals, report_totals
 
 def _flights(spark: SparkSession, data_dir: str, name: str = "train_flights") -> DataFrame:
@@ -404,9 +404,6 @@ def train_delay_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- streams
 
-def _topic(data_dir: str, name: str) -> Topic:
-    """A stored topic table read as a topic folder."""
-    return Topic(path=data_dir, pattern=f"{name}.parquet")
 
 
 def _run_folders(spark: SparkSession, kind: str) -> stream_jobs.Folders:
@@ -425,34 +422,35 @@ def score_flight_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the flights topic with the saved tuned model; return the scored topic's records."""
     model = _tuned(spark, data_dir)
     folders = _run_folders(spark, "score-stream")
-    scored = stream_jobs.score_topic(spark, _topic(data_dir, "flight_messages"), model.path, folders)
+    flights = stored_topic(spark, data_dir, "flight_messages")
+    scored = stream_jobs.score_topic(spark, flights, model.path, folders)
     return parse_messages(read_topic(spark, scored), SCORED_MESSAGE).select(*SCORED_COLUMNS)
 
 
 def persist_scored_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the keyed table from the scored topic; return the table."""
-    table = stream_jobs.persist_topic(spark, _topic(data_dir, "scored_messages"),
+    table = stream_jobs.persist_topic(spark, stored_topic(spark, data_dir, "scored_messages"),
                                       _run_folders(spark, "persist-stream"))
     return table.read()
 
 
 def report_scored_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prediction reports of each micro-batch of the scored topic, summed over batches."""
-    out = stream_jobs.report_topic(spark, _topic(data_dir, "scored_messages"),
+    out = stream_jobs.report_topic(spark, stored_topic(spark, data_dir, "scored_messages"),
                                    _run_folders(spark, "report-stream"))
     return report_totals(spark, out)
 
 
 def count_stream_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages per micro-batch of the flights topic, summed over batches."""
-    out = stream_jobs.count_topic(spark, _topic(data_dir, "flight_messages"),
+    out = stream_jobs.count_topic(spark, stored_topic(spark, data_dir, "flight_messages"),
                                   _run_folders(spark, "count-stream"))
     return count_totals(spark, out)
 
 
 def compact_scored_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the keyed table from the scored topic, fold its batches into one snapshot, read it."""
-    table = stream_jobs.persist_topic(spark, _topic(data_dir, "scored_messages"),
+    table = stream_jobs.persist_topic(spark, stored_topic(spark, data_dir, "scored_messages"),
                                       _run_folders(spark, "compact"))
     version = table.compact()
     return table.read_version(version)
@@ -472,7 +470,8 @@ def score_and_store_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the flights topic, then keep the keyed table of the latest score per flight."""
     model = _tuned(spark, data_dir)
     folders = _run_folders(spark, "score-and-store")
-    scored = stream_jobs.score_topic(spark, _topic(data_dir, "flight_messages"), model.path, folders)
+    flights = stored_topic(spark, data_dir, "flight_messages")
+    scored = stream_jobs.score_topic(spark, flights, model.path, folders)
     return stream_jobs.persist_topic(spark, scored, folders).read()
 
 

@@ -45,6 +45,18 @@ class Topic:
         return bool(self.kafka)
 
 
+def stored_topic(spark: SparkSession, folder: str, name: str) -> Topic:
+    """A stored topic table ``<folder>/<name>.parquet`` as a folder topic.
+
+    The table may be one Parquet file (read through a file pattern on its
+    folder) or a directory of part files.
+    """
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    if fs.is_dir(spark, path):
+        return Topic(path=path)
+    return Topic(path=folder, pattern=f"{name}.parquet")
+
+
 def read_topic_stream(spark: SparkSession, topic: Topic, max_files_per_trigger: int | None = None,
                       max_offsets_per_trigger: int | None = None) -> DataFrame:
     """The topic as a stream of messages, from the earliest one."""

@@ -154,3 +154,16 @@ def test_persist_stream_compacting_every_two_batches(spark, sf001):
     table = stream_jobs.persist_topic(spark, topic, folders, max_files_per_trigger=1, compact_every=2)
     assert len(table.versions()) >= 1
     assert_same(table.read(), duckdb_rows(sf001, plans.statement("persist_scored_stream")))
+
+
+def test_stored_topic_as_a_directory_of_parts(spark, sf001, tmp_path):
+    from ontime.sources.topics import stored_topic
+
+    # A copy of the scored topic written as a directory of part files, as Spark writes tables.
+    folder = str(tmp_path)
+    read_table(spark, sf001, "scored_messages").repartition(3).write.parquet(f"{folder}/scored_messages.parquet")
+    topic = stored_topic(spark, folder, "scored_messages")
+    assert topic.pattern is None
+    table = stream_jobs.persist_topic(spark, topic, stream_jobs.Folders(fresh_path(spark, "parts-test")))
+    assert_same(table.read(), duckdb_rows(sf001, plans.statement("persist_scored_stream")))
+    assert stored_topic(spark, sf001, "scored_messages").pattern == "scored_messages.parquet"
