@@ -216,14 +216,14 @@ class KeyedTable:
         order = list(order) if order else [c for c in self.columns if c != self.key]
         extra = [c for c in order if c not in self.columns]
         latest = latest_per_key(rows.select(*self.columns, *extra), self.key, order, self.columns)
-        staged, n, staging = self._stage(self._with_order(latest))
         folded = {**self._folded(), **self._all_deltas()}
         base = self._view()
         if base is None:
-            version = self.write_version(staged, folded)
-        else:
-            version = self.write_version(
-                replace_keys(base, staged, self.key, self.stored, broadcast_keys=self._small(n)), folded)
+            # A new table: the resolved rows are the first version, written once.
+            return self.write_version(latest, folded)
+        staged, n, staging = self._stage(self._with_order(latest))
+        version = self.write_version(
+            replace_keys(base, staged, self.key, self.stored, broadcast_keys=self._small(n)), folded)
         fs.delete(self.spark, staging)
         return version
 
@@ -246,7 +246,6 @@ class KeyedTable:
             number = max(self.append_ids(), default=0) + 1
             latest.write.mode("errorifexists").parquet(self._delta_path("a", number))
             return number
-        staged, n, staging = self._stage(latest)
         folded = None
         if base is None:
             folded = {**self._folded(), **self._all_deltas()}
@@ -254,11 +253,12 @@ class KeyedTable:
         else:
             base = self._with_order(base)
         if base is None:
-            version = self.write_version(staged, folded)
-        else:
-            version = self.write_version(
-                merge_by_order(base, staged, self.key, self.order, self.columns,
-                               broadcast_keys=self._small(n)), folded)
+            # A new table: the resolved updates are the first version, written once.
+            return self.write_version(latest, folded)
+        staged, n, staging = self._stage(latest)
+        version = self.write_version(
+            merge_by_order(base, staged, self.key, self.order, self.columns,
+                           broadcast_keys=self._small(n)), folded)
         fs.delete(self.spark, staging)
         return version
 
