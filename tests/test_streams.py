@@ -167,3 +167,16 @@ def test_stored_topic_as_a_directory_of_parts(spark, sf001, tmp_path):
     table = stream_jobs.persist_topic(spark, topic, stream_jobs.Folders(fresh_path(spark, "parts-test")))
     assert_same(table.read(), duckdb_rows(sf001, plans.statement("persist_scored_stream")))
     assert stored_topic(spark, sf001, "scored_messages").pattern == "scored_messages.parquet"
+
+
+def test_publish_lines_sends_each_line_unchanged(spark, tmp_path):
+    from ontime.sources.topics import publish_lines
+
+    # Lines made up for the test: two flight records and a line that is not JSON.
+    lines = ['{"_id":"AA_1","dofW":1}', '{"_id":"AA_2","dofW":2}', "not json"]
+    (tmp_path / "flights.json").write_text("\n".join(lines) + "\n")
+    topic = Topic(path=fresh_path(spark, "lines-topic"))
+    publish_lines(spark, str(tmp_path / "flights.json"), topic)
+    got = read_topic(spark, topic).collect()
+    assert sorted(r.value for r in got) == sorted(lines)
+    assert len({(r.partition, r.offset) for r in got}) == len(lines)
