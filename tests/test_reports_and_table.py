@@ -171,3 +171,20 @@ def test_merging_the_same_messages_twice_changes_nothing(spark, sf001):
     assert_same(table.read(), duckdb_rows(sf001, plans.statement("merge_scores_into_table")))
     table.upsert(updates, append=True)
     assert_same(table.read(), duckdb_rows(sf001, plans.statement("merge_scores_into_table")))
+
+
+def test_register_view_exposes_a_table_to_sql(spark, sf001):
+    from ontime.sources.tables import register_view
+
+    register_view(read_table(spark, sf001, "scored_flights"), "scored_view", cache=True)
+    got = spark.sql("SELECT count(*) AS n FROM scored_view WHERE pred_dtree = 1.0").collect()[0].n
+    assert got == read_table(spark, sf001, "scored_flights").where("pred_dtree = 1.0").count()
+    spark.catalog.uncacheTable("scored_view")
+
+
+def test_training_columns_drop_the_class_and_arrival_delay(spark, sf001):
+    from ontime.ml.features import training_columns
+    from ontime.ml.sampling import stratified_sample
+
+    cols = training_columns(stratified_sample(read_table(spark, sf001, "train_flights"))).columns
+    assert "delayed" not in cols and "arrdelay" not in cols and "depdelay" in cols
