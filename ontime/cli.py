@@ -63,9 +63,9 @@ def _trigger(args):
 
 def _score_stream(spark, args) -> None:
     from ontime.plans import stream_jobs
-    from ontime.sources.topics import Topic
+    from ontime.sources.topics import Topic, topic_at
 
-    stream_jobs.score_topic(spark, Topic(path=args.flights), args.model, stream_jobs.Folders(args.state),
+    stream_jobs.score_topic(spark, topic_at(spark, args.flights), args.model, stream_jobs.Folders(args.state),
                             _trigger(args), args.max_files, scored=Topic(path=args.out))
     if args.interval:
         spark.streams.awaitAnyTermination()
@@ -73,12 +73,12 @@ def _score_stream(spark, args) -> None:
 
 def _persist_stream(spark, args) -> None:
     from ontime.sources.keyed_table import KeyedTable
-    from ontime.sources.topics import Topic, read_topic_stream
+    from ontime.sources.topics import read_topic_stream, topic_at
     from ontime.streaming.common import run_until_caught_up
     from ontime.streaming.persist import start_persisting
 
     table = KeyedTable(spark, args.table)
-    query = start_persisting(read_topic_stream(spark, Topic(path=args.scored), args.max_files), table,
+    query = start_persisting(read_topic_stream(spark, topic_at(spark, args.scored), args.max_files), table,
                              f"{args.table.rstrip('/')}/_rejects", _trigger(args))
     if args.interval:
         query.awaitTermination()

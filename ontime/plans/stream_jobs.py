@@ -75,7 +75,7 @@ def score_topic(spark: SparkSession, flights: Topic, model_path: str, folders: F
     scored = scored or Topic(path=folders.scored_topic)
     query = start_scoring(read_topic_stream(spark, flights, max_files_per_trigger), model, scored,
                           folders.scoring_rejects, folders.scoring_checkpoint, trigger)
-    if trigger is UNTIL_CAUGHT_UP:
+    if trigger.until_caught_up:
         run_until_caught_up(query)
     return scored
 
@@ -87,7 +87,7 @@ def persist_topic(spark: SparkSession, scored: Topic, folders: Folders,
     table = KeyedTable(spark, folders.scored_table)
     query = start_persisting(read_topic_stream(spark, scored, max_files_per_trigger), table,
                              folders.table_rejects, trigger, compact_every=compact_every)
-    if trigger is UNTIL_CAUGHT_UP:
+    if trigger.until_caught_up:
         run_until_caught_up(query)
     return table
 
@@ -97,7 +97,7 @@ def report_topic(spark: SparkSession, scored: Topic, folders: Folders,
     """Prediction reports of each micro-batch; returns their folder."""
     query = start_batch_reports(read_topic_stream(spark, scored, max_files_per_trigger),
                                 folders.batch_reports, folders.reports_checkpoint, trigger)
-    if trigger is UNTIL_CAUGHT_UP:
+    if trigger.until_caught_up:
         run_until_caught_up(query)
     return folders.batch_reports
 
@@ -107,6 +107,6 @@ def count_topic(spark: SparkSession, flights: Topic, folders: Folders,
     """Message counts of each micro-batch; returns their folder."""
     query = start_batch_counts(read_topic_stream(spark, flights, max_files_per_trigger),
                                folders.batch_counts, folders.counts_checkpoint, trigger)
-    if trigger is UNTIL_CAUGHT_UP:
+    if trigger.until_caught_up:
         run_until_caught_up(query)
     return folders.batch_counts

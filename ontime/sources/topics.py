@@ -57,6 +57,15 @@ def stored_topic(spark: SparkSession, folder: str, name: str) -> Topic:
     return Topic(path=folder, pattern=f"{name}.parquet")
 
 
+def topic_at(spark: SparkSession, path: str) -> Topic:
+    """The folder topic at ``path``: a folder of message files, or one Parquet file of messages."""
+    path = path.rstrip("/")
+    if fs.exists(spark, path) and not fs.is_dir(spark, path):
+        folder, _, name = path.rpartition("/")
+        return Topic(path=folder or ".", pattern=name)
+    return Topic(path=path)
+
+
 def read_topic_stream(spark: SparkSession, topic: Topic, max_files_per_trigger: int | None = None,
                       max_offsets_per_trigger: int | None = None) -> DataFrame:
     """The topic as a stream of messages, from the earliest one."""

@@ -14,6 +14,11 @@ class Trigger:
 
     interval: str | None = None
 
+    @property
+    def until_caught_up(self) -> bool:
+        """True for a run that processes what is there and stops."""
+        return self.interval is None
+
     def options(self) -> dict:
         if self.interval:
             return {"processingTime": self.interval}

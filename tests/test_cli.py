@@ -38,3 +38,17 @@ def test_compact_command_folds_stream_batches(spark, sf001):
     before = sorted(map(tuple, table.read().collect()))
     main(["compact", "--table", root])
     assert table.versions() and sorted(map(tuple, table.read().collect())) == before
+
+
+def test_stream_commands_run_until_caught_up(spark, sf001):
+    from ontime.ml import model as delay_model
+    from ontime.sources.keyed_table import KeyedTable
+    from ontime.sources.tables import read_table, table_path
+
+    model = delay_model.tuned_model(spark, read_table(spark, sf001, "train_flights"),
+                                    table_path(sf001, "train_flights"))
+    root = fresh_path(spark, "cli-streams")
+    main(["score-stream", "--flights", f"{sf001}/flight_messages.parquet", "--model", model.path,
+          "--out", f"{root}/scored", "--state", f"{root}/state"])
+    main(["persist-stream", "--scored", f"{root}/scored", "--table", f"{root}/table"])
+    assert KeyedTable(spark, f"{root}/table").read().count() == catalog.score_and_store_stream(spark, sf001).count()
