@@ -9,6 +9,7 @@ Examples::
         --out /topics/scored --state /state/scoring --interval "2 seconds"
     python -m ontime.cli persist-stream --scored /topics/scored --table /tables/scored \\
         --interval "2 seconds"
+    python -m ontime.cli report-stream --topic /topics/scored --state /state/reports
     python -m ontime.cli compact --table /tables/scored
 """
 
@@ -86,6 +87,23 @@ def _persist_stream(spark, args) -> None:
         run_until_caught_up(query)
 
 
+def _report_stream(spark, args) -> None:
+    from ontime.plans import stream_jobs
+    from ontime.sources.topics import topic_at
+    from ontime.streaming.reports import count_totals, report_totals
+
+    folders = stream_jobs.Folders(args.state)
+    topic = topic_at(spark, args.topic)
+    if args.counts:
+        out = stream_jobs.count_topic(spark, topic, folders, _trigger(args), args.max_files)
+    else:
+        out = stream_jobs.report_topic(spark, topic, folders, _trigger(args), args.max_files)
+    if args.interval:
+        spark.streams.awaitAnyTermination()
+    totals = count_totals(spark, out) if args.counts else report_totals(spark, out)
+    totals.show(args.rows, truncate=False)
+
+
 def _compact(spark, args) -> None:
     from ontime.sources.keyed_table import KeyedTable
 
@@ -134,6 +152,15 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--max-files", type=int, default=None)
     p.set_defaults(run=_persist_stream)
 
+    r = sub.add_parser("report-stream", help="prediction reports (or message counts) of each micro-batch")
+    r.add_argument("--topic", required=True, help="scored topic (flights topic with --counts)")
+    r.add_argument("--state", required=True, help="folder for the per-batch output and checkpoint")
+    r.add_argument("--counts", action="store_true", help="count messages per batch instead")
+    r.add_argument("--interval")
+    r.add_argument("--max-files", type=int, default=None)
+    r.add_argument("--rows", type=int, default=50)
+    r.set_defaults(run=_report_stream)
+
     k = sub.add_parser("compact", help="fold a keyed table's stream batches and appends into a snapshot")
     k.add_argument("--table", required=True)
     k.set_defaults(run=_compact)

@@ -52,3 +52,11 @@ def test_stream_commands_run_until_caught_up(spark, sf001):
           "--out", f"{root}/scored", "--state", f"{root}/state"])
     main(["persist-stream", "--scored", f"{root}/scored", "--table", f"{root}/table"])
     assert KeyedTable(spark, f"{root}/table").read().count() == catalog.score_and_store_stream(spark, sf001).count()
+
+
+def test_report_stream_command_prints_totals(spark, sf001, capsys):
+    root = fresh_path(spark, "cli-reports")
+    main(["report-stream", "--topic", f"{sf001}/scored_messages.parquet", "--state", root, "--rows", "3"])
+    main(["report-stream", "--topic", f"{sf001}/flight_messages.parquet", "--state", f"{root}-counts", "--counts"])
+    out = capsys.readouterr().out
+    assert "report" in out and "messages" in out
