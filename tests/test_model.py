@@ -15,8 +15,9 @@ from ontime.plans import catalog
 from ontime.sources.tables import read_table
 
 
-def test_sample_keeps_every_delayed_row_and_about_29_percent(spark, sf001):
-    train = read_table(spark, sf001, "train_flights")
+@pytest.mark.parametrize("folder", ["sf0.01", "odd", "sf0.1"])
+def test_sample_keeps_every_delayed_row_and_about_29_percent(spark, data_root, folder):
+    train = read_table(spark, f"{data_root}/{folder}", "train_flights")
     sample = stratified_sample(train)
     n0 = train.where("depdelay >= 0 and depdelay < 40").count()
     n1 = train.where("depdelay >= 40").count()
