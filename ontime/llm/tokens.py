@@ -2,22 +2,25 @@
 
 Where white space separates a tokenizer's words, each distinct word is encoded
 once per worker and looked up afterwards, which is several times faster than
-encoding every text anew and gives the same ids.  Other tokenizers encode each
-text directly.
+encoding every text anew and gives the same ids.  Words that differ only in
+ASCII case or in a final comma or full stop share that work where the tokenizer
+treats them alike.  Other tokenizers encode each text directly.
 """
 
 from __future__ import annotations
 
 import functools
 import os
+import string
 import sys
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 
 MARK = "\x01"  # stands between words that are encoded together
-MAX_WORDS = 400_000
+MAX_WORDS = 800_000
 SLICE_CHARS = 1 << 20
 
 
@@ -33,6 +36,29 @@ class _Words(dict):
         return number
 
 
+class _Lists:
+    """Numbered lists of token ids in one growing array."""
+
+    def __init__(self) -> None:
+        self._flat, self._used = np.zeros(1 << 16, np.uint32), 0
+        self._starts = self._lengths = np.zeros(0, np.int64)
+
+    def extend(self, flat: np.ndarray, lengths: np.ndarray) -> None:
+        end = self._used + len(flat)
+        if end > len(self._flat):
+            self._flat = np.concatenate([self._flat, np.zeros(end, np.uint32)])
+        self._flat[self._used:end] = flat
+        self._starts = np.concatenate([self._starts, self._used + np.cumsum(lengths) - lengths])
+        self._lengths = np.concatenate([self._lengths, lengths])
+        self._used = end
+
+    def take(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The joined ids of these lists and each list's length."""
+        lengths = self._lengths[numbers]
+        shift = np.repeat(self._starts[numbers] - np.cumsum(lengths) + lengths, lengths)
+        return self._flat[np.arange(len(shift)) + shift], lengths
+
+
 class TextEncoder:
     def __init__(self, path: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -45,37 +71,57 @@ class TextEncoder:
         spaces = filter(str.isspace, map(chr, range(sys.maxunicode + 1)))
         self._odd = [c for c in spaces if self._ids(f"a{c}b") != two] if self._by_word else []
         self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
+        self._folds = self._ids("Ab") == self._ids("ab")
+        self._stops = {c: self._ids(c)[0] for c in ",." if self._ids(f"ab{c}") == self._ids("ab") + self._ids(c)}
+        # Words of these letters reach the model as they are, so the steps before it can be left out.
+        letters = string.ascii_lowercase
+        normal, split = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        self._direct = ((normal is None or normal.normalize_str(letters) == letters)
+                        and split is not None and [w for w, _ in split.pre_tokenize_str(letters)] == [letters])
         self._forget()
 
     def _forget(self) -> None:
-        self._words = _Words()
-        self._flat, self._used = np.zeros(1 << 16, np.uint32), 0
-        self._starts, self._lengths = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self._words, self._stems = _Words(), _Words()
+        self._word_ids, self._stem_ids = _Lists(), _Lists()
 
     def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     def _learn(self) -> None:
-        """Encode the new words, those without special strings in one call."""
-        new, self._words.new = self._words.new, []
-        if not new:
+        """Find the ids of the new words from those of their stems."""
+        words, self._words.new = self._words.new, []
+        if not words:
             return
-        alone = {w: self._ids(w) for w in new if MARK in w or any(s in w for s in self._special)}
-        ids = np.array(self._ids(f" {MARK} ".join("" if w in alone else w for w in new)), np.uint32)
+        stems, stops = [], []
+        for word in words:
+            stop = self._stops.get(word[-1], -1) if word[-2:-1].isalpha() else -1
+            stem = word[:-1] if stop >= 0 else word
+            stems.append(self._stems[stem.lower() if self._folds and stem.isascii() else stem])
+            stops.append(stop)
+        new, self._stems.new = self._stems.new, []
+        if new:
+            self._stem_ids.extend(*self._encode_words(new))
+        ids, lengths = self._stem_ids.take(np.array(stems))
+        stopped = np.array(stops) >= 0
+        ids = np.insert(ids, np.cumsum(lengths)[stopped], np.array(stops)[stopped])
+        self._word_ids.extend(ids, lengths + stopped)
+
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Joined ids of words and the number of each word's ids."""
+        model = self._tokenizer.model
+        alone = {}
+        for word in words:
+            if self._direct and word.isascii() and word.isalpha() and word.islower():
+                alone[word] = [t.id for t in model.tokenize(word)]
+            elif MARK in word or any(s in word for s in self._special):
+                alone[word] = self._ids(word)
+        together = [w for w in words if w not in alone]
+        ids = np.array(self._ids(f" {MARK} ".join(together)) if together else [], np.uint32)
         marks = np.flatnonzero(ids == self._ids(MARK)[0])
-        lengths = np.diff(marks, prepend=-1, append=len(ids)) - 1
-        flat = np.delete(ids, marks)
-        if alone:
-            found = [np.array(alone.get(w, part), np.uint32)
-                     for w, part in zip(new, np.split(flat, np.cumsum(lengths)[:-1]), strict=True)]
-            lengths, flat = np.array([len(x) for x in found]), np.concatenate(found)
-        end = self._used + len(flat)
-        if end > len(self._flat):
-            self._flat = np.concatenate([self._flat, np.zeros(end, np.uint32)])
-        self._flat[self._used:end] = flat
-        self._starts = np.concatenate([self._starts, self._used + np.cumsum(lengths) - lengths])
-        self._lengths = np.concatenate([self._lengths, lengths])
-        self._used = end
+        parts = iter(np.split(np.delete(ids, marks), marks - np.arange(len(marks))))
+        found = [alone[w] if w in alone else next(parts) for w in words]
+        lengths = np.fromiter(map(len, found), np.int64, len(found))
+        return np.fromiter(chain.from_iterable(found), np.uint32, int(lengths.sum())), lengths
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each whole text, without special tokens around it."""
@@ -96,11 +142,8 @@ class TextEncoder:
         self._learn()
         if numbers:
             every = np.concatenate(numbers)
-            lengths = self._lengths[every]
-            ends = np.cumsum(lengths)
-            shift = np.repeat(self._starts[every] - ends + lengths, lengths)
-            ids = self._flat[np.arange(len(shift)) + shift]
-            bounds = np.r_[0, ends][np.cumsum([len(n) for n in numbers])[:-1]]
+            ids, lengths = self._word_ids.take(every)
+            bounds = np.r_[0, np.cumsum(lengths)][np.cumsum([len(n) for n in numbers])[:-1]]
             parts = iter(np.split(ids, bounds))
             found = [next(parts) if f is None else f for f in found]
         return found
