@@ -47,8 +47,11 @@ def bits_for(count: int) -> int:
     return min(MAX_BITS, 1 << max(18, (BITS_PER_HASH * count - 1).bit_length()))
 
 
-def repeated_bits(hashes: DataFrame, bits: int) -> np.ndarray:
-    """The second plane for the single bigint column of ``hashes``, merged on the executors."""
+def repeated_bits(hashes: DataFrame, bits: int, plane_name: str = "twice") -> np.ndarray:
+    """The second plane for the single bigint column of ``hashes``, merged on the executors.
+
+    With "once", the first plane: a plain Bloom filter of all the hashes.
+    """
     name = hashes.columns[0]
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,10 +78,10 @@ def repeated_bits(hashes: DataFrame, bits: int) -> np.ndarray:
 
     schema = "block int, once binary, twice binary"
     merged = (hashes.select(name).mapInArrow(fill, schema).repartition("block").mapInArrow(merge, schema)
-              .select("block", "twice"))
+              .select("block", F.col(plane_name).alias("bits")))
     plane = np.zeros(bits // 8, np.uint8)
     for row in merged.toLocalIterator():
-        plane[row.block * BLOCK_BYTES:row.block * BLOCK_BYTES + len(row.twice)] = np.frombuffer(row.twice, np.uint8)
+        plane[row.block * BLOCK_BYTES:row.block * BLOCK_BYTES + len(row.bits)] = np.frombuffer(row.bits, np.uint8)
     return plane
 
 
