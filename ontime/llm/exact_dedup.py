@@ -38,8 +38,9 @@ def mark_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "tex
     rows = stored(docs.select(F.col(id_column).alias("_id"), text_digest(text).alias("_digest"))
                   .withColumn("_row", F.monotonically_increasing_id()), "digests")
     unique, maybe = _split(rows, rows)
-    groups = maybe.groupBy("_digest").agg(
-        F.min(F.struct(F.isnull("_id").alias("last"), "_id", "_row")).alias("first"), F.count("*").alias("group_size"))
+    # Stored, so that adaptive execution can split the rows of a large group in the join.
+    groups = stored(maybe.groupBy("_digest").agg(
+        F.min(F.struct(F.isnull("_id").alias("last"), "_id", "_row")).alias("first"), F.count("*").alias("group_size")), "groups")
     shared = maybe.join(groups, "_digest").select(
         "_id", F.col("first._id").alias("keep_id"), "group_size", (F.col("_row") == F.col("first._row")).alias("kept"),
         "_digest")

@@ -81,27 +81,21 @@ def _fit(group: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"number": [group["number"].iloc[0]], "limit": pd.array([limit], "Int64"), "extras": [extras]})
 
 
-def draw_documents(docs: DataFrame, weights: Sequence[float] = WEIGHTS, shards: int | None = None, seed: int = 7,
-                   id_column: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
-    """The columns of ``docs`` with ``size`` (words), ``source_size``, ``target``
-    and ``draws``: the output shard of each copy of the row that the mix takes.
-
-    A null text has no words; a null source is a source of its own, the last
-    one.  Rows without words follow their block and add nothing.  Rows that
-    repeat both id and text are taken or left together.  New columns replace
-    input columns of the same name.
-    """
+def _draw(docs: DataFrame, weights: Sequence[float], shards: int | None, seed: int, id_column: str, text: str,
+          source: str) -> DataFrame:
+    """Each row of ``docs`` as ``_row``, with its id and the columns that ``draw_documents`` adds."""
     spark = docs.sparkSession
     shards = shards or int(spark.conf.get("spark.sql.shuffle.partitions"))
     rng = np.random.default_rng(seed)
-    rows = (docs.withColumn("_source", F.col(source)).withColumn("_key", F.xxhash64(F.lit(seed), id_column, text))
-            .withColumn("size", F.regexp_count(text_or_empty(text), F.lit(WORD)).cast("long")))
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("_row"), F.col(id_column).alias("_id"),
+                       F.col(source).alias("_source"), F.xxhash64(F.lit(seed), id_column, text).alias("_key"),
+                       F.regexp_count(text_or_empty(text), F.lit(WORD)).cast("long").alias("size"))
     sizes = stored(rows.select("_source", "_key", "size"), "sizes")
 
     found = sizes.groupBy("_source").agg(F.sum("size").alias("size"), F.count("*").alias("rows")).collect()
     found.sort(key=lambda r: (r._source is None, r._source or ""))
     if not found:
-        return rows.select(*[c for c in docs.columns if c not in ("size", "source_size", "target", "draws")], "size",
+        return rows.select("_row", "_id", "size",
                            F.lit(0).cast("long").alias("source_size"), F.lit(0.0).alias("target"),
                            F.array().cast("array<int>").alias("draws"))
     aims = targets([r["size"] for r in found], [weights[i % len(weights)] for i in range(len(found))])
@@ -111,7 +105,7 @@ def draw_documents(docs: DataFrame, weights: Sequence[float] = WEIGHTS, shards:
         "number int, _name string, blocks int, source_size bigint, target double"))
 
     def with_block(df: DataFrame) -> DataFrame:
-        return (df.drop("source_size", "target", "number", "blocks", "block").join(info, F.col("_source").eqNullSafe(F.col("_name")))
+        return (df.join(info, F.col("_source").eqNullSafe(F.col("_name")))
                 .withColumn("block", F.pmod("_key", "blocks").cast("int")))
 
     words = [np.zeros(math.ceil(r.rows / per_block)) for r in found]
@@ -147,25 +141,36 @@ def draw_documents(docs: DataFrame, weights: Sequence[float] = WEIGHTS, shards:
         [tuple(e) for e in plan.values()],
         "number int, block int, draws array<int>, last_shard int, last_limit bigint, last_extras array<bigint>"))
     in_last = F.coalesce(F.col("_key") <= F.col("last_limit"), F.lit(False)) | F.array_contains("last_extras", F.col("_key"))
-    new = ["size", "source_size", "target", "draws"]
-    return (with_block(rows.drop("draws", "last_shard", "last_limit", "last_extras")).join(blocks, ["number", "block"])
+    return (with_block(rows).join(blocks, ["number", "block"])
             .withColumn("draws", F.when(F.col("last_shard").isNotNull() & in_last,
                                         F.concat("draws", F.array("last_shard"))).otherwise(F.col("draws")))
-            .select(*[c for c in docs.columns if c not in new], *new))
+            .select("_row", "_id", "size", "source_size", "target", "draws"))
+
+
+def draw_documents(docs: DataFrame, weights: Sequence[float] = WEIGHTS, shards: int | None = None, seed: int = 7,
+                   id_column: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
+    """The columns of ``docs`` with ``size`` (words), ``source_size``, ``target``
+    and ``draws``: the output shard of each copy of the row that the mix takes.
+
+    A null text has no words; a null source is a source of its own, the last
+    one.  Rows without words follow their block and add nothing.  Rows that
+    repeat both id and text are taken or left together.  New columns replace
+    input columns of the same name.
+    """
+    new = ["size", "source_size", "target", "draws"]
+    return (_draw(docs, weights, shards, seed, id_column, text, source)
+            .select(*(F.col(f"_row.`{c}`").alias(c) for c in docs.columns if c not in new), *new))
 
 
 def mix_documents(docs: DataFrame, weights: Sequence[float] = WEIGHTS, shards: int | None = None, seed: int = 7,
-                  **columns: str) -> DataFrame:
+                  id_column: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
     """The mixed rows with the columns of ``docs``: repeated or left out as drawn,
     one partition per output shard, in random order within it."""
     shards = shards or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    packed = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("_row"),
-                         *(F.col(columns.get(c, d)).alias(d) for c, d in
-                           (("id_column", "doc_id"), ("text", "text"), ("source", "source"))))
-    drawn = draw_documents(packed, weights, shards, seed)
-    return (drawn.select("_row", "doc_id", F.posexplode("draws").alias("_copy", "_shard"))
+    return (_draw(docs, weights, shards, seed, id_column, text, source)
+            .select("_row", "_id", F.posexplode("draws").alias("_copy", "_shard"))
             .repartitionById(shards, F.col("_shard"))
-            .sortWithinPartitions("_shard", F.xxhash64(F.lit(seed), "doc_id", "_copy")).select("_row.*"))
+            .sortWithinPartitions("_shard", F.xxhash64(F.lit(seed), "_id", "_copy")).select("_row.*"))
 
 
 def mixture(spark: SparkSession, folder: str) -> DataFrame:

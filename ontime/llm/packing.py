@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from ontime.llm.shared import table
 from ontime.llm.tokens import encoded
@@ -127,6 +128,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, window: int = WINDOW, e
     smaller power of two.  Other columns are not read.
     """
     kind = docs.schema[id_column].dataType
+    key_type = to_arrow_type(kind)
     schema = PIECES.format(id=f"`{id_column}`", type=kind.simpleString())
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,7 +142,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, window: int = WINDOW, e
             # In document order the pieces follow each other in the joined ids.
             bounds = np.r_[0, np.cumsum(length) * 4].astype(np.int32)
             ids = pa.Array.from_buffers(pa.binary(), len(length), [None, pa.py_buffer(bounds), pa.py_buffer(np.concatenate(parts))])
-            out = [pa.array(keys).take(pa.array(doc)), start, length, ids, totals[doc], base + sequence, offset]
+            out = [pa.array(keys, key_type).take(pa.array(doc)), start, length, ids, totals[doc], base + sequence, offset]
             base += int(sequence.max()) + 1
             return pa.RecordBatch.from_arrays([pa.array(c) for c in out],
                                               [id_column, "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])

@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 
 from ontime.llm.blocks import Groups, with_block_pairs
 from ontime.llm.components import components
+from ontime.llm.repeat_filter import bits_for, may_repeat, repeated_bits
 from ontime.llm.shared import stored, table
 
 GROUP_MEMBERS = 64
@@ -275,7 +276,9 @@ def link_rows(docs: DataFrame, width: int, percent: int, id_column: str = "doc_i
     near = near.union(near.select("root", "root").distinct()).toDF("node", "cluster")
 
     wanted = stored(near.join(sets.select("node", "first.key", F.col("digest").alias("own")), "node"), "near-sets")
-    texts = keyed.select("key", "text").join(wanted, "key")
+    # Most texts have no near copy; a Bloom filter keeps them out of the shuffle.
+    plane = repeated_bits(wanted.select("key"), bits_for(wanted.count()), "once")
+    texts = keyed.select("key", "text").where(may_repeat(keyed, plane, F.col("key"))).join(wanted, "key")
     near_sets = (describe(texts, width, percent, np.zeros(0, np.uint64), True).where("digest = own")
                  .select("cluster", "node", "size", "sketch", "shingles"))
     blocks = with_block_pairs(stored(near_sets, "near-shingles"), "cluster", "node", BLOCK)
