@@ -161,7 +161,7 @@ def main(argv: list[str] | None = None) -> None:
     r.add_argument("--rows", type=int, default=50)
     r.set_defaults(run=_report_stream)
 
-    k = sub.add_parser("compact", help="fold a keyed table's stream batches and appends into a snapshot")
+    k = sub.add_parser("compact", help="fold a keyed table's stream batches into a snapshot")
     k.add_argument("--table", required=True)
     k.set_defaults(run=_compact)
 

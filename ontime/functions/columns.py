@@ -49,6 +49,12 @@ def delay_class(delay: Column | str, threshold: float = DELAY_THRESHOLD, strict:
             .otherwise(F.lit(0.0)))
 
 
+def late_flag(delay: Column | str, threshold: float = DELAY_THRESHOLD) -> Column:
+    """1.0 for a delay of ``threshold`` minutes or more, 0.0 below (also for an early flight), null if unknown."""
+    c = F.col(delay) if isinstance(delay, str) else delay
+    return F.when(~F.isnan(c), (c >= F.lit(float(threshold))).cast("double"))
+
+
 def is_complete(columns: list[str], types: dict[str, str]) -> Column:
     """True when none of the columns is null, and no floating column is NaN."""
     cond = F.lit(True)

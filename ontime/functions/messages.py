@@ -87,15 +87,17 @@ def decode_messages(messages: DataFrame, spec: MessageSpec, value: str = "value"
     """
     names = list(dict.fromkeys([*spec.strings, *spec.whole_numbers, *spec.numbers, *spec.optional_numbers]))
     schema = "struct<" + ", ".join(f"`{n}`: variant" for n in names) + ">"
-    parsed = messages.withColumn(_FIELDS, F.from_json(F.col(value), schema, {"mode": "PERMISSIVE"}))
+    parsed = messages.withColumn(_FIELDS, F.from_json(F.col(value), schema, {
+        "mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}))
     # The parser stops after the first JSON value; text after it (or before a
     # non-object) makes the message not a single JSON object.
     text = F.trim(F.col(value), F.lit(" \t\r\n"))
     valid = F.col(_FIELDS).isNotNull() & text.startswith("{") & text.endswith("}")
+    valid = valid & (F.json_array_length(F.concat(F.lit("["), F.col(value), F.lit("]"))) == 1)
     for f in spec.strings:
         valid = valid & (_json_type(f) == F.lit("STRING"))
     for f in spec.whole_numbers + spec.numbers:
-        valid = valid & _is_number(f)
+        valid = valid & _is_number(f) & (F.abs(_number(f)) < F.lit(float("inf")))
     if spec.require_whole:
         for f in spec.whole_numbers:
             n = _number(f)

@@ -70,7 +70,6 @@ class DelayModel:
     def save(self, path: str) -> str:
         """Save the fitted pipeline, replacing any earlier copy."""
         self.pipeline.write().overwrite().save(path)
-        self.path = path
         return path
 
     def importances(self, spark: SparkSession) -> DataFrame:
@@ -176,7 +175,7 @@ def tuned_model(spark: SparkSession, train: DataFrame, train_path: str) -> Delay
         model = _MODELS.get(key)
         if model is None:
             model = tune_tree(train)
-            model.save(f"{model_path(spark, train_path)}-{uuid.uuid4().hex[:12]}")
+            model.path = model.save(f"{model_path(spark, train_path)}-{uuid.uuid4().hex[:12]}")
             _MODELS[key] = model
     return model
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ontime.functions.columns import delay_class
+from ontime.functions.columns import late_flag
 from ontime.ml.model import DelayModel
 from ontime.operators import cleaning
 from ontime.schemas import SCORED_COLUMNS
@@ -27,7 +27,7 @@ def score_export(raw: DataFrame, model: DelayModel) -> DataFrame:
     positioned = raw.select("*", F.col("_metadata.file_path").alias("_file"),
                             F.col("_metadata.row_index").alias("_row"))
     flights = cleaning.to_flight_records(cleaning.clean_flights(positioned, keep=POSITION), keep=POSITION)
-    scored = model.score(flights.withColumn("label", delay_class("depdelay")))
+    scored = model.score(flights.withColumn("label", late_flag("depdelay")))
     return scored.select(*[F.col("prediction").alias(c) if c == "pred_dtree" else F.col(c)
                            for c in SCORED_COLUMNS], *POSITION)
 

@@ -90,11 +90,10 @@ def run_training(spark: SparkSession, train: DataFrame, test: DataFrame, train_p
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         write_reports(training_reports(train), report_dir)
-        model = delay_model.tuned_model(spark, train, train_path)
+        model = delay_model.tune_tree(train)
         log.info("tree depth %d chosen; cross-validated accuracy by depth: %s", model.depth,
                  ", ".join(f"{d}: {a:.4f}" for d, a in model.cv_accuracy))
-        if model.path != model_path:
-            model.save(model_path)
+        model.path = model.save(model_path)
     finally:
         train.unpersist()
     scored = (model.score(delay_model.labelled(test))

@@ -13,13 +13,23 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from ontime.schemas import RAW, RAW_COLUMNS, ddl
+from ontime.schemas import RAW, ddl
 
-CSV_OPTIONS = {"dateFormat": "yyyy-MM-dd", "mode": "PERMISSIVE"}
+CSV_OPTIONS = {"dateFormat": "yyyy-MM-dd", "mode": "PERMISSIVE", "escape": '"'}
+
+# Decimal numbers are read as text first: Java's parser would also take "132d", "NaN" or hexadecimal.
+_AS_TEXT = StructType([StructField(f.name, StringType() if f.dataType == DoubleType() else f.dataType) for f in RAW.fields])
+_DECIMAL = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
+
+def _typed(prefix: str = "") -> list[Column]:
+    """The RAW columns of rows read with ``_AS_TEXT``."""
+    return [(F.when(F.col(prefix + f.name).rlike(_DECIMAL), F.col(prefix + f.name).try_cast("double"))
+             if f.dataType == DoubleType() else F.col(prefix + f.name)).alias(f.name) for f in RAW.fields]
 
 
 def _paths(paths: str | Iterable[str]) -> list[str]:
@@ -28,8 +38,8 @@ def _paths(paths: str | Iterable[str]) -> list[str]:
 
 def scan_raw_csv(spark: SparkSession, paths: str | Iterable[str]) -> DataFrame:
     """Read export CSV files with a header and the declared RAW schema."""
-    return (spark.read.schema(RAW).options(header="true", **CSV_OPTIONS)
-            .csv(_paths(paths)))
+    return (spark.read.schema(_AS_TEXT).options(header="true", **CSV_OPTIONS)
+            .csv(_paths(paths)).select(*_typed()))
 
 
 def parse_csv_lines(lines: DataFrame, header_line: int = 1) -> DataFrame:
@@ -40,9 +50,9 @@ def parse_csv_lines(lines: DataFrame, header_line: int = 1) -> DataFrame:
     """
     body = lines.where((F.col("line_no") != F.lit(header_line))
                        & ~F.col("line").rlike(r"^\s*$"))
-    parsed = F.from_csv(F.col("line"), ddl(RAW), CSV_OPTIONS)
+    parsed = F.from_csv(F.col("line"), ddl(_AS_TEXT), CSV_OPTIONS)
     return body.select("file_name", "line_no", parsed.alias("_r")).select(
-        "file_name", "line_no", *[F.col(f"_r.{c}").alias(c) for c in RAW_COLUMNS])
+        "file_name", "line_no", *_typed("_r."))
 
 
 def scan_json(spark: SparkSession, paths: str | Iterable[str], schema: StructType) -> DataFrame:

@@ -33,12 +33,38 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
-def list_files(spark: SparkSession, path: str) -> list[str]:
-    """Names of the files directly under ``path`` (empty if it does not exist)."""
+def list_files(spark: SparkSession, path: str, least_bytes: int = 0) -> list[str]:
+    """Names of the files of at least this size directly under ``path`` (empty if it does not exist)."""
     fs, p = _fs_and_path(spark, path)
     if not fs.exists(p):
         return []
-    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isFile())
+    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isFile() and s.getLen() >= least_bytes)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    fs, p = _fs_and_path(spark, path)
+    stream = fs.open(p)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def write_new_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file that must not exist yet."""
+    fs, p = _fs_and_path(spark, path)
+    stream = fs.create(p, False)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    fs, p = _fs_and_path(spark, source)
+    to = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target)
+    if not fs.rename(p, to):
+        raise OSError(f"cannot rename {source} to {target}")
 
 
 def delete(spark: SparkSession, path: str) -> None:

@@ -2,20 +2,20 @@
 
 Layout under the table's root folder::
 
-    versions/v=<n>[_b=<id>][_a=<m>]/  snapshots, one row per key; ``b`` and ``a``
-                                      name the last batch and append folded in
-    batches/batch=<id>/               rows written by a stream, one folder per micro-batch
-    appends/a=<m>/                    updates appended by ``upsert(append=True)``
-    _checkpoint/                      the checkpoint of the stream that feeds the table
+    versions/<folder>/      snapshots, one row per key
+    commits/v=<n>.json      version n: its snapshot folder, and exactly which batches are in it
+    batches/<stream>-<id>/  rows written by a stream, one folder per micro-batch
+    _checkpoint/            the checkpoint of the stream that feeds the table
 
 Every stored row keeps the position of the message it came from (ts, offset,
 partition); rows loaded in bulk have none and count as older than any
-message.  Readers take the newest complete snapshot and the batches written
-after it, and keep per key the row with the greatest position.  A batch is
-written to its own folder with overwrite, so replaying a batch after a
-failure changes nothing, and re-delivered messages resolve to the same row.
-An upsert or a compaction writes a new snapshot version, which cuts the
-lineage; older versions stay readable.
+message.  Readers take the newest commit, its snapshot, and every complete
+batch that the commit doesn't name, and keep per key the row with the greatest
+position.  Batch folders are never reused or removed: a replayed batch that is
+complete stays as it is, and a stream with a new checkpoint writes under a new
+name.  A batch still being written is in no snapshot and stays pending, so
+readers, writers and compactions can overlap.  Two writers of the same version
+can't both commit; the later one fails and can be run again.
 
 Resolution touches only the keys the newer rows mention: the latest row per
 key of the new rows is one ``max_by`` aggregate, and the snapshot is split
@@ -25,19 +25,20 @@ known to be small.  Every write is an ordinary Spark Parquet write.
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ontime.operators.latest import latest_per_key, merge_by_order, replace_keys
 from ontime.schemas import MESSAGE, MESSAGE_ORDER, SCORED
 from ontime.sources import fs
 
-# Kinds of delta folders written after a snapshot: the folder and the name of its number.
-_DELTAS = {"b": ("batches", "batch"), "a": ("appends", "a")}
+# The folders of a clustered table are named by a copy of the column, which keeps its own values in the files.
+_FOLDER = "_folder"
 
 # Bytes a key takes in a broadcast hash table, for the size check before broadcasting keys.
 _KEY_BYTES = 96
@@ -75,102 +76,54 @@ class KeyedTable:
     def checkpoint(self) -> str:
         return f"{self.root}/_checkpoint"
 
-    def _version_path(self, n: int, folded: dict[str, int] | None = None) -> str:
-        marks = [f"{k}={int(folded[k])}" for k in _DELTAS if folded and folded.get(k) is not None]
-        return f"{self.root}/versions/" + "_".join([f"v={n:08d}", *marks])
-
-    def _version_dirs(self) -> list[tuple[int, dict[str, int], str]]:
-        """(version, last folded delta of each kind, folder name) of every version folder."""
-        out = []
-        for name in fs.list_dirs(self.spark, f"{self.root}/versions"):
-            if not name.startswith("v="):
-                continue
-            fields = dict(part.split("=", 1) for part in name.split("_") if "=" in part)
-            n = int(fields.pop("v"))
-            out.append((n, {k: int(v) for k, v in fields.items() if k in _DELTAS}, name))
-        return sorted(out, key=lambda d: d[0])
+    def _commit(self) -> tuple[int, str | None, list[str]]:
+        """The newest version: its number, snapshot folder and the batches it contains."""
+        for n in reversed(self.versions()):
+            return (n, *self._read_commit(n))
+        return 0, None, []
+
+    def _read_commit(self, n: int) -> tuple[str, list[str]]:
+        found = json.loads(fs.read_text(self.spark, f"{self.root}/commits/v={n:08d}.json"))
+        return found["snapshot"], found["batches"]
 
     def versions(self) -> list[int]:
-        """Complete snapshot versions, oldest first."""
-        return [n for n, _, name in self._version_dirs()
-                if fs.exists(self.spark, f"{self.root}/versions/{name}/_SUCCESS")]
-
-    def _delta_path(self, kind: str, i: int) -> str:
-        folder, prefix = _DELTAS[kind]
-        return f"{self.root}/{folder}/{prefix}={int(i)}"
-
-    def _delta_ids(self, kind: str) -> list[int]:
-        folder, prefix = _DELTAS[kind]
-        return sorted(int(n.split("=", 1)[1]) for n in fs.list_dirs(self.spark, f"{self.root}/{folder}")
-                      if n.startswith(prefix + "="))
-
-    def batch_ids(self) -> list[int]:
-        """Ids of the stream batch folders."""
-        return self._delta_ids("b")
-
-    def append_ids(self) -> list[int]:
-        """Numbers of the appended update folders."""
-        return self._delta_ids("a")
-
-    def _committed_batch(self) -> int | None:
-        """The last micro-batch the feeding stream has committed, if a stream feeds the table."""
-        done = [int(n) for n in fs.list_files(self.spark, f"{self.checkpoint}/commits") if n.isdigit()]
-        return max(done) if done else None
-
-    def _latest_version(self) -> tuple[int, dict[str, int], str] | None:
-        complete = set(self.versions())
-        dirs = [d for d in self._version_dirs() if d[0] in complete]
-        return dirs[-1] if dirs else None
-
-    def _folded(self) -> dict[str, int]:
-        latest = self._latest_version()
-        return dict(latest[1]) if latest else {}
-
-    def _pending(self) -> dict[str, list[int]]:
-        """Delta folders written after the latest snapshot, by kind."""
-        folded = self._folded()
-        return {k: [i for i in self._delta_ids(k) if i > folded.get(k, -1)] for k in _DELTAS}
-
-    def _all_deltas(self) -> dict[str, int]:
-        """The last delta folder of each kind that exists."""
-        return {k: max(ids) for k in _DELTAS if (ids := self._delta_ids(k))}
+        """Committed snapshot versions, oldest first."""
+        names = fs.list_files(self.spark, f"{self.root}/commits", least_bytes=1)
+        return sorted(int(n[2:-5]) for n in names if n.startswith("v=") and n.endswith(".json"))
+
+    def batch_ids(self) -> list[str]:
+        """Names of the complete stream batches."""
+        folder = f"{self.root}/batches"
+        return [n for n in fs.list_dirs(self.spark, folder) if fs.exists(self.spark, f"{folder}/{n}/_SUCCESS")]
 
     # ------------------------------------------------------------ reading
 
-    def _snapshot(self) -> DataFrame | None:
-        latest = self._latest_version()
-        if latest is None:
-            return None
-        return self.spark.read.schema(self.stored_schema).parquet(f"{self.root}/versions/{latest[2]}")
-
-    def _deltas(self, pending: dict[str, list[int]]) -> DataFrame | None:
-        paths = [self._delta_path(k, i) for k, ids in pending.items() for i in ids]
-        if not paths:
-            return None
-        return self.spark.read.schema(self.stored_schema).parquet(*paths)
-
-    def _view(self, pending: dict[str, list[int]] | None = None) -> DataFrame | None:
-        """Stored rows (with positions) of the visible table, one per key."""
-        snap = self._snapshot()
-        deltas = self._deltas(self._pending() if pending is None else pending)
-        if deltas is None:
-            return snap
-        latest = latest_per_key(deltas, self.key, self.order, self.stored)
-        if snap is None:
-            return latest
-        return merge_by_order(snap, latest, self.key, self.order, self.columns)
+    def _view(self) -> tuple[DataFrame | None, int, list[str]]:
+        """Stored rows (with positions) of the visible table, one per key; the
+        version they start from and all batches they contain."""
+        # The commit comes first: a batch folded after it is still found below.
+        version, folder, folded = self._commit()
+        pending = sorted(set(self.batch_ids()) - set(folded))
+        read = self.spark.read.schema(self.stored_schema).parquet
+        snap = read(f"{self.root}/versions/{folder}") if folder else None
+        contained = [*folded, *pending]
+        if not pending:
+            return snap, version, contained
+        latest = latest_per_key(read(*(f"{self.root}/batches/{b}" for b in pending)), self.key, self.order, self.stored)
+        if snap is not None:
+            latest = merge_by_order(snap, latest, self.key, self.order, self.columns)
+        return latest, version, contained
 
     def read(self) -> DataFrame:
         """The visible table: one row per key."""
-        view = self._view()
+        view = self._view()[0]
         if view is None:
             return self.spark.createDataFrame([], self.schema)
         return view.select(*self.columns)
 
     def read_version(self, n: int) -> DataFrame:
         """One snapshot version as written (one row per key)."""
-        name = next(d[2] for d in self._version_dirs() if d[0] == n)
-        return (self.spark.read.schema(self.stored_schema).parquet(f"{self.root}/versions/{name}")
+        return (self.spark.read.schema(self.stored_schema).parquet(f"{self.root}/versions/{self._read_commit(n)[0]}")
                 .select(*self.columns))
 
     # ------------------------------------------------------------ writing
@@ -181,19 +134,18 @@ class KeyedTable:
         return rows.select(*self.columns, *[
             F.col(c) if c in rows.columns else F.lit(None).cast(types[c]).alias(c) for c in self.order])
 
-    def write_version(self, rows: DataFrame, folded: dict[str, int] | None = None) -> int:
-        """Write ``rows`` (already one per key) as the next snapshot version.
+    def write_version(self, rows: DataFrame, after: int | None = None, contained: Sequence[str] | None = None) -> int:
+        """Write ``rows`` (already one per key) as the version after ``after``.
 
-        ``folded`` names, per kind of delta folder, the last one already
-        contained in ``rows`` (by default what the current snapshot
-        contains); readers of this version ignore those folders.
+        ``contained`` names the batches whose rows they include; readers of
+        this version leave those out.  By default both are the newest commit's.
         """
-        # Number past every version folder, complete or not: a write that died
-        # half way leaves a folder without _SUCCESS that readers skip.
-        n = max((d[0] for d in self._version_dirs()), default=0) + 1
-        if folded is None:
-            folded = self._folded()
-        self._with_order(rows).write.mode("errorifexists").parquet(self._version_path(n, folded))
+        version, _, folded = self._commit()
+        n = (version if after is None else after) + 1
+        folder = f"v={n:08d}-{uuid.uuid4().hex[:12]}"
+        self._with_order(rows).write.mode("errorifexists").parquet(f"{self.root}/versions/{folder}")
+        commit = {"snapshot": folder, "batches": list(folded if contained is None else contained)}
+        fs.write_new_text(self.spark, f"{self.root}/commits/v={n:08d}.json", json.dumps(commit))
         return n
 
     def _stage(self, latest: DataFrame) -> tuple[DataFrame, int, str]:
@@ -216,72 +168,55 @@ class KeyedTable:
         order = list(order) if order else [c for c in self.columns if c != self.key]
         extra = [c for c in order if c not in self.columns]
         latest = latest_per_key(rows.select(*self.columns, *extra), self.key, order, self.columns)
-        folded = {**self._folded(), **self._all_deltas()}
-        base = self._view()
+        base, after, contained = self._view()
         if base is None:
             # A new table: the resolved rows are the first version, written once.
-            return self.write_version(latest, folded)
+            return self.write_version(latest, after, contained)
         staged, n, staging = self._stage(self._with_order(latest))
         version = self.write_version(
-            replace_keys(base, staged, self.key, self.stored, broadcast_keys=self._small(n)), folded)
+            replace_keys(base, staged, self.key, self.stored, broadcast_keys=self._small(n)), after, contained)
         fs.delete(self.spark, staging)
         return version
 
-    def upsert(self, updates: DataFrame, base: DataFrame | None = None, append: bool = False) -> int:
-        """Merge positioned updates (with ts, offset, partition) into the table.
-
-        By default the merged table is written as a new snapshot version
-        (``base``, if given, replaces the current table as the starting point;
-        its rows count as older than every update unless they carry
-        positions).  With ``append`` only the latest update per key is
-        written, to a folder of its own that readers merge by position: the
-        cost grows with the updates, not the table, and ``compact`` later
-        folds such folders into a snapshot.  Returns the version or append
-        number.
+    def upsert(self, updates: DataFrame, base: DataFrame | None = None) -> int:
+        """Merge positioned updates (with ts, offset, partition) into the table; return the new version.
+
+        ``base``, if given, replaces the current table as the starting point;
+        its rows count as older than every update unless they carry positions.
         """
         latest = latest_per_key(updates.select(*self.stored), self.key, self.order, self.stored)
-        if append:
-            if base is not None:
-                raise ValueError("an appended upsert applies to the table itself, not to a base")
-            number = max(self.append_ids(), default=0) + 1
-            latest.write.mode("errorifexists").parquet(self._delta_path("a", number))
-            return number
-        folded = None
-        if base is None:
-            folded = {**self._folded(), **self._all_deltas()}
-            base = self._view()
-        else:
-            base = self._with_order(base)
+        view, after, contained = self._view()
+        base = view if base is None else self._with_order(base)
         if base is None:
             # A new table: the resolved updates are the first version, written once.
-            return self.write_version(latest, folded)
+            return self.write_version(latest, after, contained)
         staged, n, staging = self._stage(latest)
         version = self.write_version(
             merge_by_order(base, staged, self.key, self.order, self.columns,
-                           broadcast_keys=self._small(n)), folded)
+                           broadcast_keys=self._small(n)), after, contained)
         fs.delete(self.spark, staging)
         return version
 
-    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        """Write one micro-batch of positioned rows; rewriting the same batch id replaces it."""
-        rows.select(*self.stored).write.mode("overwrite").parquet(self._delta_path("b", batch_id))
+    def write_batch(self, rows: DataFrame, batch_id: int, stream: str = "0") -> None:
+        """Write one micro-batch of positioned rows of the stream with this id.
+
+        A batch that is complete already stays as it is.
+        """
+        path = f"{self.root}/batches/{stream}-{int(batch_id):012d}"
+        if not fs.exists(self.spark, f"{path}/_SUCCESS"):
+            rows.select(*self.stored).write.mode("overwrite").parquet(path)
 
     def compact(self) -> int:
-        """Fold the committed stream batches and the appended updates into a new snapshot.
+        """Fold the complete stream batches into a new snapshot; returns its version.
 
-        Only batches the feeding stream has committed are folded (all batches
-        when no stream feeds the table), so a batch still being written is
-        never half folded; readers of the new version skip the folded ones.
+        Safe while the stream and readers go on.  With nothing to fold, the
+        current version stays.
         """
-        committed = self._committed_batch()
-        pending = self._pending()
-        pending["b"] = [b for b in pending["b"] if committed is None or b <= committed]
-        if not any(pending.values()):
-            latest = self._latest_version()
-            return latest[0] if latest else self.write_version(self.read())
-        folded = self._folded()
-        folded.update({k: max(ids) for k, ids in pending.items() if ids})
-        return self.write_version(self._view(pending), folded)
+        version, folder, folded = self._commit()
+        if folder and set(self.batch_ids()) <= set(folded):
+            return version
+        view, after, contained = self._view()
+        return self.write_version(self.read() if view is None else view, after, contained)
 
 
 def cluster_table(df: DataFrame, path: str, by: str = "origin", key: str = "_id") -> str:
@@ -293,12 +228,21 @@ def cluster_table(df: DataFrame, path: str, by: str = "origin", key: str = "_id"
     large share of the rows is split over several tasks and files instead of
     landing in one.
     """
-    (df.repartitionByRange(F.col(by), F.col(key))
+    (df.withColumn(_FOLDER, F.col(by)).repartitionByRange(F.col(by), F.col(key))
      .sortWithinPartitions(by, key)
-     .write.mode("errorifexists").partitionBy(by).parquet(path))
+     .write.mode("errorifexists").partitionBy(_FOLDER).parquet(path))
     return path
 
 
-def scan_clustered(spark: SparkSession, path: str, schema: StructType = SCORED) -> DataFrame:
-    """Read a table written by ``cluster_table`` with its declared schema and column order."""
-    return spark.read.schema(schema).parquet(path).select(*[f.name for f in schema.fields])
+def scan_clustered(spark: SparkSession, path: str, schema: StructType = SCORED, value: str | None = None,
+                   by: str = "origin") -> DataFrame:
+    """Read a table written by ``cluster_table`` with its declared schema and column order.
+
+    With ``value``, only the rows of that ``by`` value, from its folder alone.
+    """
+    rows = spark.read.schema(StructType([*schema.fields, StructField(_FOLDER, StringType())])).parquet(path)
+    if value:  # an empty value shares its folder with null
+        rows = rows.where((F.col(_FOLDER) == value) & (F.col(by) == value))
+    elif value is not None:
+        rows = rows.where(F.col(_FOLDER).isNull() & (F.col(by) == value))
+    return rows.select(*[f.name for f in schema.fields])

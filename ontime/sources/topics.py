@@ -76,7 +76,7 @@ def read_topic_stream(spark: SparkSession, topic: Topic, max_files_per_trigger:
         return reader.load().select(
             F.col("partition").cast("int").alias("partition"), F.col("offset").cast("long").alias("offset"),
             F.col("timestamp").alias("ts"), F.col("value").cast("string").alias("value"))
-    reader = spark.readStream.schema(MESSAGE).option("recursiveFileLookup", "true")
+    reader = spark.readStream.schema(MESSAGE).option("recursiveFileLookup", str(not topic.pattern).lower())
     if topic.pattern:
         reader = reader.option("pathGlobFilter", topic.pattern)
     if max_files_per_trigger:
@@ -94,7 +94,7 @@ def read_topic(spark: SparkSession, topic: Topic) -> DataFrame:
                         F.col("timestamp").alias("ts"), F.col("value").cast("string").alias("value")))
     if not fs.exists(spark, topic.path):
         return spark.createDataFrame([], MESSAGE)
-    reader = spark.read.schema(MESSAGE).option("recursiveFileLookup", "true")
+    reader = spark.read.schema(MESSAGE).option("recursiveFileLookup", str(not topic.pattern).lower())
     if topic.pattern:
         reader = reader.option("pathGlobFilter", topic.pattern)
     return reader.parquet(topic.path).select(*[f.name for f in MESSAGE.fields])
@@ -110,14 +110,19 @@ def _kafka_sink_options(topic: Topic) -> dict[str, str]:
 def write_messages(messages: DataFrame, topic: Topic, chunk: str) -> None:
     """Write positioned messages (partition, offset, ts, value) as one chunk of the topic.
 
-    Rewriting the same chunk name replaces it.  On Kafka only the value is
-    sent; the broker assigns positions.
+    A chunk appears whole, by one rename, and one that is there already stays
+    as it is, so a retried batch reaches stream readers once.  On Kafka only
+    the value is sent; the broker assigns positions.
     """
     if topic.is_kafka:
         messages.select("value").write.format("kafka").options(**_kafka_sink_options(topic)).save()
         return
-    (messages.select(*[f.name for f in MESSAGE.fields])
-     .write.mode("overwrite").parquet(f"{topic.path.rstrip('/')}/chunk={chunk}"))
+    spark, root = messages.sparkSession, topic.path.rstrip("/")
+    if fs.exists(spark, f"{root}/chunk={chunk}"):
+        return
+    writing = f"{root}/_writing/{uuid.uuid4().hex}"  # readers skip names that begin with _
+    messages.select(*[f.name for f in MESSAGE.fields]).write.parquet(writing)
+    fs.rename(spark, writing, f"{root}/chunk={chunk}")
 
 
 def publish_values(values: DataFrame, topic: Topic, value: Column | str = "value") -> str:

@@ -38,7 +38,8 @@ def start_persisting(messages: DataFrame, table: KeyedTable, rejects_path: str,
         try:
             valid = decoded.where(F.col(VALID)).select(*SCORED_COLUMNS, *MESSAGE_ORDER)
             latest = latest_per_key(valid, "_id", MESSAGE_ORDER, [*SCORED_COLUMNS, *MESSAGE_ORDER])
-            table.write_batch(latest, batch_id)
+            stream = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+            table.write_batch(latest, batch_id, stream or "0")
             if compact_every and (int(batch_id) + 1) % int(compact_every) == 0:
                 table.compact()
             (decoded.where(~F.col(VALID)).select("partition", "offset", "ts", "value")

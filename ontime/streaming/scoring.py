@@ -15,18 +15,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.storagelevel import StorageLevel
 
+from ontime.functions.columns import late_flag
 from ontime.functions.messages import FLIGHT_MESSAGE, VALID, decode_messages, encode_messages
-from ontime.ml.model import DelayModel, labelled
+from ontime.ml.model import DelayModel
 from ontime.operators.partitioning import spread
 from ontime.schemas import FLIGHT_COLUMNS, SCORED_COLUMNS
 from ontime.sources.topics import Topic, write_messages
 from ontime.streaming.common import Trigger, UNTIL_CAUGHT_UP, batch_folder, start
 
 
-def project_scored(df: DataFrame, pred: str = "prediction") -> DataFrame:
-    """The 11 SCORED columns, the model's prediction named ``pred_dtree``."""
-    return df.select(*[F.col(pred).alias("pred_dtree") if c == "pred_dtree" else F.col(c)
-                       for c in SCORED_COLUMNS])
+def project_scored(scored: DataFrame, *positions: str) -> DataFrame:
+    """The position columns and the SCORED columns, the model's prediction named ``pred_dtree``."""
+    return scored.select(*positions, *[F.col("prediction").alias(c) if c == "pred_dtree" else F.col(c)
+                                       for c in SCORED_COLUMNS])
 
 
 def score_messages(messages: DataFrame, model: DelayModel) -> tuple[DataFrame, DataFrame]:
@@ -39,10 +40,8 @@ def score_decoded(decoded: DataFrame, model: DelayModel) -> tuple[DataFrame, Dat
     known = model.known_categories()
     ok = F.col(VALID) & known
     flights = decoded.where(ok).select("partition", "offset", "ts", *FLIGHT_COLUMNS)
-    scored = model.score(labelled(flights))
-    out = scored.select("partition", "offset", "ts",
-                        *[F.col("prediction").alias(c) if c == "pred_dtree" else F.col(c)
-                          for c in SCORED_COLUMNS])
+    scored = model.score(flights.withColumn("label", late_flag("depdelay")))
+    out = project_scored(scored, "partition", "offset", "ts")
     rejects = decoded.where(~ok).select(
         "partition", "offset", "ts", "value",
         F.when(~F.col(VALID), F.lit("invalid message")).otherwise(F.lit("unseen category")).alias("reason"))

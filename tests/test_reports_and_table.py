@@ -11,6 +11,7 @@ from ontime.operators.latest import merge_latest
 from ontime.plans import catalog
 from ontime.schemas import SCORED, SCORED_COLUMNS
 from ontime.session import fresh_path
+from ontime.sources import fs
 from ontime.sources.keyed_table import KeyedTable, cluster_table, scan_clustered
 from ontime.sources.tables import read_table
 
@@ -71,9 +72,9 @@ def test_clustered_table_prunes_other_origins(spark, sf001):
     table = read_table(spark, sf001, "scored_flights")
     path = cluster_table(table, fresh_path(spark, "cluster-test"))
     clustered = scan_clustered(spark, path)
-    atl = clustered.where(F.col("origin") == "ATL")
+    atl = scan_clustered(spark, path, value="ATL")
     plan = spark.sparkContext._jvm.PythonSQLUtils.explainString(atl._jdf.queryExecution(), "formatted")
-    assert "PartitionFilters: [isnotnull(origin" in plan and "(origin#" in plan and "= ATL)" in plan
+    assert "PartitionFilters: [isnotnull(_folder" in plan and "(_folder#" in plan and "= ATL)" in plan
     assert sorted(map(tuple, atl.collect())) == sorted(map(tuple, table.where("origin = 'ATL'").collect()))
     assert clustered.count() == table.count()
 
@@ -132,32 +133,74 @@ def test_upsert_over_a_base_without_positions(spark):
     assert {r._id: r.pred_dtree for r in table.read().collect()}["AA_2017-05-01_ATL_ORD_0"] == 1.0
 
 
-def test_appended_upserts_resolve_by_position_and_compact(spark):
-    table = KeyedTable(spark, fresh_path(spark, "append-test"))
-    table.write_version(_scored(spark, [(0.0, 0.0), (0.0, 1.0)]))
-    assert table.upsert(_positioned(spark, 1.0, "2017-06-02 00:00:00", 5), append=True) == 1
-    # An older update appended later loses to the newer one already appended.
-    assert table.upsert(_positioned(spark, 0.0, "2017-06-01 00:00:00", 2), append=True) == 2
-    expected = {"AA_2017-05-01_ATL_ORD_0": 1.0, "AA_2017-05-01_ATL_ORD_1": 0.0}
-    assert {r._id: r.pred_dtree for r in table.read().collect()} == expected
-    # A stream batch for the same key, newer still, wins; compaction folds both kinds.
-    table.write_batch(_positioned(spark, 0.0, "2017-06-03 00:00:00", 1), 0)
-    expected["AA_2017-05-01_ATL_ORD_0"] = 0.0
-    assert {r._id: r.pred_dtree for r in table.read().collect()} == expected
-    version = table.compact()
-    assert {r._id: r.pred_dtree for r in table.read_version(version).collect()} == expected
-    assert table._pending() == {"b": [], "a": []}
-    # Appends after the compaction still apply, and only newer ones win.
-    table.upsert(_positioned(spark, 1.0, "2017-06-04 00:00:00", 1), append=True)
-    expected["AA_2017-05-01_ATL_ORD_0"] = 1.0
-    assert {r._id: r.pred_dtree for r in table.read().collect()} == expected
+KEY = "AA_2017-05-01_ATL_ORD_0"
+
+
+def _value(table):
+    return {r._id: r.pred_dtree for r in table.read().collect()}.get(KEY)
 
 
-def test_append_refuses_a_separate_base(spark):
-    table = KeyedTable(spark, fresh_path(spark, "append-base-test"))
-    with pytest.raises(ValueError):
-        table.upsert(_positioned(spark, 1.0, "2017-06-02 00:00:00", 5), base=_scored(spark, [(0.0, 0.0)]),
-                     append=True)
+def test_a_stream_with_a_new_checkpoint_loses_nothing(spark):
+    table = KeyedTable(spark, fresh_path(spark, "restart-test"))
+    table.write_batch(_positioned(spark, 0.0, "2017-06-01 00:00:00", 1), 0, "first")
+    table.compact()
+    table.write_batch(_positioned(spark, 1.0, "2017-06-02 00:00:00", 2), 0, "second")
+    assert _value(table) == 1.0
+    table.compact()
+    assert _value(table) == 1.0
+
+
+@pytest.mark.parametrize("write", ["save", "upsert", "compact"])
+def test_a_batch_in_flight_stays_pending(spark, write):
+    """Whatever writes a version while a batch is half written, the batch appears once it is complete."""
+    table = KeyedTable(spark, fresh_path(spark, "in-flight-test"))
+    table.write_batch(_positioned(spark, 0.0, "2017-06-01 00:00:00", 1), 0)
+    table.write_batch(_positioned(spark, 1.0, "2017-06-03 00:00:00", 3), 1)
+    done = f"{table.root}/batches/{table.batch_ids()[1]}/_SUCCESS"
+    fs.delete(spark, done)  # as if the batch were still being written
+    if write == "save":
+        table.save(_scored(spark, [(0.0, 0.0)]))
+    elif write == "upsert":
+        table.upsert(_positioned(spark, 0.0, "2017-06-02 00:00:00", 2))
+    else:
+        table.compact()
+    assert _value(table) == 0.0
+    fs.write_new_text(spark, done, "")
+    assert _value(table) == 1.0
+
+
+def test_a_read_while_a_compaction_ends_misses_no_batch(spark, monkeypatch):
+    table = KeyedTable(spark, fresh_path(spark, "overlap-test"))
+    table.write_version(_scored(spark, [(0.0, 0.0)]))
+    table.write_batch(_positioned(spark, 1.0, "2017-06-03 00:00:00", 3), 0)
+    listed = table.batch_ids
+
+    def compact_first():
+        monkeypatch.setattr(table, "batch_ids", listed)
+        KeyedTable(spark, table.root).compact()
+        return listed()
+
+    monkeypatch.setattr(table, "batch_ids", compact_first)
+    assert _value(table) == 1.0
+    assert len(table.versions()) == 2
+
+
+def test_two_writers_cannot_commit_the_same_version(spark):
+    table = KeyedTable(spark, fresh_path(spark, "writers-test"))
+    table.write_version(_scored(spark, [(0.0, 0.0)]), 0, [])
+    with pytest.raises(Exception):
+        table.write_version(_scored(spark, [(0.0, 1.0)]), 0, [])
+    assert _value(table) == 0.0
+
+
+def test_clustered_table_keeps_an_empty_origin(spark):
+    path = fresh_path(spark, "empty-origin")
+    rows = _scored(spark, [(0.0, 0.0), (0.0, 1.0)]).withColumn("origin", F.when(F.col("_id") == KEY, "").otherwise("ATL"))
+    cluster_table(rows, path)
+    assert sorted(r.origin for r in scan_clustered(spark, path).collect()) == ["", "ATL"]
+    assert [r._id for r in scan_clustered(spark, path, value="").collect()] == [KEY]
+    one = scan_clustered(spark, path, value="ATL")
+    assert one.count() == 1 and "PartitionFilters: [isnotnull(_folder" in one._jdf.queryExecution().toString()
 
 
 def test_merging_the_same_messages_twice_changes_nothing(spark, sf001):
@@ -169,8 +212,6 @@ def test_merging_the_same_messages_twice_changes_nothing(spark, sf001):
     table.upsert(updates, base=read_table(spark, sf001, "scored_flights"))
     table.upsert(updates)
     assert_same(table.read(), duckdb_rows(sf001, plans.statement("merge_scores_into_table")))
-    table.upsert(updates, append=True)
-    assert_same(table.read(), duckdb_rows(sf001, plans.statement("merge_scores_into_table")))
 
 
 def test_register_view_exposes_a_table_to_sql(spark, sf001):
