@@ -59,7 +59,7 @@ def _visits(nodes: DataFrame, centres: np.ndarray, margin: float) -> DataFrame:
 
     def assign(batches):
         c = shared.value
-        apart = np.linalg.norm(c[:, None] - c[None], axis=2) if len(c) > 1 else np.zeros((1, 1))
+        apart = np.sqrt(np.maximum(2 - 2 * c @ c.T, 0))  # between unit centres
         for batch in batches:
             for part in (batch.slice(i, 2048) for i in range(0, batch.num_rows, 2048)):
                 if len(c) > 1:
