@@ -27,6 +27,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,7 +39,8 @@ from ontime.llm.shared import stored, table
 
 GROUP_MEMBERS = 64
 BLOCK = 1024
-LIST_ROWS = 1 << 19  # postings that are compared at a time
+LIST_MEMBERS = 1 << 16  # members of postings that are compared at a time
+POSTING_BITS = 2048  # a long text has many postings, each with its sketch; shorter sketches only let more pairs through to step 5
 FREQUENT_SAMPLE = 4000  # documents, chosen by hash, in which frequent shingles are looked for
 MAX_WORDS = 1 << 20
 LATE = np.uint64(1 << 63)
@@ -133,7 +135,8 @@ def describe(docs: DataFrame, width: int, percent: int, frequent: np.ndarray, wh
                 n = len(own)
                 sizes.append(n)
                 digests.append(xxhash.xxh3_128_digest(own.tobytes()))
-                sketches.append(_sketch(own, _sketch_bits(n, percent)).tobytes())
+                bits = _sketch_bits(n, percent)
+                sketches.append(_sketch(own, bits if whole else min(bits, POSTING_BITS)).tobytes())
                 values.append(own if whole else _ordered(own, shared.value)[:n + percent * -n // 100 + 1 if n else 0])
             bounds = np.r_[0, np.cumsum([len(v) for v in values])].astype(np.int32)
             flat = np.concatenate(values).view(np.int64) if values else np.zeros(0, np.int64)
@@ -196,6 +199,7 @@ def _possible_links(percent: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
+        count = 0
 
         def compare(rows: pa.Table) -> pa.RecordBatch:
             shingle = rows.column("shingle").to_numpy()
@@ -207,13 +211,15 @@ def _possible_links(percent: int):
 
         for batch in batches:
             held.append(batch)
-            if sum(b.num_rows for b in held) >= LIST_ROWS:
+            count += pc.sum(batch.column("members")).as_py() or 0
+            if count >= LIST_MEMBERS:
                 rows = pa.Table.from_batches(held)
                 shingle = rows.column("shingle").to_numpy()
                 cut = int(np.searchsorted(shingle, shingle[-1]))  # the last shingle may go on
                 if cut:
                     yield compare(rows.slice(0, cut))
                     held = rows.slice(cut).to_batches()
+                    count = pc.sum(rows.column("members").slice(cut)).as_py()
         if held:
             yield compare(pa.Table.from_batches(held))
 
