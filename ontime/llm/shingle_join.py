@@ -42,7 +42,7 @@ BLOCK = 1024
 LIST_MEMBERS = 1 << 16  # members of postings that are compared at a time
 POSTING_BITS = 2048  # a long text has many postings, each with its sketch; shorter sketches only let more pairs through to step 5
 FREQUENT_SAMPLE = 4000  # documents, chosen by hash, in which frequent shingles are looked for
-MAX_WORDS = 1 << 20
+MAX_WORDS = 1 << 17  # hashes of words that a worker remembers
 LATE = np.uint64(1 << 63)
 
 
@@ -234,12 +234,12 @@ def _verified_links(percent: int):
         group = group.take(pa.array(order))
         block = group.column("_block").to_numpy()
         values = group.column("shingles").combine_chunks()
-        sets: list[frozenset | None] = [None] * len(names)
+        bounds, flat = values.offsets.to_numpy(), values.values.to_numpy()
 
-        def members_of(i: int) -> frozenset:
-            if sets[i] is None:
-                sets[i] = frozenset(values[i].values.to_numpy().tolist())
-            return sets[i]
+        def shared_by(i: int, j: int) -> int:
+            both = np.concatenate([flat[bounds[i]:bounds[i + 1]], flat[bounds[j]:bounds[j + 1]]])
+            both.sort(kind="stable")  # merges the two sorted sets
+            return int(np.count_nonzero(both[1:] == both[:-1]))
 
         members, groups = Members(group.column("size").to_numpy(), group.column("sketch").to_pylist(), percent), Groups(len(names))
         others = np.flatnonzero(block == high)
@@ -248,7 +248,7 @@ def _verified_links(percent: int):
             rest = rest[groups.root[rest] != groups.find(i)]
             for j in rest[members.may_link(np.full(len(rest), i), rest)].tolist():
                 if groups.find(i) != groups.find(j):
-                    shared = len(members_of(i) & members_of(j))
+                    shared = shared_by(i, j)
                     if 100 * shared >= percent * (members.sizes[i] + members.sizes[j] - shared):
                         groups.merge(i, j)
         root = groups.roots()
