@@ -15,14 +15,16 @@ def with_block_pairs(rows: DataFrame, group: str, node: str, size: int) -> DataF
     """Repeat each row for every pair of blocks that it takes part in.
 
     Adds ``_low`` and ``_high``, the pair's blocks, and ``_block``, the row's
-    own.  Groups of up to ``size`` rows have one block.
+    own.  Groups of up to ``size`` rows have one block.  The result is dealt out
+    by group and pair; otherwise Spark could keep all pairs of a large group in
+    the task that joined its count.
     """
-    counts = rows.groupBy(group).agg(F.ceil(F.count("*") / size).cast("int").alias("_blocks"))
-    return (rows.join(counts, group)
+    counts = rows.groupBy(group).agg(F.ceil(F.count("*") / size).cast("int").alias("_blocks")).where("_blocks > 1")
+    return (rows.join(counts, group, "left").withColumn("_blocks", F.coalesce("_blocks", F.lit(1)))
             .withColumn("_block", F.pmod(F.xxhash64(F.lit("block"), node), "_blocks").cast("int"))
             .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
             .withColumn("_low", F.least("_block", "_other")).withColumn("_high", F.greatest("_block", "_other"))
-            .drop("_blocks", "_other"))
+            .drop("_blocks", "_other").repartition(group, "_low", "_high"))
 
 
 class Groups:
