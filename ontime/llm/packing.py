@@ -30,7 +30,7 @@ from ontime.llm.tokens import encoded
 
 WINDOW = 2048
 END_ID = 1
-GROUP_TOKENS = 1 << 23
+GROUP_TOKENS = 1 << 21
 TOKENIZER = "word_bpe_49k.json"
 
 PIECES = ("{id} {type}, start bigint, length bigint, ids binary, doc_tokens bigint, "

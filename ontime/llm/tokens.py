@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 
 MARK = "\x01"  # stands between words that are encoded together
-MAX_WORDS = 800_000
+MAX_WORDS = 500_000
 SLICE_CHARS = 1 << 20
 
 
