@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 
 MARK = "\x01"  # stands between words that are encoded together
-MAX_WORDS = 500_000
+MAX_WORDS = 200_000
 SLICE_CHARS = 1 << 20
 
 
@@ -78,11 +78,16 @@ class TextEncoder:
         normal, split = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
         self._direct = ((normal is None or normal.normalize_str(letters) == letters)
                         and split is not None and [w for w, _ in split.pre_tokenize_str(letters)] == [letters])
-        self._forget()
+        self._words, self._word_ids, self._uses = _Words(), _Lists(), np.zeros(0, np.int64)
+        self._stems, self._stem_ids = _Words(), _Lists()
 
     def _forget(self) -> None:
-        self._words, self._stems = _Words(), _Words()
-        self._word_ids, self._stem_ids = _Lists(), _Lists()
+        """Keep the half of the words that is used most; many others never come back."""
+        names, ids = list(self._words), self._word_ids
+        kept = np.sort(np.argsort(-self._uses, kind="stable")[:MAX_WORDS // 2])
+        self._words, self._word_ids, self._uses = _Words(), _Lists(), self._uses[kept] // 2
+        self._words.update((names[k], i) for i, k in enumerate(kept.tolist()))
+        self._word_ids.extend(*ids.take(kept))
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
@@ -129,6 +134,8 @@ class TextEncoder:
             return [np.array(self._ids(t), np.uint32) for t in texts]
         if len(self._words) > MAX_WORDS:
             self._forget()
+        if len(self._stems) > MAX_WORDS:
+            self._stems, self._stem_ids = _Words(), _Lists()
         found: list[np.ndarray | None] = [None] * len(texts)
         numbers = []
         for i, text in enumerate(texts):
@@ -142,6 +149,9 @@ class TextEncoder:
         self._learn()
         if numbers:
             every = np.concatenate(numbers)
+            uses = np.bincount(every, minlength=len(self._words))
+            uses[:len(self._uses)] += self._uses
+            self._uses = uses
             ids, lengths = self._word_ids.take(every)
             bounds = np.r_[0, np.cumsum(lengths)][np.cumsum([len(n) for n in numbers])[:-1]]
             parts = iter(np.split(ids, bounds))
