@@ -11,8 +11,24 @@ from ontime.session import fresh_path
 WORD = r"[^\x20\x09-\x0D]+"
 BLANKS = r"[\x20\x09-\x0D]+"
 
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
+
+def _bytes(size: str) -> int:
+    """A size setting such as ``64m`` in bytes; -1 stands for no limit."""
+    number = size.lower().rstrip("b")
+    return int(number) if number[-1].isdigit() else int(number[:-1]) << 10 * ("kmgt".index(number[-1]) + 1)
+
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A stored table.
+
+    Its rows hold whole texts, so this also lowers the session's limit for
+    Arrow batches: at Spark's own limit, the batches that a task holds on both
+    sides of a Python function take hundreds of megabytes.
+    """
+    if not 0 < _bytes(spark.conf.get(BATCH_SETTING)) <= BATCH_BYTES:
+        spark.conf.set(BATCH_SETTING, str(BATCH_BYTES))
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
