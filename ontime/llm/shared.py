@@ -15,7 +15,7 @@ BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 <<
 
 
 def _bytes(size: str) -> int:
-    """A size setting such as ``64m`` in bytes; -1 stands for no limit."""
+    """A size setting such as ``64m`` in bytes."""
     number = size.lower().rstrip("b")
     return int(number) if number[-1].isdigit() else int(number[:-1]) << 10 * ("kmgt".index(number[-1]) + 1)
 
@@ -27,7 +27,7 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     Arrow batches: at Spark's own limit, the batches that a task holds on both
     sides of a Python function take hundreds of megabytes.
     """
-    if not 0 < _bytes(spark.conf.get(BATCH_SETTING)) <= BATCH_BYTES:
+    if _bytes(spark.conf.get(BATCH_SETTING)) > BATCH_BYTES:
         spark.conf.set(BATCH_SETTING, str(BATCH_BYTES))
     return spark.read.parquet(f"{folder}/{name}.parquet")
 

@@ -12,8 +12,8 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from ontime.llm import (chat, embedding_dedup, exact_dedup, mixing, packing, quality, repeated_passages, sharding, shingle_join,
-                        suffixes, token_files, tokens)
+from ontime.llm import (chat, embedding_dedup, exact_dedup, mixing, packing, quality, repeated_passages, sharding, shared,
+                        shingle_join, suffixes, token_files, tokens)
 from ontime.session import fresh_path
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, size string, key string, row string, shard string"
@@ -79,6 +79,26 @@ def test_encoder_gives_the_tokenizers_ids(rows):
         assert [x.tolist() for x in tokens.TextEncoder(path).encode(texts)] == expected
 
 
+def test_encoder_stays_right_when_it_forgets_words(rows, monkeypatch):
+    texts = [r[1] or "" for r in rows]
+    encoder = tokens.TextEncoder(TOKENIZER)
+    expected = [x.tolist() for x in encoder.encode(texts)]
+    monkeypatch.setattr(tokens, "MAX_WORDS", 50)
+    encoder = tokens.TextEncoder(TOKENIZER)
+    assert [encoder.encode([t])[0].tolist() for t in texts] == expected
+
+
+@pytest.mark.parametrize(("limit", "left"), [("64m", "4194304"), ("3000", "3000"), ("512kb", "512kb")])
+def test_tables_of_texts_lower_the_batch_limit(spark, sf001, limit, left):
+    before = spark.conf.get(shared.BATCH_SETTING)
+    spark.conf.set(shared.BATCH_SETTING, limit)
+    try:
+        shared.table(spark, sf001, "documents")
+        assert spark.conf.get(shared.BATCH_SETTING) in (left, f"{left}b")
+    finally:
+        spark.conf.set(shared.BATCH_SETTING, before)
+
+
 def test_packing_covers_every_token_once(docs, rows, nothing):
     encode = tokens.TextEncoder(TOKENIZER).encode
     pieces = packing.pack_documents(docs, TOKENIZER, window=256).collect()
