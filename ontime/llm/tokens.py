@@ -130,34 +130,39 @@ class TextEncoder:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each whole text, without special tokens around it."""
-        if not self._by_word:
-            return [np.array(self._ids(t), np.uint32) for t in texts]
-        if len(self._words) > MAX_WORDS:
-            self._forget()
-        if len(self._stems) > MAX_WORDS:
-            self._stems, self._stem_ids = _Words(), _Lists()
         found: list[np.ndarray | None] = [None] * len(texts)
-        numbers = []
+        short = []
         for i, text in enumerate(texts):
-            if any(c in text for c in self._odd):
+            if not self._by_word or any(c in text for c in self._odd):
                 found[i] = np.array(self._ids(text), np.uint32)
             elif len(text) > 2 * SLICE_CHARS:
-                found[i] = np.concatenate([self.encode([part])[0] for part in _slices(text)])
+                found[i] = np.concatenate([self._look_up([part])[0] for part in _slices(text)])
             else:
-                words = text.split()
-                numbers.append(np.fromiter(map(self._words.__getitem__, words), np.int64, len(words)))
-        self._learn()
-        if numbers:
-            every = np.concatenate(numbers)
-            uses = np.bincount(every, minlength=len(self._words))
-            uses[:len(self._uses)] += self._uses
-            self._uses = uses
-            ids, lengths = self._word_ids.take(every)
-            bounds = np.r_[0, np.cumsum(lengths)][np.cumsum([len(n) for n in numbers])[:-1]]
-            parts = iter(np.split(ids, bounds))
-            found = [next(parts) if f is None else f for f in found]
+                short.append(i)
+        for i, ids in zip(short, self._look_up([texts[i] for i in short]), strict=True):
+            found[i] = ids
         return found
 
+    def _look_up(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of texts, word by word.  Words are forgotten only here, before any is numbered."""
+        if not texts:
+            return []
+        if len(self._words) > MAX_WORDS:
+            self._forget()
+        if len(self._stems) > MAX_WORDS:
+            self._stems, self._stem_ids = _Words(), _Lists()
+        numbers = []
+        for text in texts:
+            words = text.split()
+            numbers.append(np.fromiter(map(self._words.__getitem__, words), np.int64, len(words)))
+        self._learn()
+        every = np.concatenate(numbers)
+        uses = np.bincount(every, minlength=len(self._words))
+        uses[:len(self._uses)] += self._uses
+        self._uses = uses
+        ids, lengths = self._word_ids.take(every)
+        return np.split(ids, np.r_[0, np.cumsum(lengths)][np.cumsum([len(n) for n in numbers])[:-1]])
+
 
 def _slices(text: str) -> Iterator[str]:
     """Parts of a long text that end at a space."""

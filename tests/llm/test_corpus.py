@@ -88,6 +88,16 @@ def test_encoder_stays_right_when_it_forgets_words(rows, monkeypatch):
     assert [encoder.encode([t])[0].tolist() for t in texts] == expected
 
 
+def test_encoder_forgets_no_words_in_use(rows, monkeypatch):
+    texts = [r[1] or "" for r in rows]
+    expected = [x.tolist() for x in tokens.TextEncoder(TOKENIZER).encode(texts)]
+    monkeypatch.setattr(tokens, "MAX_WORDS", 50)
+    monkeypatch.setattr(tokens, "SLICE_CHARS", 1000)  # short texts stand before sliced ones
+    encoder = tokens.TextEncoder(TOKENIZER)
+    assert [x.tolist() for x in encoder.encode(texts)] == expected
+    assert [x.tolist() for x in encoder.encode(texts)] == expected
+
+
 @pytest.mark.parametrize(("limit", "left"), [("64m", "4194304"), ("3000", "3000"), ("512kb", "512kb")])
 def test_tables_of_texts_lower_the_batch_limit(spark, sf001, limit, left):
     before = spark.conf.get(shared.BATCH_SETTING)
