@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import functools
 import os
+import re
 import string
 import sys
 from collections.abc import Iterator
@@ -22,6 +23,7 @@ import pyarrow as pa
 MARK = "\x01"  # stands between words that are encoded together
 MAX_WORDS = 200_000
 SLICE_CHARS = 1 << 20
+SPACE = re.compile(r"\s")  # what str.split() splits at
 
 
 class _Words(dict):
@@ -136,7 +138,9 @@ class TextEncoder:
             if not self._by_word or any(c in text for c in self._odd):
                 found[i] = np.array(self._ids(text), np.uint32)
             elif len(text) > 2 * SLICE_CHARS:
-                found[i] = np.concatenate([self._look_up([part])[0] for part in _slices(text)])
+                # A part that is still too long has no white space to cut it at.
+                found[i] = np.concatenate([self._look_up([part])[0] if len(part) <= 2 * SLICE_CHARS
+                                           else np.array(self._ids(part), np.uint32) for part in _slices(text)])
             else:
                 short.append(i)
         for i, ids in zip(short, self._look_up([texts[i] for i in short]), strict=True):
@@ -165,11 +169,11 @@ class TextEncoder:
 
 
 def _slices(text: str) -> Iterator[str]:
-    """Parts of a long text that end at a space."""
+    """Parts of a long text that end at white space."""
     start = 0
     while start < len(text):
-        end = text.find(" ", start + SLICE_CHARS)
-        end = end if end > 0 else len(text)
+        space = SPACE.search(text, start + SLICE_CHARS)
+        end = space.start() if space else len(text)
         yield text[start:end]
         start = end
 

@@ -98,6 +98,13 @@ def test_encoder_forgets_no_words_in_use(rows, monkeypatch):
     assert [x.tolist() for x in encoder.encode(texts)] == expected
 
 
+@pytest.mark.parametrize("text", ["one\ntwo\tthree, " * 40 + "four\n" * 300, "漢字かな" * 400, "a b " * 200 + "QUJD" * 900 + "\u3000c d" * 300])
+def test_encoder_cuts_long_texts_without_spaces(text, monkeypatch):
+    expected = tokens.TextEncoder(TOKENIZER).encode([text])[0].tolist()
+    monkeypatch.setattr(tokens, "SLICE_CHARS", 100)
+    assert tokens.TextEncoder(TOKENIZER).encode([text])[0].tolist() == expected
+
+
 @pytest.mark.parametrize(("limit", "left"), [("64m", "4194304"), ("3000", "3000"), ("512kb", "512kb")])
 def test_tables_of_texts_lower_the_batch_limit(spark, sf001, limit, left):
     before = spark.conf.get(shared.BATCH_SETTING)
