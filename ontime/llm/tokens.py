@@ -103,7 +103,11 @@ class TextEncoder:
         for word in words:
             stop = self._stops.get(word[-1], -1) if word[-2:-1].isalpha() else -1
             stem = word[:-1] if stop >= 0 else word
-            stems.append(self._stems[stem.lower() if self._folds and stem.isascii() else stem])
+            if self._folds and stem.isascii():
+                lower = stem.lower()
+                # In lower case, capitals can become a special token, or a special token plain text.
+                stem = stem if any(s in lower or s in stem for s in self._special) else lower
+            stems.append(self._stems[stem])
             stops.append(stop)
         new, self._stems.new = self._stems.new, []
         if new:

@@ -35,7 +35,8 @@ def _texts() -> list[str | None]:
         near.append(" ".join(own))
     return [*(text(rng.randint(1, 400)) for _ in range(60)), *near, *(f"{text(30)} {shared} {text(30)}" for _ in range(12)),
             *["The same  text\tagain, and again."] * 20, "the same text again, and again.", text(30000), "-" * 900, "ab " * 400,
-            "", "", None, None, " \n\t ", "One", "two words", "<|endoftext|> x\x01y a\x1cb Σας ǅ don't, stop."]
+            "", "", None, None, " \n\t ", "One", "two words", "<|endoftext|> x\x01y a\x1cb Σας ǅ don't, stop.",
+            "a <|ENDOFTEXT|> b <|endoftext|> c<|EndOfText|>."]
 
 
 @pytest.fixture(scope="module")
