@@ -7,19 +7,25 @@ group that holds much of the table spreads over many tasks.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def with_block_pairs(rows: DataFrame, group: str, node: str, size: int) -> DataFrame:
+def with_block_pairs(rows: DataFrame, group: str, node: str | Column, size: int, members: DataFrame | None = None) -> DataFrame:
     """Repeat each row for every pair of blocks that it takes part in.
 
     Adds ``_low`` and ``_high``, the pair's blocks, and ``_block``, the row's
     own.  Groups of up to ``size`` rows have one block.  The result is dealt out
     by group and pair; otherwise Spark could keep all pairs of a large group in
     the task that joined its count.
+
+    Where a row stands for several members, ``members`` has the group of each
+    one to count.  The counts of large groups are few and then broadcast, so
+    that ``rows`` are shuffled only once.
     """
-    counts = rows.groupBy(group).agg(F.ceil(F.count("*") / size).cast("int").alias("_blocks")).where("_blocks > 1")
+    counts = (rows if members is None else members).groupBy(group).agg(F.ceil(F.count("*") / size).cast("int").alias("_blocks")).where("_blocks > 1")
+    if members is not None:
+        counts = F.broadcast(counts)
     return (rows.join(counts, group, "left").withColumn("_blocks", F.coalesce("_blocks", F.lit(1)))
             .withColumn("_block", F.pmod(F.xxhash64(F.lit("block"), node), "_blocks").cast("int"))
             .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))

@@ -12,7 +12,8 @@ reaches a threshold.  The steps:
    join once per shingle of its prefix.
 4. Groups that share a shingle and are near enough in size are expanded, and
    their members compared by parity sketches: bit strings whose difference is
-   a lower bound of the sets' difference, so no link is lost.
+   a lower bound of the sets' difference, so no link is lost.  The groups of a
+   shingle with many members are dealt out in pairs of blocks.
 5. Sets connected by possible links are compared exactly, in blocks of bounded
    size.  Pairs that are connected already are skipped, so a large group of
    near copies doesn't cost all its pairs.
@@ -39,6 +40,7 @@ from ontime.llm.shared import stored, table
 
 GROUP_MEMBERS = 64
 BLOCK = 1024
+POSTING_BLOCK = 4096  # members of one shingle in a block
 LIST_MEMBERS = 1 << 16  # members of postings that are compared at a time
 POSTING_BITS = 2048  # a long text has many postings, each with its sketch; shorter sketches only let more pairs through to step 5
 FREQUENT_SAMPLE = 4000  # documents, chosen by hash, in which frequent shingles are looked for
@@ -158,41 +160,70 @@ def frequent_shingles(docs: DataFrame, width: int) -> np.ndarray:
     return np.sort(np.array([r.shingle for r in found.collect()], np.int64).view(np.uint64))
 
 
+def _merge_possible(members: Members, groups: Groups, i: int, rest: np.ndarray) -> None:
+    """Merge ``i`` with those of ``rest`` that it may link to; most near copies are connected after the first few."""
+    step = 64
+    while len(rest := rest[groups.root[groups.root[rest]] != groups.find(i)]):
+        some, rest = rest[:step], rest[step:]
+        for other in some[members.may_link(np.full(len(some), i), some)].tolist():
+            groups.merge(i, other)
+        step *= 8
+
+
 def _possible_links(percent: int):
-    """Connect sets that share a shingle of their prefixes and may link; rows come sorted by shingle."""
+    """Connect sets that share a shingle of their prefixes and may link; rows come sorted by shingle, blocks and size."""
+    unit = ("shingle", "_low", "_high")
+
+    def near(rows: pa.Table) -> np.ndarray:
+        """Whether each group and the next one of its shingle and blocks are near enough in size."""
+        size = rows.column("size").to_numpy()
+        found = 100 * size[:-1] >= percent * size[1:]
+        for name in unit:
+            values = rows.column(name).to_numpy()
+            found &= values[1:] == values[:-1]
+        return found
 
-    def connect(shingle: np.ndarray, sizes: np.ndarray, nodes: list, sketches: list) -> pa.RecordBatch:
-        counts = np.fromiter(map(len, nodes), np.int64, len(nodes))
-        node = np.fromiter(chain.from_iterable(nodes), np.int64, int(counts.sum()))
+    def connect(rows: pa.Table) -> pa.RecordBatch:
+        # Groups come by size, so one that isn't near its neighbours is near no other.
+        next_near = near(rows)
+        rows = rows.filter(pa.array(np.r_[False, next_near] | np.r_[next_near, False] | (rows.column("members").to_numpy() > 1)))
+        sizes, counts, block, low, high = (rows.column(c).to_numpy() for c in ("size", "members", "_block", "_low", "_high"))
+        node = np.fromiter(chain.from_iterable(rows.column("nodes").to_pylist()), np.int64, int(counts.sum()))
         names, first, code = np.unique(node, return_index=True, return_inverse=True)
-        every = list(chain.from_iterable(sketches))
+        every = list(chain.from_iterable(rows.column("sketches").to_pylist()))
         members = Members(np.repeat(sizes, counts)[first], [every[i] for i in first.tolist()], percent)
         groups = Groups(len(names))
-        starts = np.flatnonzero(np.r_[True, shingle[1:] != shingle[:-1]])
         at = np.r_[0, np.cumsum(counts)]
-        begin, end = at[starts], at[np.r_[starts[1:], len(shingle)]]
-        length = end - begin
+        begin = np.flatnonzero(np.r_[True, ~near(rows)][:len(rows)])
+        end = np.r_[begin[1:], len(rows)][:len(begin)]
+        few = at[end] - at[begin] <= 32
         pairs = []
-        for n in np.unique(length[(length > 1) & (length <= 32)]).tolist():
-            i, j = np.triu_indices(n, 1)
-            base = begin[length == n][:, None]
-            pairs.append(np.stack([code[(base + i).ravel()], code[(base + j).ravel()]]))
+        for n in np.unique((end - begin)[few]).tolist():
+            i, j = np.triu_indices(n)
+            base = begin[few & (end - begin == n)][:, None]
+            pairs.append(np.stack([(base + i).ravel(), (base + j).ravel()]))
         if pairs:
-            i, j = np.sort(np.concatenate(pairs, axis=1), axis=0)
-            both = np.unique(i * len(names) + j)
+            g, h = np.concatenate(pairs, axis=1)
+            fits = (100 * sizes[g] >= percent * sizes[h]) & ((g != h) | (counts[g] > 1)) & ((low[g] == high[g]) | (block[g] != block[h]))
+            g, h = g[fits], h[fits]
+            total = counts[g] * counts[h]
+            nth = np.arange(total.sum()) - np.repeat(np.cumsum(total) - total, total)
+            g, h = np.repeat(g, total), np.repeat(h, total)
+            i, j = np.sort(np.stack([code[at[g] + nth // counts[h]], code[at[h] + nth % counts[h]]]), axis=0)
+            both = np.unique(i[i != j] * len(names) + j[i != j])
             i, j = both // len(names), both % len(names)
-            fits = members.may_link(i, j) & (i != j)
+            fits = members.may_link(i, j)
             for a, b in zip(i[fits].tolist(), j[fits].tolist(), strict=True):
                 groups.merge(a, b)
-        for b, e in zip(begin[length > 32].tolist(), end[length > 32].tolist(), strict=True):
-            some = np.unique(code[b:e])
-            some = some[np.argsort(members.sizes[some], kind="stable")]
-            limit = np.searchsorted(members.sizes[some], members.sizes[some] * 100 // percent, side="right")
-            for k, a in enumerate(some.tolist()):
-                rest = some[k + 1:limit[k]]
-                rest = rest[groups.root[rest] != groups.find(a)]
-                for other in rest[members.may_link(np.full(len(rest), a), rest)].tolist():
-                    groups.merge(a, other)
+        for b, e in zip(begin[~few].tolist(), end[~few].tolist(), strict=True):
+            limit = at[b + np.searchsorted(sizes[b:e], sizes[b:e] * 100 // percent, side="right")]
+            owner = np.repeat(block[b:e], counts[b:e])
+            for g in range(b, e):
+                for k in range(at[g], at[g + 1]):
+                    rest = code[k + 1:limit[g - b]]
+                    if low[g] != high[g]:
+                        rest = rest[owner[k + 1 - at[b]:limit[g - b] - at[b]] != block[g]]
+                    _merge_possible(members, groups, int(code[k]), rest)
         root = groups.roots()
         used = root != np.arange(len(root))
         return pa.RecordBatch.from_arrays([pa.array(names[used]), pa.array(names[root[used]])], ["node", "root"])
@@ -200,32 +231,39 @@ def _possible_links(percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
         count = 0
-
-        def compare(rows: pa.Table) -> pa.RecordBatch:
-            shingle = rows.column("shingle").to_numpy()
-            # A shingle of one member links nothing.
-            same = shingle[1:] == shingle[:-1]
-            rows = rows.filter(pa.array(np.r_[False, same] | np.r_[same, False] | (rows.column("members").to_numpy() > 1)))
-            return connect(rows.column("shingle").to_numpy(), rows.column("size").to_numpy(), rows.column("nodes").to_pylist(),
-                           rows.column("sketches").to_pylist())
-
         for batch in batches:
             held.append(batch)
             count += pc.sum(batch.column("members")).as_py() or 0
             if count >= LIST_MEMBERS:
                 rows = pa.Table.from_batches(held)
-                shingle = rows.column("shingle").to_numpy()
-                cut = int(np.searchsorted(shingle, shingle[-1]))  # the last shingle may go on
+                last = np.ones(len(rows), bool)  # the last shingle and blocks may go on
+                for name in unit:
+                    values = rows.column(name).to_numpy()
+                    last &= values == values[-1]
+                cut = int(last.argmax())
                 if cut:
-                    yield compare(rows.slice(0, cut))
+                    yield connect(rows.slice(0, cut))
                     held = rows.slice(cut).to_batches()
                     count = pc.sum(rows.column("members").slice(cut)).as_py()
         if held:
-            yield compare(pa.Table.from_batches(held))
+            yield connect(pa.Table.from_batches(held))
 
     return run
 
 
+def _postings(sets: DataFrame) -> DataFrame:
+    """Groups of sets with the same prefix and size, once per shingle of the prefix and pair of blocks."""
+    # Large groups are divided, so that a posting has few members.
+    prefix = F.xxhash64("size", "prefix")
+    large = sets.groupBy(prefix.alias("same")).agg(F.ceil(F.count("*") / GROUP_MEMBERS).alias("parts")).where("parts > 1")
+    groups = (sets.withColumn("same", prefix).join(large, "same", "left")
+              .withColumn("part", F.coalesce(F.pmod(F.xxhash64("node"), "parts"), F.lit(0)))
+              .groupBy("same", "size", "part").agg(F.first("prefix").alias("prefix"), F.collect_list(F.struct("node", "sketch")).alias("own")))
+    postings = groups.select(F.explode("prefix").alias("shingle"), "size", F.size("own").alias("members"),
+                             F.col("own.node").alias("nodes"), F.col("own.sketch").alias("sketches"))
+    return with_block_pairs(postings, "shingle", F.array_min("nodes"), POSTING_BLOCK, sets.select(F.explode("prefix").alias("shingle")))
+
+
 def _verified_links(percent: int):
     def verify(group: pa.Table) -> pa.Table:
         low, high = group.column("_low")[0].as_py(), group.column("_high")[0].as_py()
@@ -268,15 +306,7 @@ def link_rows(docs: DataFrame, width: int, percent: int, id_column: str = "doc_i
         F.min("row").alias("node"), F.min(F.struct(F.isnull("id").alias("last"), "id", "key")).alias("first"), F.first("size").alias("size"),
         F.first("sketch").alias("sketch"), F.first("shingles").alias("prefix")), "distinct-sets")
 
-    # Large groups are divided, so that a posting has few members.
-    prefix = F.xxhash64("size", "prefix")
-    large = sets.groupBy(prefix.alias("same")).agg(F.ceil(F.count("*") / GROUP_MEMBERS).alias("parts")).where("parts > 1")
-    groups = (sets.withColumn("same", prefix).join(large, "same", "left")
-              .withColumn("part", F.coalesce(F.pmod(F.xxhash64("node"), "parts"), F.lit(0)))
-              .groupBy("same", "size", "part").agg(F.first("prefix").alias("prefix"), F.collect_list(F.struct("node", "sketch")).alias("own")))
-    postings = groups.select(F.explode("prefix").alias("shingle"), "size", F.size("own").alias("members"),
-                             F.col("own.node").alias("nodes"), F.col("own.sketch").alias("sketches"))
-    possible = (postings.repartition("shingle").sortWithinPartitions("shingle")
+    possible = (_postings(sets).sortWithinPartitions("shingle", "_low", "_high", "size")
                 .mapInArrow(_possible_links(percent), "node bigint, root bigint"))
     near = components(possible)
     near = near.union(near.select("root", "root").distinct()).toDF("node", "cluster")

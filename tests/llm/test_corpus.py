@@ -254,6 +254,17 @@ def test_near_duplicates(docs, rows, nothing, width, percent):
         assert shingle_join.link_documents(nothing).count() == shingle_join.drop_near_duplicates(nothing).count() == 0
 
 
+def test_near_duplicates_deal_out_a_common_shingle(spark, docs, monkeypatch):
+    expected = Counter(map(tuple, shingle_join.link_documents(docs, 5, 80).collect()))
+    monkeypatch.setattr(shingle_join, "GROUP_MEMBERS", 2)
+    monkeypatch.setattr(shingle_join, "POSTING_BLOCK", 10)
+    assert Counter(map(tuple, shingle_join.link_documents(docs, 5, 80).collect())) == expected
+    # 300 sets share a shingle and differ in another.
+    sets = spark.range(300).selectExpr("id AS node", "100L AS size", "X'0000000000000000' AS sketch", "array(-1L, id) AS prefix")
+    dealt = shingle_join._postings(sets).where("shingle = -1").groupBy("_low", "_high").agg({"members": "sum"}).collect()
+    assert len(dealt) == 30 * 31 / 2 and max(r[2] for r in dealt) < 60
+
+
 def test_suffix_array_is_sorted():
     rng = np.random.default_rng(3)
     for n in (1, 2, 50, 400):
