@@ -2,13 +2,10 @@
 
 Equal vectors are collapsed first and counted.  Spark's k-means with cosine
 distance divides the unit vectors into cells.  Each vector belongs to the cell
-of its nearest centre and also visits every cell whose boundary is within
-``MARGIN``.  Two vectors closer than ``SIMILARITY`` are ``sqrt(2 - 2 * SIMILARITY)``
-apart at most; they are missed only if they lie in different cells and both are
-farther than the margin from the boundary between them.  A margin of half that
-distance (0.224 for 0.9) misses none; the smaller default visits far fewer
-cells, and misses only pairs whose difference happens to point straight across
-a boundary.
+of its nearest centre and also visits every cell whose boundary is near.  Two
+vectors of at least the wanted similarity are ``sqrt(2 - 2 * similarity)`` apart
+at most, so if they lie in different cells, one of them is within half that
+distance of the boundary between them.  With this margin every pair meets.
 
 Within a cell, blocks of vectors are compared by matrix products in double
 precision.  A task returns one row per linked vector, never the pairs.
@@ -28,7 +25,6 @@ from ontime.llm.components import components
 from ontime.llm.shared import stored, table
 
 SIMILARITY = 0.9
-MARGIN = 0.13
 CELL_VECTORS = 500
 MAX_CELLS = 2048
 TRAINING_VECTORS = 200_000  # the centres are fitted to about so many vectors, chosen by hash
@@ -53,8 +49,9 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _visits(nodes: DataFrame, centres: np.ndarray, margin: float) -> DataFrame:
+def _visits(nodes: DataFrame, centres: np.ndarray, similarity: float) -> DataFrame:
     """One row per vector and cell that it belongs to or visits."""
+    margin = np.sqrt(2 - 2 * similarity) / 2
     shared = nodes.sparkSession.sparkContext.broadcast(centres)
 
     def assign(batches):
@@ -66,7 +63,7 @@ def _visits(nodes: DataFrame, centres: np.ndarray, margin: float) -> DataFrame:
                     near = _matrix(part.column("vector")) @ c.T
                     home = near.argmax(axis=1)
                     gap = near[np.arange(len(home)), home][:, None] - near
-                    row, cell = np.nonzero(gap <= margin * apart[home])
+                    row, cell = np.nonzero(gap <= margin * apart[home] + 1e-7)  # more than rounding can take away
                 else:
                     row = home = np.zeros(part.num_rows, int)
                     row, cell = np.arange(part.num_rows), home
@@ -125,7 +122,7 @@ def _compare(similarity: float):
 
 
 def link_embeddings(vectors: DataFrame, id_column: str = "vec_id", vector: str = "embedding",
-                    similarity: float = SIMILARITY, margin: float = MARGIN) -> DataFrame:
+                    similarity: float = SIMILARITY) -> DataFrame:
     """One row per input row: its id, ``n_links`` (other vectors at least this
     similar), ``component_id`` (the smallest id reachable by links) and ``kept``.
 
@@ -151,7 +148,7 @@ def link_embeddings(vectors: DataFrame, id_column: str = "vec_id", vector: str =
     count = nodes.count()
     alone = rows.where("a is null").select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
     if count:
-        members = with_block_pairs(_visits(nodes, _cells(nodes, count), margin), "cell", "node", BLOCK)
+        members = with_block_pairs(_visits(nodes, _cells(nodes, count), similarity), "cell", "node", BLOCK)
         met = stored(members.groupBy("cell", "_low", "_high").applyInArrow(_compare(similarity), "node bigint, links bigint, root bigint"),
                      "vector-links")
         roots = components(met.select("node", "root"))

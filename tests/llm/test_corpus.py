@@ -295,7 +295,8 @@ def test_embedding_links(spark):
     rng = np.random.default_rng(4)
     centres = rng.normal(size=(700, 32))
     vectors = np.concatenate([centres, centres[:300] + rng.normal(scale=0.3, size=(300, 32)), np.tile(centres[:1], (200, 1)),
-                              centres[1] + rng.normal(scale=0.2, size=(200, 32))]).astype(np.float32)
+                              centres[1] + rng.normal(scale=0.2, size=(200, 32)),
+                              np.pad(rng.normal(size=(600, 2)), ((0, 0), (0, 30)))]).astype(np.float32)  # the last vary in two directions only
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
     odd = [(5000, None), (5001, []), (5002, [0.0] * 32), (5003, [float("nan")] * 32), (5004, [None] * 32), (None, rng.normal(size=32).tolist())]
     found = {r.vec_id: r for r in embedding_dedup.link_embeddings(
@@ -304,7 +305,7 @@ def test_embedding_links(spark):
     near = unit @ unit.T >= 0.9
     expected = near.sum(axis=1) - 1
     got = np.array([found[i].n_links for i in range(len(vectors))])
-    assert (got <= expected).all() and got.sum() >= 0.99 * expected.sum()
+    assert (got == expected).all()
     assert found[0].kept and found[1000].component_id == 0
     assert all(found[i].n_links == 0 and found[i].component_id == i for i in range(5000, 5005))
     empty = spark.createDataFrame([], "vec_id bigint, embedding array<float>")
