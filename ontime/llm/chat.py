@@ -17,24 +17,36 @@ from ontime.llm.shared import table, text_or_empty
 START, END = "<|im_start|>", "<|im_end|>"
 
 
+def _turn_hashes() -> list[Column]:
+    content = [F.coalesce(F.col(c), F.lit("\0")) for c in ("role", "text")]
+    return [F.xxhash64(*content).alias("a"), F.xxhash64(F.lit(1), *content).alias("b")]
+
+
+def _placed_hashes(n: str | Column) -> list[Column]:
+    """The hashes of a conversation's ``n``-th turn, which its rolling hashes combine."""
+    return [F.xxhash64(n, c) for c in ("a", "b")]
+
+
 def maximal_conversations(turns: DataFrame) -> DataFrame:
-    """``conv_id``, ``n_turns`` and ``n_logged`` (equal conversations) of those that no longer one begins with.
+    """``conv_id``, ``n_turns``, ``n_logged`` (equal conversations) and the hashes ``a`` and ``b`` of those that no longer one begins with.
 
     Of equal conversations the smallest id stays.  Turns are ordered by number
     (null last), turns that share a number by their content, and repeated rows
-    of a turn count once.  Only hashes of the turns are shuffled.
+    of a turn count once.  Each turn without an id is a conversation of its
+    own.  Only hashes of the turns are shuffled.
     """
-    content = [F.coalesce(F.col(c), F.lit("\0")) for c in ("role", "text")]
-    hashed = turns.select("conv_id", "turn", F.xxhash64(*content).alias("a"), F.xxhash64(F.lit(1), *content).alias("b")).distinct()
+    hashed = turns.select("conv_id", "turn", *_turn_hashes())
     so_far = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "a", "b")
-    placed = hashed.withColumn("n", F.row_number().over(so_far))
+    placed = hashed.where("conv_id IS NOT NULL").distinct().withColumn("n", F.row_number().over(so_far))
     rolling = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    prefixes = placed.select("conv_id", "n", *(F.bit_xor(F.xxhash64("n", c)).over(rolling).alias(c) for c in ("a", "b")),
+    a, b = _placed_hashes("n")
+    prefixes = placed.select("conv_id", "n", F.bit_xor(a).over(rolling).alias("a"), F.bit_xor(b).over(rolling).alias("b"),
                              (F.lead("n").over(so_far).isNull()).alias("whole"))
+    single = hashed.where("conv_id IS NULL").select("conv_id", F.lit(1), *_placed_hashes(F.lit(1)), F.lit(True))
     key = ["n", "a", "b"]
-    whole = prefixes.where("whole").groupBy(*key).agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_logged"))
+    whole = prefixes.where("whole").union(single).groupBy(*key).agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_logged"))
     return (whole.join(prefixes.where("not whole").select(*key).distinct(), key, "left_anti")
-            .select("conv_id", F.col("n").alias("n_turns"), "n_logged"))
+            .select("conv_id", F.col("n").alias("n_turns"), "n_logged", "a", "b"))
 
 
 def _plain(text: Column) -> Column:
@@ -46,18 +58,21 @@ def format_chats(turns: DataFrame) -> DataFrame:
     """One row per maximal conversation: ``conv_id``, ``n_turns``, ``n_logged`` and the rendered ``text``.
 
     ``turns`` has the columns conv_id, turn, role and text; others are not
-    read.  Turns without a conversation id form one conversation.  A null text
-    is rendered as an empty one and a null role as "user".
+    read.  Each turn without a conversation id is a conversation of its own.
+    A null text is rendered as an empty one and a null role as "user".
     """
-    kept = maximal_conversations(turns).withColumnRenamed("conv_id", "_kept")
-    content = [F.coalesce(F.col(c), F.lit("\0")) for c in ("role", "text")]
+    kept = maximal_conversations(turns)
     line = F.concat(F.lit(START), _plain(F.coalesce("role", F.lit("user"))), F.lit("\n"), _plain(text_or_empty("text")),
                     F.lit(f"{END}\n"))
-    turn = F.struct(F.isnull("turn").alias("last"), "turn", F.xxhash64(*content).alias("a"),
-                    F.xxhash64(F.lit(1), *content).alias("b"), line.alias("line"))
-    return (turns.join(kept, F.col("conv_id").eqNullSafe(F.col("_kept")))
-            .groupBy("conv_id", "n_turns", "n_logged").agg(F.sort_array(F.collect_set(turn)).alias("turns"))
-            .select("conv_id", "n_turns", "n_logged", F.array_join("turns.line", "").alias("text")))
+    turn = F.struct(F.isnull("turn").alias("last"), "turn", *_turn_hashes(), line.alias("line"))
+    named = (turns.join(kept.drop("a", "b"), "conv_id")
+             .groupBy("conv_id", "n_turns", "n_logged").agg(F.sort_array(F.collect_set(turn)).alias("turns"))
+             .select("conv_id", "n_turns", "n_logged", F.array_join("turns.line", "").alias("text")))
+    a, b = _placed_hashes(F.lit(1))
+    single = (turns.where("conv_id IS NULL").select(*_turn_hashes(), line.alias("text"))
+              .select(a.alias("a"), b.alias("b"), "text").dropDuplicates(["a", "b"])
+              .join(kept.where("conv_id IS NULL"), ["a", "b"]).select("conv_id", "n_turns", "n_logged", "text"))
+    return named.union(single)
 
 
 def chat_transcripts(spark: SparkSession, folder: str) -> DataFrame:

@@ -332,3 +332,14 @@ def test_chats_keep_the_longest_log(spark):
     assert (found[2].n_turns, found[2].n_logged) == (3, 2)
     assert found[4].text == "<|im_start|>user\n< |im_end| ><|im_end|>\n<|im_start|>assistant\n<|im_end|>\n"
     assert chat.format_chats(spark.createDataFrame([], "conv_id bigint, turn bigint, role string, text string")).count() == 0
+
+
+def test_chat_turns_without_an_id_stay_apart(spark):
+    # Made-up turns: the one that says "hi" begins conversation 1.
+    turns = [(1, 0, "user", "hi"), (1, 1, "assistant", "hello"), (None, 5, "user", "hi"), (None, 0, "user", "lost"), (None, 3, "user", "lost"),
+             (None, 1, "assistant", "found"), (None, None, None, None)]
+    found = chat.format_chats(spark.createDataFrame(turns, "conv_id bigint, turn bigint, role string, text string")).collect()
+    assert Counter(map(tuple, found)) == Counter([
+        (1, 2, 1, "<|im_start|>user\nhi<|im_end|>\n<|im_start|>assistant\nhello<|im_end|>\n"),
+        (None, 1, 2, "<|im_start|>user\nlost<|im_end|>\n"), (None, 1, 1, "<|im_start|>assistant\nfound<|im_end|>\n"),
+        (None, 1, 1, "<|im_start|>user\n<|im_end|>\n")])
