@@ -21,6 +21,12 @@ def flight_date(date: Column | str) -> Column:
     return F.date_format(c, "yyyy-MM-dd")
 
 
+def utc_day(ts: Column | str) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    c = F.col(ts) if isinstance(ts, str) else ts
+    return F.date_from_unix_date(F.floor(F.unix_micros(c) / F.lit(86_400_000_000)).cast("int"))
+
+
 def flight_id(carrier, fldate, origin, dest, flnum) -> Column:
     """Flight key carrier_date_origin_dest_number, e.g. AA_2017-01-01_ATL_LGA_1678.
 

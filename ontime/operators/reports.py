@@ -8,7 +8,9 @@ Reports return all their groups, totally ordered by their keys.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ontime.functions.columns import delay_class
@@ -116,58 +118,46 @@ def predicted_vs_actual_by_origin(df: DataFrame, pred: str = "pred_dtree",
     return sort_report(agg, "origin", label, pred)
 
 
+def predictions_by_origin(df: DataFrame) -> DataFrame:
+    """Per origin: stored flights, those late, those predicted late, and those predicted correctly."""
+    return sort_report(df.groupBy("origin").agg(
+        F.count(F.lit(1)).alias("flights"), F.count_if(F.col("label") == 1.0).alias("actual_late"),
+        F.count_if(F.col("pred_dtree") == 1.0).alias("predicted_late"), F.count_if(F.col("label") == F.col("pred_dtree")).alias("correct")), "origin")
+
+
 def distinct_origins(df: DataFrame) -> DataFrame:
     """Distinct origins, ordered."""
     return sort_report(df.select("origin").distinct(), "origin")
 
 
-def prediction_reports(df: DataFrame, pred: str = "pred_dtree", label: str = "label") -> DataFrame:
+def prediction_reports(df: DataFrame, pred: str = "pred_dtree", label: str = "label", by: Sequence[str] = ()) -> DataFrame:
     """The eight prediction reports of one table, stacked into one long result.
 
-    Columns: report, k1, k2 (keys as text), label (origin_label only),
-    pred_dtree, countp, countl (origin_label only).  All eight are computed by
-    a single aggregate over grouping sets, so the input is scanned once.
+    Columns: those of ``by`` (reports are made for each of their values), report,
+    k1, k2 (keys as text), label (origin_label only), pred_dtree, countp,
+    countl (origin_label only).  Rows are counted once by all keys together; the
+    reports are then added up from these groups, which are few however many
+    flights there are.
     """
-    k1 = "_k1"
-    k2 = "_k2"
-    base = df.select(
-        F.col("crsdephour").cast("string").alias("hour"),
-        F.col("origin"), F.col("dest"),
-        F.col("dofW").cast("string").alias("weekday"),
-        F.col("carrier"),
-        F.col(label).alias("label"), F.col(pred).alias("pred_dtree"),
-    )
-    sets = [
-        ("total", [], None),
-        ("hour", ["hour"], None),
-        ("origin", ["origin"], None),
-        ("origin_label", ["origin"], "label"),
-        ("dest", ["dest"], None),
-        ("route", ["origin", "dest"], None),
-        ("weekday", ["weekday"], None),
-        ("carrier", ["carrier"], None),
-    ]
-    # One row per (report, input row), then a single grouped count: the stack is
-    # a narrow projection, and the aggregate's map-side combine keeps the
-    # shuffle to one row per group and task.
-    stacked = base.select(
-        F.explode(F.array(*[
-            F.struct(
-                F.lit(name).alias("report"),
-                (F.col(keys[0]) if len(keys) > 0 else F.lit(None).cast("string")).alias(k1),
-                (F.col(keys[1]) if len(keys) > 1 else F.lit(None).cast("string")).alias(k2),
-                (F.col("label") if lab else F.lit(None).cast("double")).alias("label"),
-            )
-            for name, keys, lab in sets
-        ])).alias("r"),
-        "label", "pred_dtree",
-    ).select("r.report", F.col(f"r.{k1}").alias("k1"), F.col(f"r.{k2}").alias("k2"),
-             F.col("r.label").alias("label"), F.col("label").alias("_actual"), "pred_dtree")
-    counted = stacked.groupBy("report", "k1", "k2", "label", "pred_dtree").agg(
-        F.count("pred_dtree").alias("countp"),
-        F.count("_actual").alias("_countl"),
-    ).select(
-        "report", "k1", "k2", "label", "pred_dtree", "countp",
-        F.when(F.col("report") == F.lit("origin_label"), F.col("_countl")).alias("countl"),
-    )
-    return counted
+    keys = {
+        "hour": F.col("crsdephour").cast("string"), "origin": F.col("origin"), "dest": F.col("dest"),
+        "weekday": F.col("dofW").cast("string"), "carrier": F.col("carrier"),
+    }
+    counts = (df.select(*by, *[c.alias(name) for name, c in keys.items()], F.col(label).alias("actual"), F.col(pred).alias("pred_dtree"))
+              .groupBy(*by, *keys, "actual", "pred_dtree").agg(F.count(F.lit(1)).alias("rows")))
+    none = F.lit(None)
+
+    def group(report: str, k1: str | None = None, k2: str | None = None) -> Column:
+        return F.struct(F.lit(report).alias("report"), (F.col(k1) if k1 else none.cast("string")).alias("k1"),
+                        (F.col(k2) if k2 else none.cast("string")).alias("k2"),
+                        (F.col("actual") if report == "origin_label" else none.cast("double")).alias("label"))
+
+    groups = F.array(group("total"), group("hour", "hour"), group("origin", "origin"), group("origin_label", "origin"), group("dest", "dest"),
+                     group("route", "origin", "dest"), group("weekday", "weekday"), group("carrier", "carrier"))
+    stacked = counts.select(*by, "actual", "pred_dtree", "rows", F.inline(groups))
+
+    def known(column: str) -> Column:
+        return F.sum(F.when(F.col(column).isNotNull(), F.col("rows")).otherwise(0)).cast("long")
+
+    return (stacked.groupBy(*by, "report", "k1", "k2", "label", "pred_dtree").agg(known("pred_dtree").alias("countp"), known("actual").alias("countl"))
+            .withColumn("countl", F.when(F.col("report") == F.lit("origin_label"), F.col("countl"))))

@@ -13,22 +13,26 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ontime.functions.columns import delay_class
+from ontime.functions.columns import delay_class, flight_id
 from ontime.functions.messages import (FLIGHT_MESSAGE, SCORED_MESSAGE, encode_messages,
                                        parse_messages, reject_messages)
 from ontime.ml import features as ml_features
 from ontime.ml import model as delay_model
 from ontime.ml.sampling import stratified_sample as hash_stratified_sample
 from ontime.operators import cleaning, lookups, metrics, reports
+from ontime.operators.history import with_recent_delays
 from ontime.operators.partitioning import spread
-from ontime.plans import cleaning_job, scoring_job, stream_jobs, training_job
+from ontime.plans import backtest, cleaning_job, scoring_job, stream_jobs, training_files, training_job
+from ontime.plans.project_run import run_project
 from ontime.schemas import SCORED_COLUMNS
 from ontime.session import fresh_path
-from ontime.sources.files import parse_csv_lines
+from ontime.sources.files import bad_csv_lines, parse_csv_lines
 from ontime.sources.keyed_table import KeyedTable, cluster_table, scan_clustered
 from ontime.sources.tables import read_table, table_path
-from ontime.sources.topics import Topic, publish_values, read_topic, stored_topic
-from ontime.streaming.reports import count_totals, report_totals
+from ontime.sources.topics import Topic, publish_lines, publish_values, read_topic, stored_topic
+from ontime.streaming.alerts import prediction_changes
+from ontime.streaming.reports import count_totals, daily_reports, report_totals
+
 
 def _flights(spark: SparkSession, data_dir: str, name: str = "train_flights") -> DataFrame:
     return read_table(spark, data_dir, name)
@@ -95,6 +99,36 @@ def key_raw_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning_job.read_flights(spark, keyed)
 
 
+def quarantine_bad_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered CSV lines with missing or unreadable fields, with the names of those fields."""
+    return bad_csv_lines(read_table(spark, data_dir, "ontime_csv"))
+
+
+def build_training_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training job's two files, January-February and March-April, from the delivered CSV exports."""
+    raw = parse_csv_lines(read_table(spark, data_dir, "ontime_csv"))
+    folder = training_files.write_training_files(cleaning.clean_flights(raw), fresh_path(spark, "training-files"))
+    train, test = (training_files.read_training_file(spark, folder, name).select(F.lit(name).alias("split"), "*") for name in training_files.SPLITS)
+    return train.unionByName(test)
+
+
+def recent_delay_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each in-scope flight with the flights and mean delay of its origin and route over the seven days before."""
+    clean = with_recent_delays(cleaning.clean_flights(read_table(spark, data_dir, "ontime_raw")))
+    return clean.select(flight_id("carrier", "fldate", "origin", "dest", "flnum").alias("_id"), "fldate", "origin", "dest",
+                        "origin_flights", "origin_avgdelay", "route_flights", "route_avgdelay")
+
+
+def backtest_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month of the raw export, predicted by a model trained on all earlier months."""
+    return backtest.backtest_by_month(cleaning.clean_flights(read_table(spark, data_dir, "ontime_raw")), fresh_path(spark, "backtest"))
+
+
+def export_to_delay_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The project end to end on the raw export: stored flights per origin, late, predicted late and predicted correctly."""
+    return run_project(spark, read_table(spark, data_dir, "ontime_raw"), fresh_path(spark, "project"))
+
+
 # ---------------------------------------------------------------- historical flights
 
 def label_delays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -380,7 +414,8 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the tuned model, load it back and score the test flights with both copies."""
     model = _tuned(spark, data_dir)
     path = fresh_path(spark, "model")
-    model.save(path)
+    for _ in range(2):  # the second copy replaces the first
+        model.save(path)
     reloaded = delay_model.load_model(path)
     test = _flights(spark, data_dir, "test_flights")
     first = model.score(test).select(*test.columns, F.col("prediction").alias("_first"))
@@ -404,8 +439,6 @@ def train_delay_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- streams
 
-
-
 def _run_folders(spark: SparkSession, kind: str) -> stream_jobs.Folders:
     return stream_jobs.Folders(fresh_path(spark, kind))
 
@@ -418,6 +451,13 @@ def publish_flight_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_topic(spark, topic).select("value")
 
 
+def publish_file_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish every line of the delivered files as a message on a new topic; return the messages."""
+    topic = Topic(path=fresh_path(spark, "lines-topic"))
+    publish_lines(read_table(spark, data_dir, "ontime_csv"), topic)
+    return read_topic(spark, topic).select("value")
+
+
 def score_flight_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the flights topic with the saved tuned model; return the scored topic's records."""
     model = _tuned(spark, data_dir)
@@ -441,6 +481,18 @@ def report_scored_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_totals(spark, out)
 
 
+def report_scored_batches_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prediction reports of each day's scored messages, kept by the report stream."""
+    out = stream_jobs.report_topic(spark, stored_topic(spark, data_dir, "scored_messages"), _run_folders(spark, "daily-reports"))
+    return daily_reports(spark, out)
+
+
+def prediction_change_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scored messages whose prediction differs from the one before for the same flight."""
+    out = stream_jobs.alert_topic(spark, stored_topic(spark, data_dir, "scored_messages"), _run_folders(spark, "change-alerts"))
+    return prediction_changes(spark, out)
+
+
 def count_stream_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages per micro-batch of the flights topic, summed over batches."""
     out = stream_jobs.count_topic(spark, stored_topic(spark, data_dir, "flight_messages"),

@@ -15,6 +15,7 @@ from pyspark.sql import SparkSession
 from ontime.ml.model import DelayModel, load_model
 from ontime.sources.keyed_table import KeyedTable
 from ontime.sources.topics import Topic, read_topic_stream
+from ontime.streaming.alerts import start_change_alerts
 from ontime.streaming.common import Trigger, UNTIL_CAUGHT_UP, run_until_caught_up
 from ontime.streaming.persist import start_persisting
 from ontime.streaming.reports import start_batch_counts, start_batch_reports
@@ -66,6 +67,14 @@ class Folders:
     def counts_checkpoint(self) -> str:
         return self._sub("counts_checkpoint")
 
+    @property
+    def change_alerts(self) -> str:
+        return self._sub("change_alerts")
+
+    @property
+    def alerts_checkpoint(self) -> str:
+        return self._sub("alerts_checkpoint")
+
 
 def score_topic(spark: SparkSession, flights: Topic, model_path: str, folders: Folders,
                 trigger: Trigger = UNTIL_CAUGHT_UP, max_files_per_trigger: int | None = None,
@@ -110,3 +119,14 @@ def count_topic(spark: SparkSession, flights: Topic, folders: Folders,
     if trigger.until_caught_up:
         run_until_caught_up(query)
     return folders.batch_counts
+
+
+def alert_topic(spark: SparkSession, scored: Topic, folders: Folders,
+                trigger: Trigger = UNTIL_CAUGHT_UP, max_files_per_trigger: int | None = None,
+                remember: str | None = None) -> str:
+    """Alerts when a flight's prediction changes; returns their folder (read it with ``prediction_changes``)."""
+    query = start_change_alerts(read_topic_stream(spark, scored, max_files_per_trigger),
+                                folders.change_alerts, folders.alerts_checkpoint, trigger, remember)
+    if trigger.until_caught_up:
+        run_until_caught_up(query)
+    return folders.change_alerts

@@ -2,20 +2,17 @@
 
 Layout under the table's root folder::
 
-    versions/<folder>/      snapshots, one row per key
-    commits/v=<n>.json      version n: its snapshot folder, and exactly which batches are in it
-    batches/<stream>-<id>/  rows written by a stream, one folder per micro-batch
-    _checkpoint/            the checkpoint of the stream that feeds the table
+    versions/v=<n>-<id>/              snapshots, one row per key
+    batches/after=<n>/<stream>-<id>/  rows that a stream wrote while version n was the newest
+    _checkpoint/                      the checkpoint of the stream that feeds the table
 
 Every stored row keeps the position of the message it came from (ts, offset,
 partition); rows loaded in bulk have none and count as older than any
-message.  Readers take the newest commit, its snapshot, and every complete
-batch that the commit doesn't name, and keep per key the row with the greatest
-position.  Batch folders are never reused or removed: a replayed batch that is
-complete stays as it is, and a stream with a new checkpoint writes under a new
-name.  A batch still being written is in no snapshot and stays pending, so
-readers, writers and compactions can overlap.  Two writers of the same version
-can't both commit; the later one fails and can be run again.
+message.  Readers take the newest snapshot and the batches written since the
+last few versions, and keep per key the row with the greatest position.  Some of
+these batches are in the snapshot already; reading them again changes nothing.
+So streams, compactions and readers can overlap, and a stream can restart
+with a new checkpoint.  Bulk writes (``save``, ``upsert``) run one at a time.
 
 Resolution touches only the keys the newer rows mention: the latest row per
 key of the new rows is one ``max_by`` aggregate, and the snapshot is split
@@ -25,7 +22,6 @@ known to be small.  Every write is an ordinary Spark Parquet write.
 
 from __future__ import annotations
 
-import json
 import uuid
 from collections.abc import Sequence
 
@@ -40,6 +36,10 @@ from ontime.sources import fs
 # The folders of a clustered table are named by a copy of the column, which keeps its own values in the files.
 _FOLDER = "_folder"
 
+# Readers look for batches written since this many versions before the newest.  A batch that was complete one version
+# after it began may be missing from the next one, which was already being written, but not from those that follow.
+KEPT_VERSIONS = 2
+
 # Bytes a key takes in a broadcast hash table, for the size check before broadcasting keys.
 _KEY_BYTES = 96
 
@@ -76,55 +76,60 @@ class KeyedTable:
     def checkpoint(self) -> str:
         return f"{self.root}/_checkpoint"
 
-    def _commit(self) -> tuple[int, str | None, list[str]]:
-        """The newest version: its number, snapshot folder and the batches it contains."""
-        for n in reversed(self.versions()):
-            return (n, *self._read_commit(n))
-        return 0, None, []
+    def _folders(self) -> list[str]:
+        """Names of the snapshot folders, oldest first."""
+        return fs.list_dirs(self.spark, f"{self.root}/versions")
+
+    def _complete(self, folder: str) -> bool:
+        return fs.exists(self.spark, f"{self.root}/{folder}/_SUCCESS")
 
-    def _read_commit(self, n: int) -> tuple[str, list[str]]:
-        found = json.loads(fs.read_text(self.spark, f"{self.root}/commits/v={n:08d}.json"))
-        return found["snapshot"], found["batches"]
+    def _newest(self) -> tuple[int, str | None]:
+        """Number and folder of the newest complete version."""
+        for name in reversed(self._folders()):
+            if self._complete(f"versions/{name}"):
+                return int(name[2:10]), name
+        return 0, None
 
     def versions(self) -> list[int]:
-        """Committed snapshot versions, oldest first."""
-        names = fs.list_files(self.spark, f"{self.root}/commits", least_bytes=1)
-        return sorted(int(n[2:-5]) for n in names if n.startswith("v=") and n.endswith(".json"))
+        """Complete snapshot versions, oldest first."""
+        return [int(name[2:10]) for name in self._folders() if self._complete(f"versions/{name}")]
 
     def batch_ids(self) -> list[str]:
-        """Names of the complete stream batches."""
-        folder = f"{self.root}/batches"
-        return [n for n in fs.list_dirs(self.spark, folder) if fs.exists(self.spark, f"{folder}/{n}/_SUCCESS")]
+        """Complete batches that the newest version may lack."""
+        oldest = self._newest()[0] - KEPT_VERSIONS
+        found = []
+        for after in fs.list_dirs(self.spark, f"{self.root}/batches"):
+            if int(after[6:]) >= oldest:
+                found += [f"{after}/{name}" for name in fs.list_dirs(self.spark, f"{self.root}/batches/{after}")]
+        return [name for name in found if self._complete(f"batches/{name}")]
 
     # ------------------------------------------------------------ reading
 
-    def _view(self) -> tuple[DataFrame | None, int, list[str]]:
-        """Stored rows (with positions) of the visible table, one per key; the
-        version they start from and all batches they contain."""
-        # The commit comes first: a batch folded after it is still found below.
-        version, folder, folded = self._commit()
-        pending = sorted(set(self.batch_ids()) - set(folded))
+    def _view(self) -> DataFrame | None:
+        """Stored rows (with positions) of the visible table, one per key."""
+        while True:
+            version, folder = self._newest()
+            batches = self.batch_ids()
+            if self._newest()[0] == version:  # else the batches were listed for a later version
+                break
         read = self.spark.read.schema(self.stored_schema).parquet
         snap = read(f"{self.root}/versions/{folder}") if folder else None
-        contained = [*folded, *pending]
-        if not pending:
-            return snap, version, contained
-        latest = latest_per_key(read(*(f"{self.root}/batches/{b}" for b in pending)), self.key, self.order, self.stored)
-        if snap is not None:
-            latest = merge_by_order(snap, latest, self.key, self.order, self.columns)
-        return latest, version, contained
+        if not batches:
+            return snap
+        latest = latest_per_key(read(*(f"{self.root}/batches/{b}" for b in batches)), self.key, self.order, self.stored)
+        return latest if snap is None else merge_by_order(snap, latest, self.key, self.order, self.columns)
 
     def read(self) -> DataFrame:
         """The visible table: one row per key."""
-        view = self._view()[0]
+        view = self._view()
         if view is None:
             return self.spark.createDataFrame([], self.schema)
         return view.select(*self.columns)
 
     def read_version(self, n: int) -> DataFrame:
         """One snapshot version as written (one row per key)."""
-        return (self.spark.read.schema(self.stored_schema).parquet(f"{self.root}/versions/{self._read_commit(n)[0]}")
-                .select(*self.columns))
+        folder = next(name for name in self._folders() if int(name[2:10]) == n)
+        return self.spark.read.schema(self.stored_schema).parquet(f"{self.root}/versions/{folder}").select(*self.columns)
 
     # ------------------------------------------------------------ writing
 
@@ -134,19 +139,11 @@ class KeyedTable:
         return rows.select(*self.columns, *[
             F.col(c) if c in rows.columns else F.lit(None).cast(types[c]).alias(c) for c in self.order])
 
-    def write_version(self, rows: DataFrame, after: int | None = None, contained: Sequence[str] | None = None) -> int:
-        """Write ``rows`` (already one per key) as the version after ``after``.
-
-        ``contained`` names the batches whose rows they include; readers of
-        this version leave those out.  By default both are the newest commit's.
-        """
-        version, _, folded = self._commit()
-        n = (version if after is None else after) + 1
-        folder = f"v={n:08d}-{uuid.uuid4().hex[:12]}"
-        self._with_order(rows).write.mode("errorifexists").parquet(f"{self.root}/versions/{folder}")
-        commit = {"snapshot": folder, "batches": list(folded if contained is None else contained)}
-        fs.write_new_text(self.spark, f"{self.root}/commits/v={n:08d}.json", json.dumps(commit))
-        return n
+    def write_version(self, rows: DataFrame) -> int:
+        """Write ``rows`` (already one per key) as the next version."""
+        version = self._newest()[0] + 1
+        self._with_order(rows).write.parquet(f"{self.root}/versions/v={version:08d}-{uuid.uuid4().hex[:12]}")
+        return version
 
     def _stage(self, latest: DataFrame) -> tuple[DataFrame, int, str]:
         """Write ``latest`` to a staging folder; return it read back, its row count and the folder."""
@@ -159,52 +156,55 @@ class KeyedTable:
         return rows * _KEY_BYTES <= _broadcast_limit(self.spark)
 
     def save(self, rows: DataFrame, order: Sequence[str] | None = None) -> int:
-        """Bulk-write ``rows`` over the table as a new version; they replace the rows of their keys.
+        """Bulk-write ``rows`` as a new version; they replace the bulk-written rows of their keys.
 
         ``order`` names the columns that rank rows of one key within ``rows``
         (for example a source position; by default the row's own values,
-        which is at least deterministic).
+        which is at least deterministic).  Rows that came as messages stay.
         """
         order = list(order) if order else [c for c in self.columns if c != self.key]
         extra = [c for c in order if c not in self.columns]
-        latest = latest_per_key(rows.select(*self.columns, *extra), self.key, order, self.columns)
-        base, after, contained = self._view()
+        latest = self._with_order(latest_per_key(rows.select(*self.columns, *extra), self.key, order, self.columns))
+        base = self._view()
         if base is None:
             # A new table: the resolved rows are the first version, written once.
-            return self.write_version(latest, after, contained)
-        staged, n, staging = self._stage(self._with_order(latest))
-        version = self.write_version(
-            replace_keys(base, staged, self.key, self.stored, broadcast_keys=self._small(n)), after, contained)
+            return self.write_version(latest)
+        messages = base.where(F.col(self.order[0]).isNotNull()).select(self.key)
+        staged, n, staging = self._stage(latest.join(messages, self.key, "left_anti"))
+        version = self.write_version(replace_keys(base, staged, self.key, self.stored, broadcast_keys=self._small(n)))
         fs.delete(self.spark, staging)
         return version
 
     def upsert(self, updates: DataFrame, base: DataFrame | None = None) -> int:
         """Merge positioned updates (with ts, offset, partition) into the table; return the new version.
 
-        ``base``, if given, replaces the current table as the starting point;
-        its rows count as older than every update unless they carry positions.
+        ``base``, if given, is the starting point of a new table; its rows
+        count as older than every update unless they carry positions.
         """
         latest = latest_per_key(updates.select(*self.stored), self.key, self.order, self.stored)
-        view, after, contained = self._view()
-        base = view if base is None else self._with_order(base)
+        base = self._view() if base is None else self._with_order(base)
         if base is None:
             # A new table: the resolved updates are the first version, written once.
-            return self.write_version(latest, after, contained)
+            return self.write_version(latest)
         staged, n, staging = self._stage(latest)
-        version = self.write_version(
-            merge_by_order(base, staged, self.key, self.order, self.columns,
-                           broadcast_keys=self._small(n)), after, contained)
+        version = self.write_version(merge_by_order(base, staged, self.key, self.order, self.columns, broadcast_keys=self._small(n)))
         fs.delete(self.spark, staging)
         return version
 
     def write_batch(self, rows: DataFrame, batch_id: int, stream: str = "0") -> None:
         """Write one micro-batch of positioned rows of the stream with this id.
 
-        A batch that is complete already stays as it is.
+        A batch that is complete already stays as it is.  If several versions
+        were written meanwhile, their readers no longer look where this batch
+        began, so it is written again after the newest.
         """
-        path = f"{self.root}/batches/{stream}-{int(batch_id):012d}"
-        if not fs.exists(self.spark, f"{path}/_SUCCESS"):
-            rows.select(*self.stored).write.mode("overwrite").parquet(path)
+        while True:
+            version = self._newest()[0]
+            path = f"{self.root}/batches/after={version:08d}/{stream}-{int(batch_id):012d}"
+            if not fs.exists(self.spark, f"{path}/_SUCCESS"):
+                rows.select(*self.stored).write.mode("overwrite").parquet(path)
+            if self._newest()[0] < version + KEPT_VERSIONS:
+                return
 
     def compact(self) -> int:
         """Fold the complete stream batches into a new snapshot; returns its version.
@@ -212,11 +212,11 @@ class KeyedTable:
         Safe while the stream and readers go on.  With nothing to fold, the
         current version stays.
         """
-        version, folder, folded = self._commit()
-        if folder and set(self.batch_ids()) <= set(folded):
+        version, folder = self._newest()
+        if folder and not self.batch_ids():
             return version
-        view, after, contained = self._view()
-        return self.write_version(self.read() if view is None else view, after, contained)
+        view = self._view()
+        return self.write_version(self.read() if view is None else view)
 
 
 def cluster_table(df: DataFrame, path: str, by: str = "origin", key: str = "_id") -> str:
@@ -229,7 +229,7 @@ def cluster_table(df: DataFrame, path: str, by: str = "origin", key: str = "_id"
     landing in one.
     """
     (df.withColumn(_FOLDER, F.col(by)).repartitionByRange(F.col(by), F.col(key))
-     .sortWithinPartitions(by, key)
+     .sortWithinPartitions(_FOLDER, key)  # the order that the writer needs; with another one it would sort again, by folder only
      .write.mode("errorifexists").partitionBy(_FOLDER).parquet(path))
     return path
 

@@ -9,8 +9,7 @@ Messages have the columns partition, offset, ts and value (the JSON text).
   sub-folders of one publish or one micro-batch each (``chunk=<name>``).
   Streams read it with the file source, which remembers the files it has
   consumed in its checkpoint and so resumes where it stopped; a micro-batch
-  rewrites its own sub-folder on retry, so a replayed batch publishes
-  nothing twice.  A single Parquet file (for example an exported topic
+  has a sub-folder of its own, so a replayed batch publishes nothing twice.  A single Parquet file (for example an exported topic
   table) can be read as a topic by naming its folder and a file pattern.
 """
 
@@ -19,7 +18,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ontime.schemas import MESSAGE
@@ -143,30 +142,66 @@ def publish_values(values: DataFrame, topic: Topic, value: Column | str = "value
     return chunk
 
 
-def publish_lines(spark: SparkSession, paths: str | list[str], topic: Topic) -> str:
-    """Publish each line of text files, unchanged, as one message."""
-    return publish_values(spark.read.text(paths), topic, "value")
+def publish_lines(lines: DataFrame, topic: Topic) -> str:
+    """Publish each line (file_name, line_no, line), unchanged, as one message.
+
+    All lines of a file go to one partition of the topic, with offsets in the
+    order of the file.  Positions are worked out from the number of lines per
+    file, so a large file is still written by many tasks.
+    """
+    partition = F.pmod(F.xxhash64("file_name"), F.lit(topic.partitions)).cast("int")
+    files = lines.groupBy("file_name").agg(F.max("line_no").alias("lines")).withColumn("partition", partition)
+    earlier = Window.partitionBy("partition").orderBy("file_name").rowsBetween(Window.unboundedPreceding, -1)
+    files = files.select("file_name", "partition", F.coalesce(F.sum("lines").over(earlier), F.lit(0)).alias("before"))
+    if topic.is_kafka:  # the broker keeps messages of one key in the order they are sent
+        ordered = lines.repartition("file_name").sortWithinPartitions("file_name", "line_no")
+        (ordered.select(F.col("file_name").alias("key"), F.col("line").alias("value"))
+         .write.format("kafka").options(**_kafka_sink_options(topic)).save())
+        return ""
+    chunk = f"publish-{uuid.uuid4().hex[:12]}"
+    write_messages(lines.join(files, "file_name").select(
+        "partition", (F.col("before") + F.col("line_no") - 1).alias("offset"), F.current_timestamp().alias("ts"),
+        F.col("line").alias("value")), topic, chunk)
+    return chunk
+
+
+def batch_publisher(topic: Topic):
+    """A function that publishes the positioned messages of a stream's micro-batches, given each batch's number.
+
+    Chunks are named after the stream, which its checkpoint identifies.  A
+    stream that starts again with a new checkpoint reads everything again; it
+    leaves out the positions that earlier streams have published here.
+    """
+    earlier: list[list[str]] = []
+
+    def publish(messages: DataFrame, batch_id: int) -> None:
+        spark = messages.sparkSession
+        stream = f"stream-{spark.sparkContext.getLocalProperty('sql.streaming.queryId') or 0}-"
+        if not topic.is_kafka:
+            if not earlier:  # listed once: streams that ended write nothing new
+                root = topic.path.rstrip("/")
+                earlier.append([f"{root}/{name}" for name in fs.list_dirs(spark, root)
+                                if name.startswith("chunk=stream-") and not name.startswith(f"chunk={stream}")])
+            if earlier[0]:
+                first, last = messages.agg(F.min("offset"), F.max("offset")).first()
+                published = spark.read.schema(MESSAGE).parquet(*earlier[0]).where(F.col("offset").between(first, last))
+                messages = messages.join(published.select("partition", "offset"), ["partition", "offset"], "left_anti")
+        write_messages(messages, topic, f"{stream}{int(batch_id):012d}")
+
+    return publish
 
 
-def start_publishing(records: DataFrame, topic: Topic, checkpoint: str, trigger_options: dict | None = None,
-                     key_columns: tuple[str, ...] = ("partition", "offset", "ts")):
-    """Publish each record of a stream as one JSON message, one topic chunk per micro-batch.
+def start_publishing(records: DataFrame, topic: Topic, checkpoint: str, trigger_options: dict | None = None):
+    """Publish each record of a stream as one JSON message, at its position (partition, offset, ts).
 
-    Position columns present in ``records`` (partition, offset, ts) are kept
-    as the message position and left out of the JSON; otherwise a position is
-    assigned when the batch is written.  Nulls are left out of the JSON.
+    The position is left out of the JSON, and so are nulls.
     """
-    payload = [c for c in records.columns if c not in key_columns]
+    position = ("partition", "offset", "ts")
+    payload = [c for c in records.columns if c not in position]
+    publish = batch_publisher(topic)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        value = F.to_json(F.struct(*[F.col(c) for c in payload])).alias("value")
-        if all(c in batch.columns for c in key_columns):
-            messages = batch.select(*key_columns, value)
-        else:
-            messages = batch.select(
-                F.pmod(F.spark_partition_id(), F.lit(topic.partitions)).cast("int").alias("partition"),
-                F.monotonically_increasing_id().alias("offset"), F.current_timestamp().alias("ts"), value)
-        write_messages(messages, topic, f"b{int(batch_id):012d}")
+        publish(batch.select(*position, F.to_json(F.struct(*payload)).alias("value")), batch_id)
 
     return (records.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
             .trigger(**(trigger_options or {"availableNow": True})).start())

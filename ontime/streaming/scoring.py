@@ -20,7 +20,7 @@ from ontime.functions.messages import FLIGHT_MESSAGE, VALID, decode_messages, en
 from ontime.ml.model import DelayModel
 from ontime.operators.partitioning import spread
 from ontime.schemas import FLIGHT_COLUMNS, SCORED_COLUMNS
-from ontime.sources.topics import Topic, write_messages
+from ontime.sources.topics import Topic, batch_publisher
 from ontime.streaming.common import Trigger, UNTIL_CAUGHT_UP, batch_folder, start
 
 
@@ -52,13 +52,15 @@ def start_scoring(messages: DataFrame, model: DelayModel, scored_topic: Topic, r
                   checkpoint: str, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
     """Start the scoring stream; see the module docstring."""
 
+    publish = batch_publisher(scored_topic)
+
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         decoded = decode_messages(spread(batch), FLIGHT_MESSAGE).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             scored, rejects = score_decoded(decoded, model)
             published = scored.select("partition", "offset", "ts",
                                       encode_messages(scored, SCORED_COLUMNS).alias("value"))
-            write_messages(published, scored_topic, f"b{int(batch_id):012d}")
+            publish(published, batch_id)
             rejects.write.mode("overwrite").parquet(batch_folder(rejects_path, batch_id))
         finally:
             decoded.unpersist()

@@ -185,12 +185,40 @@ def test_a_read_while_a_compaction_ends_misses_no_batch(spark, monkeypatch):
     assert len(table.versions()) == 2
 
 
-def test_two_writers_cannot_commit_the_same_version(spark):
-    table = KeyedTable(spark, fresh_path(spark, "writers-test"))
-    table.write_version(_scored(spark, [(0.0, 0.0)]), 0, [])
-    with pytest.raises(Exception):
-        table.write_version(_scored(spark, [(0.0, 1.0)]), 0, [])
-    assert _value(table) == 0.0
+def test_a_slow_batch_outlives_many_versions(spark, monkeypatch):
+    """A batch that is still being written while several versions appear is not lost."""
+    table = KeyedTable(spark, fresh_path(spark, "slow-test"))
+    table.write_version(_scored(spark, [(0.0, 0.0)]))
+    newest, calls = table._newest, []
+
+    def versions_appear():
+        calls.append(1)
+        if len(calls) == 2:  # the batch has just been written
+            for _ in range(5):
+                table.write_version(_scored(spark, [(0.0, 0.0)]))
+        return newest()
+
+    rows = _positioned(spark, 1.0, "2017-06-03 00:00:00", 3)
+    slow = KeyedTable(spark, table.root)
+    monkeypatch.setattr(slow, "_newest", versions_appear)
+    slow.write_batch(rows, 0)
+    assert _value(table) == 1.0
+
+
+def test_bulk_rows_replace_bulk_rows_but_no_messages(spark):
+    table = KeyedTable(spark, fresh_path(spark, "bulk-test"))
+    table.save(_scored(spark, [(0.0, 0.0), (0.0, 0.0)]))
+    table.write_batch(_positioned(spark, 1.0, "2017-06-03 00:00:00", 3), 0)
+    table.save(_scored(spark, [(0.0, 0.0), (1.0, 0.0)]))
+    assert {r._id[-1]: r.pred_dtree for r in table.read().collect()} == {"0": 1.0, "1": 1.0}
+
+
+def test_every_file_of_a_clustered_table_is_sorted(spark, sf001):
+    path = cluster_table(read_table(spark, sf001, "scored_flights"), fresh_path(spark, "sorted-test"))
+    keys = {}
+    for r in spark.read.parquet(path).select("_id", "_metadata.file_path", "_metadata.row_index").collect():
+        keys.setdefault(r.file_path, []).append((r.row_index, r._id))
+    assert len(keys) >= 9 and all([k for _, k in sorted(rows)] == sorted(k for _, k in rows) for rows in keys.values())
 
 
 def test_clustered_table_keeps_an_empty_origin(spark):

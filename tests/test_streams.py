@@ -100,6 +100,20 @@ def test_scored_stream_equals_batch_scoring(spark, sf001):
     assert spark.read.parquet(folders.scoring_rejects).count() == rejects.count()
 
 
+def test_a_new_checkpoint_neither_loses_nor_repeats_scored_messages(spark, sf001):
+    train_path = table_path(sf001, "train_flights")
+    model = delay_model.tuned_model(spark, read_table(spark, sf001, "train_flights"), train_path)
+    topic, msgs = _chunked_topic(spark, sf001, "flight_messages", DAY_RANGES[:2])
+    scored = Topic(path=fresh_path(spark, "scored-once"))
+    for files in (1, 3):  # each run has its own checkpoint, batches and rejects
+        stream_jobs.score_topic(spark, topic, model.path, stream_jobs.Folders(fresh_path(spark, "score-again")),
+                                max_files_per_trigger=files, scored=scored)
+        _add_chunks(spark, topic, msgs, DAY_RANGES[2:], 2)
+    positions = [tuple(r) for r in read_topic(spark, scored).select("partition", "offset").collect()]
+    expected = [tuple(r) for r in score_messages(msgs, model)[0].select("partition", "offset").collect()]
+    assert sorted(positions) == sorted(expected)
+
+
 def test_unseen_category_goes_to_rejects(spark, sf001):
     train_path = table_path(sf001, "train_flights")
     model = delay_model.tuned_model(spark, read_table(spark, sf001, "train_flights"), train_path)
@@ -170,13 +184,14 @@ def test_stored_topic_as_a_directory_of_parts(spark, sf001, tmp_path):
 
 
 def test_publish_lines_sends_each_line_unchanged(spark, tmp_path):
+    from ontime.sources.files import scan_lines
     from ontime.sources.topics import publish_lines
 
     # Lines made up for the test: two flight records and a line that is not JSON.
     lines = ['{"_id":"AA_1","dofW":1}', '{"_id":"AA_2","dofW":2}', "not json"]
     (tmp_path / "flights.json").write_text("\n".join(lines) + "\n")
     topic = Topic(path=fresh_path(spark, "lines-topic"))
-    publish_lines(spark, str(tmp_path / "flights.json"), topic)
+    publish_lines(scan_lines(spark, str(tmp_path / "flights.json")), topic)
     got = read_topic(spark, topic).collect()
     assert sorted(r.value for r in got) == sorted(lines)
     assert len({(r.partition, r.offset) for r in got}) == len(lines)
