@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
 from ontime.functions.columns import delay_class
-from ontime.ml.features import CATEGORICAL, category_labels, featurizer, slot_names
+from ontime.ml.features import CATEGORICAL, category_labels, featurizer, slot_names, training_columns
 from ontime.ml.sampling import stratified_sample, with_folds
 from ontime.schemas import FLIGHT_COLUMNS
 from ontime.session import work_path
@@ -97,7 +97,7 @@ def prepared_sample(train: DataFrame, feat: PipelineModel, folds: int | None = N
     if folds:
         sample = with_folds(sample, folds, seed=FOLD_SEED, columns=FLIGHT_COLUMNS)
     cols = ["features", "label"] + (["fold"] if folds else [])
-    return feat.transform(sample).select(*cols)
+    return feat.transform(training_columns(sample)).select(*cols)
 
 
 def _tree(depth: int = 5, max_bins: int = MAX_BINS) -> DecisionTreeClassifier:

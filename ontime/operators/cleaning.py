@@ -60,17 +60,6 @@ def normalize_columns(raw: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
     )
 
 
-def filter_airports(df: DataFrame, airports: Iterable[str] = HUB_AIRPORTS) -> DataFrame:
-    """Keep flights whose origin and destination are both listed."""
-    airports = list(airports)
-    return df.where(F.col("origin").isin(airports) & F.col("dest").isin(airports))
-
-
-def filter_carriers(df: DataFrame, carriers: Iterable[str] = CARRIERS) -> DataFrame:
-    """Keep flights of the listed carriers."""
-    return df.where(F.col("carrier").isin(list(carriers)))
-
-
 def clean_flights(raw: DataFrame, airports: Iterable[str] = HUB_AIRPORTS,
                   carriers: Iterable[str] = CARRIERS, keep: Iterable[str] = ()) -> DataFrame:
     """RAW -> CLEAN: complete rows in scope, renamed, with the departure hour.

@@ -66,16 +66,3 @@ def merge_by_order(base: DataFrame, latest: DataFrame, key: str, order: Sequence
             .unionByName(latest.select(*stored, F.lit(True).alias("_ordered"))))
     winners = latest_per_key(both, key, ("_ordered", *order), stored)
     return untouched.unionByName(winners)
-
-
-def merge_latest(base: DataFrame, updates: DataFrame, key: str, order: Sequence[str],
-                 columns: Sequence[str]) -> DataFrame:
-    """Upsert: one row per key of ``base`` or ``updates``; the latest update wins.
-
-    ``base`` holds one row per key and is older than every update; ``updates``
-    carry the ``order`` columns that rank them.  Only the updates are
-    aggregated; the base is filtered by the keys they replace.
-    """
-    columns = list(columns)
-    latest = latest_per_key(updates, key, order, columns)
-    return replace_keys(base, latest, key, columns)

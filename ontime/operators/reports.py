@@ -97,6 +97,32 @@ def late_share_by(df: DataFrame, *keys: str, threshold: float = DELAY_THRESHOLD)
         *keys)
 
 
+def delay_totals(df: DataFrame, threshold: float = DELAY_THRESHOLD) -> DataFrame:
+    """Flights per weekday, hour, route, carrier and delay class, with their summed delay."""
+    return (with_delay_class(df, threshold=threshold)
+            .groupBy("dofW", "crsdephour", "origin", "dest", "carrier", "delayed", (F.col("depdelay") > float(threshold)).alias("longer"))
+            .agg(F.count(F.lit(1)).alias("flights"), F.sum("depdelay").alias("delay")))
+
+
+def delay_reports(totals: DataFrame) -> dict[str, DataFrame]:
+    """The exploration reports by name, added up from ``delay_totals`` instead of reading all flights for each."""
+    count = F.sum("flights").alias("count")
+    known = F.sum(F.when(F.col("delayed").isNotNull(), F.col("flights")))
+    split = F.sum(F.when(F.col("delayed").isNotNull(), F.col("flights")).otherwise(0)).alias("count")
+    out = {
+        "avg_delay_by_weekday": (totals.groupBy("dofW").agg((F.sum("delay") / known).alias("avgdelay"))
+                                 .orderBy(F.col("avgdelay").desc_nulls_last(), F.col("dofW").asc_nulls_first())),
+        "long_delays_by_origin": (totals.where("longer").groupBy("origin").agg(count)
+                                  .orderBy(F.col("count").desc(), F.col("origin").asc_nulls_first())),
+        "delay_split_by_origin": sort_report(totals.groupBy("origin", "delayed").agg(split), "origin", "delayed"),
+        "class_balance_before": sort_report(totals.groupBy("delayed").agg(count), "delayed"),
+    }
+    for name, keys in (("dest", ("dest",)), ("route", ("origin", "dest")), ("weekday", ("dofW",)), ("hour", ("crsdephour",)),
+                       ("carrier", ("carrier",))):
+        out[f"delayed_by_{name}"] = sort_report(totals.where("delayed = 1.0").groupBy(*keys, "delayed").agg(count), *keys)
+    return out
+
+
 # ---------------------------------------------------------------- predictions
 
 def predicted_totals(df: DataFrame, pred: str = "pred_dtree") -> DataFrame:

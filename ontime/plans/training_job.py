@@ -40,22 +40,6 @@ class TrainingRun:
     summary: DataFrame
 
 
-def training_reports(train: DataFrame) -> dict[str, DataFrame]:
-    """Exploration reports over the training flights, by name."""
-    out = {
-        "avg_delay_by_weekday": reports.avg_delay_by_dow(train),
-        "long_delays_by_origin": reports.long_delays_by_origin(train),
-        "delay_split_by_origin": reports.delay_split_by_origin(train),
-        "class_balance_before": reports.class_balance(train),
-        "class_balance_after": reports.class_balance(
-            stratified_sample(train.select(*FLIGHT_COLUMNS), seed=delay_model.SAMPLE_SEED).drop("delayed")),
-    }
-    for name, keys in (("dest", ("dest",)), ("route", ("origin", "dest")), ("weekday", ("dofW",)),
-                       ("hour", ("crsdephour",)), ("carrier", ("carrier",))):
-        out[f"delayed_by_{name}"] = reports.delayed_by(train, *keys)
-    return out
-
-
 def prediction_reports(scored: DataFrame) -> dict[str, DataFrame]:
     """Prediction reports over scored test flights, by name."""
     out = {}
@@ -89,7 +73,10 @@ def run_training(spark: SparkSession, train: DataFrame, test: DataFrame, train_p
     """Run the whole training job; see the module docstring."""
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        write_reports(training_reports(train), report_dir)
+        totals = reports.delay_totals(train).persist(StorageLevel.MEMORY_AND_DISK)
+        sample = stratified_sample(train.select(*FLIGHT_COLUMNS), seed=delay_model.SAMPLE_SEED).drop("delayed")
+        write_reports({**reports.delay_reports(totals), "class_balance_after": reports.class_balance(sample)}, report_dir)
+        totals.unpersist()
         model = delay_model.tune_tree(train)
         log.info("tree depth %d chosen; cross-validated accuracy by depth: %s", model.depth,
                  ", ".join(f"{d}: {a:.4f}" for d, a in model.cv_accuracy))

@@ -57,7 +57,10 @@ def stored_topic(spark: SparkSession, folder: str, name: str) -> Topic:
 
 
 def topic_at(spark: SparkSession, path: str) -> Topic:
-    """The folder topic at ``path``: a folder of message files, or one Parquet file of messages."""
+    """The topic at ``path``: a folder of message files, one Parquet file of messages, or ``kafka://host:port,host:port/name``."""
+    if path.startswith("kafka://"):
+        servers, _, name = path.removeprefix("kafka://").rpartition("/")
+        return Topic(kafka={"kafka.bootstrap.servers": servers, "subscribe": name})
     path = path.rstrip("/")
     if fs.exists(spark, path) and not fs.is_dir(spark, path):
         folder, _, name = path.rpartition("/")

@@ -60,3 +60,29 @@ def test_report_stream_command_prints_totals(spark, sf001, capsys):
     main(["report-stream", "--topic", f"{sf001}/flight_messages.parquet", "--state", f"{root}-counts", "--counts"])
     out = capsys.readouterr().out
     assert "report" in out and "messages" in out
+
+
+def test_files_are_published_scored_and_queried(spark, sf0001, capsys):
+    """The commands, each working on what the one before it wrote."""
+    root = fresh_path(spark, "cli-chain")
+    main(["clean", "--raw", f"{sf0001}/ontime_raw.parquet", "--out", f"{root}/clean"])
+    main(["training-files", "--clean", f"{root}/clean", "--out", f"{root}/files"])
+    main(["train", "--files", f"{root}/files", "--model", f"{root}/model"])
+    main(["publish", "--files", f"{root}/files/split=test", "--topic", f"{root}/flights"])
+    main(["score-stream", "--flights", f"{root}/flights", "--model", f"{root}/model", "--out", f"{root}/scored", "--state", f"{root}/state"])
+    main(["persist-stream", "--scored", f"{root}/scored", "--table", f"{root}/table"])
+    main(["alert-stream", "--topic", f"{root}/scored", "--state", f"{root}/alerts", "--remember", "30 days"])
+    capsys.readouterr()
+    main(["sql", "SELECT count(DISTINCT _id) AS n FROM flights", "--table", f"{root}/table"])
+    keys = spark.read.json(f"{root}/files/split=test").select("_id").distinct().count()
+    assert f"|{keys}|" in capsys.readouterr().out
+    for report in (["predicted_by_origin"], ["quality_metrics"], ["find_late_by_route", "ATL", "ORD"], ["find_late_by_prefix_and_day", "A", "6"]):
+        main(["report", *report, "--table", f"{root}/table"])
+        assert "+-" in capsys.readouterr().out
+
+
+def test_kafka_topics_are_named_by_address(spark):
+    from ontime.sources.topics import topic_at
+
+    topic = topic_at(spark, "kafka://one:9092,two:9092/flights")
+    assert topic.is_kafka and topic.kafka == {"kafka.bootstrap.servers": "one:9092,two:9092", "subscribe": "flights"}

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from ontime.functions.messages import SCORED_MESSAGE, parse_messages
 from ontime.operators import lookups, metrics, reports
-from ontime.operators.latest import merge_latest
 from ontime.plans import catalog
 from ontime.schemas import SCORED, SCORED_COLUMNS
 from ontime.session import fresh_path
@@ -97,7 +96,9 @@ def test_merge_keeps_base_rows_without_updates(spark):
     base = _scored(spark, [(0.0, 0.0), (1.0, 1.0)])
     upd = (_scored(spark, [(1.0, 1.0)]).withColumn("ts", F.current_timestamp())
            .withColumn("offset", F.lit(1).cast("long")).withColumn("partition", F.lit(0)))
-    merged = merge_latest(base, upd, "_id", ("ts", "offset", "partition"), SCORED_COLUMNS)
+    table = KeyedTable(spark, fresh_path(spark, "merge-test"))
+    table.upsert(upd, base=base)
+    merged = table.read()
     assert merged.count() == 2
     assert {r._id: r.pred_dtree for r in merged.collect()}["AA_2017-05-01_ATL_ORD_0"] == 1.0
 
@@ -257,3 +258,18 @@ def test_training_columns_drop_the_class_and_arrival_delay(spark, sf001):
 
     cols = training_columns(stratified_sample(read_table(spark, sf001, "train_flights"))).columns
     assert "delayed" not in cols and "arrdelay" not in cols and "depdelay" in cols
+
+
+def test_delay_reports_from_totals_equal_the_single_reports(spark, odd_dir):
+    flights = read_table(spark, odd_dir, "train_flights")
+    single = {
+        "avg_delay_by_weekday": reports.avg_delay_by_dow(flights), "long_delays_by_origin": reports.long_delays_by_origin(flights),
+        "delay_split_by_origin": reports.delay_split_by_origin(flights), "class_balance_before": reports.class_balance(flights),
+        "delayed_by_dest": reports.delayed_by(flights, "dest"), "delayed_by_route": reports.delayed_by(flights, "origin", "dest"),
+        "delayed_by_weekday": reports.delayed_by(flights, "dofW"), "delayed_by_hour": reports.delayed_by(flights, "crsdephour"),
+        "delayed_by_carrier": reports.delayed_by(flights, "carrier")}
+    added = reports.delay_reports(reports.delay_totals(flights))
+    assert set(added) == set(single)
+    for name, report in single.items():
+        assert added[name].columns == report.columns
+        assert [tuple(pytest.approx(v) if isinstance(v, float) else v for v in r) for r in report.collect()] == list(map(tuple, added[name].collect())), name
