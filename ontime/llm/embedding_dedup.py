@@ -7,8 +7,13 @@ vectors of at least the wanted similarity are ``sqrt(2 - 2 * similarity)`` apart
 at most, so if they lie in different cells, one of them is within half that
 distance of the boundary between them.  With this margin every pair meets.
 
-Within a cell, blocks of vectors are compared by matrix products in double
-precision.  A task returns one row per linked vector, never the pairs.
+A task holds a block of a cell's own vectors and lets the cell's visitors pass by,
+comparing them by matrix products in double precision.  It returns one row
+per linked vector, never the pairs.
+
+Where vectors fill many dimensions evenly, most of them are near most boundaries,
+and the number of comparisons nears that of all pairs.  Cells are therefore
+large, so that a vector is sent to few of them.
 """
 
 from __future__ import annotations
@@ -20,15 +25,16 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ontime.llm.blocks import Groups, with_block_pairs
+from ontime.llm.blocks import Groups
 from ontime.llm.components import components
 from ontime.llm.shared import stored, table
 
 SIMILARITY = 0.9
-CELL_VECTORS = 500
-MAX_CELLS = 2048
+CELL_VECTORS = 4096
+MAX_CELLS = 8192
 TRAINING_VECTORS = 200_000  # the centres are fitted to about so many vectors, chosen by hash
-BLOCK = 2048
+BLOCK = 4096  # own vectors of a cell that a task holds
+PART = 1024  # vectors compared with them at a time
 
 
 def _cells(nodes: DataFrame, count: int) -> np.ndarray:
@@ -49,74 +55,135 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _visits(nodes: DataFrame, centres: np.ndarray, similarity: float) -> DataFrame:
-    """One row per vector and cell that it belongs to or visits."""
-    margin = np.sqrt(2 - 2 * similarity) / 2
-    shared = nodes.sparkSession.sparkContext.broadcast(centres)
+class Cells:
+    """The centres, and which cells a vector belongs to or visits."""
+
+    def __init__(self, centres: np.ndarray, similarity: float) -> None:
+        self.centres, self.margin = centres, np.sqrt(2 - 2 * similarity) / 2
+
+    def near(self, vectors: np.ndarray) -> np.ndarray:
+        return vectors @ self.centres.T if len(self.centres) > 1 else np.zeros((len(vectors), 1))
 
+    def reach(self, home: np.ndarray, other: np.ndarray | slice) -> np.ndarray:
+        """How much closer to its own centre than to another one a vector may be and still visit that cell."""
+        own, others = self.centres[home], self.centres[other]
+        products = own @ others.T if isinstance(other, slice) else (own * others).sum(axis=1)
+        return self.margin * np.sqrt(np.maximum(2 - 2 * products, 0)) + 1e-7  # more than rounding can take away
+
+
+def _with_home(nodes: DataFrame, cells) -> DataFrame:
+    """Each distinct vector with the cell of its nearest centre."""
     def assign(batches):
-        c = shared.value
-        apart = np.sqrt(np.maximum(2 - 2 * c @ c.T, 0))  # between unit centres
         for batch in batches:
-            for part in (batch.slice(i, 2048) for i in range(0, batch.num_rows, 2048)):
-                if len(c) > 1:
-                    near = _matrix(part.column("vector")) @ c.T
-                    home = near.argmax(axis=1)
-                    gap = near[np.arange(len(home)), home][:, None] - near
-                    row, cell = np.nonzero(gap <= margin * apart[home] + 1e-7)  # more than rounding can take away
-                else:
-                    row = home = np.zeros(part.num_rows, int)
-                    row, cell = np.arange(part.num_rows), home
-                bounds = np.r_[0, np.cumsum(np.bincount(row, minlength=part.num_rows))].astype(np.int32)
-                visited = pa.ListArray.from_arrays(pa.array(bounds), pa.array(cell.astype(np.int32)))
+            home = [cells.value.near(_matrix(part.column("vector"))).argmax(axis=1) for part in _parts(batch)]
+            yield batch.append_column("home", pa.array(np.concatenate(home).astype(np.int32)))
+
+    return nodes.select("node", "copies", "vector").mapInArrow(assign, "node bigint, copies bigint, vector array<float>, home int")
+
+
+def _parts(batch: pa.RecordBatch) -> list[pa.RecordBatch]:
+    return [batch.slice(i, PART) for i in range(0, batch.num_rows, PART)] or [batch]
+
+
+def _visits(nodes: DataFrame, cells, blocks: np.ndarray) -> DataFrame:
+    """A row per vector and block of a cell that it belongs to or visits; ``blocks`` has each cell's number of blocks."""
+    def visit(batches):
+        for batch in batches:
+            for part in _parts(batch):
+                home, near = part.column("home").to_numpy(), cells.value.near(_matrix(part.column("vector")))
+                gap = near[np.arange(len(home)), home][:, None] - near
+                row, cell = np.nonzero(gap <= cells.value.reach(home, slice(None)))
+                own = part.column("node").to_numpy() % blocks[home]
+                # In its own cell, a vector also visits the blocks before its own, so that two blocks meet once.
+                times = np.where(cell == home[row], own[row] + 1, blocks[cell])
+                block = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+                row, cell = np.repeat(row, times), np.repeat(cell, times)
+                visitor = (cell != home[row]) | (block != own[row])
                 out = part.take(pa.array(row))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(cell.astype(np.int32)), out.column("node"), out.column("copies"), out.column("vector"),
-                     pa.array(home[row].astype(np.int32)), visited.take(pa.array(row))],
-                    ["cell", "node", "copies", "vector", "home", "visited"])
-
-    return nodes.select("node", "copies", "vector").mapInArrow(
-        assign, "cell int, node bigint, copies bigint, vector array<float>, home int, visited array<int>")
-
-
-def _compare(similarity: float):
-    def compare(group: pa.Table) -> pa.Table:
-        group = group.combine_chunks()
-        cell, low, high = (group.column(c)[0].as_py() for c in ("cell", "_low", "_high"))
-        block = group.column("_block").to_numpy()
-        order = np.argsort(group.column("node").to_numpy(), kind="stable")
-        group, block = group.take(pa.array(order)), block[order]
-        node, copies, home = (group.column(c).to_numpy() for c in ("node", "copies", "home"))
-        vectors = _matrix(group.column("vector").combine_chunks())
-        visited = group.column("visited").combine_chunks()
-        owner = np.repeat(np.arange(len(node)), np.diff(visited.offsets.to_numpy()))
-        goes = np.zeros((len(node), 1 + max(int(home.max()), int(visited.flatten().to_numpy().max()))), bool)
-        goes[owner, visited.flatten().to_numpy()] = True
-        a, b = np.flatnonzero(block == low), np.flatnonzero(block == high)
-        links, groups = np.zeros(len(node), np.int64), Groups(len(node))
-        for part in (a[i:i + 512] for i in range(0, len(a), 512)):
-            i, j = np.nonzero(vectors[part] @ vectors[b].T >= similarity)
-            i, j = part[i], b[j]
-            if low == high:
-                i, j = i[i < j], j[i < j]
-            # Two vectors that visit each other's cells meet twice; the smaller cell counts.
-            here_i, here_j = home[i] == cell, home[j] == cell
-            other = np.where(here_i, home[j], home[i])
-            twice = np.where(here_i, goes[i, other], goes[j, other])
-            keep = (here_i & here_j) | ((here_i | here_j) & (~twice | (cell < other)))
-            i, j = i[keep], j[keep]
-            links += np.bincount(i, copies[j], len(node)).astype(np.int64) + np.bincount(j, copies[i], len(node)).astype(np.int64)
-            _, first = np.unique(j, return_index=True)  # enough to connect all of them to this part
-            for x, y in zip(i[first].tolist(), j[first].tolist(), strict=True):
-                groups.merge(x, y)
-            _, first = np.unique(i, return_index=True)
-            for x, y in zip(i[first].tolist(), j[first].tolist(), strict=True):
-                groups.merge(x, y)
-            roots = groups.roots()
-            for x, y in {(int(p), int(q)) for p, q in zip(roots[i], roots[j], strict=True) if p != q}:
-                groups.merge(x, y)
-        used = links > 0
-        return pa.table({"node": node[used], "links": links[used], "root": node[groups.roots()[used]]})
+                    [pa.array(cell.astype(np.int32)), pa.array(block.astype(np.int32)), pa.array(visitor), *out.columns],
+                    ["cell", "block", "visitor", *out.schema.names])
+
+    return nodes.mapInArrow(visit, "cell int, block int, visitor boolean, node bigint, copies bigint, vector array<float>, home int")
+
+
+def _connect(groups: Groups, i: np.ndarray, j: np.ndarray) -> None:
+    """Merge the groups of all pairs; most are connected after one pair for each member."""
+    for x, y in ((i, j), (j, i)):
+        _, first = np.unique(y, return_index=True)
+        for a, b in zip(x[first].tolist(), y[first].tolist(), strict=True):
+            groups.merge(a, b)
+    roots = groups.roots()
+    apart = roots[i] != roots[j]
+    for a, b in set(zip(roots[i[apart]].tolist(), roots[j[apart]].tolist(), strict=True)):
+        groups.merge(a, b)
+
+
+class Block:
+    """Own vectors of one cell, with the links found so far."""
+
+    def __init__(self, rows: pa.Table, cells: Cells, similarity: float) -> None:
+        self.cells, self.similarity, self.cell = cells, similarity, rows.column("cell")[0].as_py()
+        self.node, self.copies = (rows.column(c).to_numpy() for c in ("node", "copies"))
+        self.vectors = _matrix(rows.column("vector").combine_chunks())
+        self.links, self.groups = np.zeros(len(self.node), np.int64), Groups(len(self.node))
+        for start in range(0, len(self.node), PART):
+            i, j = np.nonzero(self.vectors[start:start + PART] @ self.vectors.T >= similarity)
+            i, j = i[i + start != j] + start, j[i + start != j]
+            self.links += np.bincount(i, self.copies[j], len(self.node)).astype(np.int64)
+            _connect(self.groups, i, j)
+
+    def visit(self, rows: pa.RecordBatch) -> pa.RecordBatch:
+        """Links of visitors, each with one own vector that it is linked to."""
+        node, copies, home = (rows.column(c).to_numpy() for c in ("node", "copies", "home"))
+        i, j = np.nonzero(self.vectors @ _matrix(rows.column("vector")).T >= self.similarity)
+        # Two vectors that visit each other's cells meet twice; the smaller cell counts.
+        other = home[j]
+        gap = (self.vectors[i] * (self.cells.centres[self.cell] - self.cells.centres[other])).sum(axis=1)
+        twice = (other < self.cell) & (gap <= self.cells.reach(np.full(len(i), self.cell), other))
+        i, j = i[~twice], j[~twice]
+        self.links += np.bincount(i, copies[j], len(self.node)).astype(np.int64)
+        found, first, position = np.unique(j, return_index=True, return_inverse=True)
+        _connect(self.groups, i[first][position], i)
+        return _linked(node[found], np.bincount(position, self.copies[i], len(found)), self.node[i[first]])
+
+    def own_links(self) -> pa.RecordBatch:
+        used = self.links > 0
+        return _linked(self.node[used], self.links[used], self.node[self.groups.roots()[used]])
+
+
+def _linked(node: np.ndarray, links: np.ndarray, root: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(node), pa.array(links.astype(np.int64)), pa.array(root)], ["node", "links", "root"])
+
+
+def _compare(cells, similarity: float):
+    """Compare rows that come by cell and block, own vectors first."""
+    def compare(batches):
+        waiting, key, block = [], None, None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            ids = [batch.column(c).to_numpy(zero_copy_only=False) for c in ("cell", "block", "visitor")]
+            cuts = np.flatnonzero(np.any([c[1:] != c[:-1] for c in ids], axis=0)) + 1
+            for start, end in zip([0, *cuts.tolist()], [*cuts.tolist(), batch.num_rows], strict=True):
+                part, at = batch.slice(start, end - start), (ids[0][start], ids[1][start])
+                if at != key:
+                    if waiting:
+                        block = Block(pa.Table.from_batches(waiting), cells.value, similarity)
+                    if block:
+                        yield block.own_links()
+                    waiting, key, block = [], at, None
+                if not ids[2][start]:
+                    waiting.append(part)
+                    continue
+                if waiting:
+                    block, waiting = Block(pa.Table.from_batches(waiting), cells.value, similarity), []
+                if block:  # else no vector belongs here
+                    yield from map(block.visit, _parts(part))
+        if waiting:
+            block = Block(pa.Table.from_batches(waiting), cells.value, similarity)
+        if block:
+            yield block.own_links()
 
     return compare
 
@@ -148,9 +215,15 @@ def link_embeddings(vectors: DataFrame, id_column: str = "vec_id", vector: str =
     count = nodes.count()
     alone = rows.where("a is null").select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
     if count:
-        members = with_block_pairs(_visits(nodes, _cells(nodes, count), similarity), "cell", "node", BLOCK)
-        met = stored(members.groupBy("cell", "_low", "_high").applyInArrow(_compare(similarity), "node bigint, links bigint, root bigint"),
-                     "vector-links")
+        centres = _cells(nodes, count)
+        cells = nodes.sparkSession.sparkContext.broadcast(Cells(centres, similarity))
+        homes = stored(_with_home(nodes, cells), "vector-cells")
+        blocks = np.ones(len(centres), np.int64)
+        for r in homes.groupBy("home").agg(F.ceil(F.count("*") / BLOCK).alias("blocks")).collect():
+            blocks[r.home] = r.blocks
+        place = ["cell", "block"]
+        met = stored(_visits(homes, cells, blocks).repartition(4 * int(blocks.sum()), *place).sortWithinPartitions(*place, "visitor")
+                     .mapInArrow(_compare(cells, similarity), "node bigint, links bigint, root bigint"), "vector-links")
         roots = components(met.select("node", "root"))
         known = (nodes.drop("vector").join(met.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
                  .join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))

@@ -118,14 +118,15 @@ def pack_lengths(totals: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, window: int = WINDOW, end_id: int = END_ID,
-                   id_column: str = "doc_id", text: str = "text") -> DataFrame:
+                   id_column: str = "doc_id", text: str = "text", words: int | None = None) -> DataFrame:
     """One row per piece of a document: the id, ``start`` (its tokens before the
     piece), ``length``, ``ids`` (little-endian unsigned 32-bit), ``doc_tokens``
     (with the end id), ``sequence_id`` and ``offset`` within the sequence.
 
     A null or empty text holds the end id alone.  Every row is packed, also
     rows that repeat an id or have none.  Sequences have ``window`` tokens or a
-    smaller power of two.  Other columns are not read.
+    smaller power of two.  Other columns are not read.  ``words`` is the number of
+    words whose ids a worker remembers: more of them take memory and save time.
     """
     kind = docs.schema[id_column].dataType
     key_type = to_arrow_type(kind)
@@ -147,7 +148,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, window: int = WINDOW, e
             return pa.RecordBatch.from_arrays([pa.array(c) for c in out],
                                               [id_column, "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
 
-        for key, ids in encoded(batches, tokenizer_file, end_id):
+        for key, ids in encoded(batches, tokenizer_file, end_id, words):
             keys.append(key)
             parts.append(ids)
             size += len(ids)
@@ -163,5 +164,5 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, window: int = WINDOW, e
 def packed_documents(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
     """Pieces of all stored documents in windows of 2048 tokens, each with the checksum of its ids."""
     tokenizer_file = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], TOKENIZER)
-    return pack_documents(table(spark, folder, "documents"), tokenizer_file).select(
+    return pack_documents(table(spark, folder, "documents"), tokenizer_file, words=1_000_000).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

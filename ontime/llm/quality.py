@@ -18,7 +18,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ontime.llm.shared import stored, table
+from ontime.llm.shared import kept, stored, table
 from ontime.session import fresh_path
 
 TREES, DEPTH, STEP = 25, 4, 0.25
@@ -153,7 +153,12 @@ def drop_poor_documents(docs: DataFrame, labels: DataFrame, id_column: str = "do
                         label: str = "quality") -> DataFrame:
     """The rows of ``docs`` whose texts score at least ``THRESHOLD``; trained as in ``score_documents``."""
     model = train(with_statistics(docs.where(~held_out(id_column)), id_column, text), labels, id_column, label)
-    features = F.arrow_udf(lambda texts: pa.array([statistics(t.as_py() or "") for t in texts], pa.list_(pa.float64())), "array<double>")
+
+    @F.arrow_udf("array<double>")
+    def features(texts: pa.Array) -> pa.Array:
+        kept("nothing", dict)  # lets go of what earlier operators kept in this worker
+        return pa.array([statistics(t.as_py() or "") for t in texts], pa.list_(pa.float64()))
+
     return docs.where(quality_score(docs.sparkSession, model, features(F.col(text))) >= THRESHOLD)
 
 

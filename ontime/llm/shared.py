@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Hashable
+from typing import Any
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,5 +47,21 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+_KEPT: dict = {}
+
+
+def kept(key: Hashable, make: Callable[[], Any]) -> Any:
+    """What an operator's tasks keep in a Python worker, made when first needed.
+
+    A worker serves one operator after another.  It keeps the tables of the
+    latest one only, so those of earlier steps don't add up.
+    """
+    if key not in _KEPT:
+        _KEPT.clear()
+        pa.default_memory_pool().release_unused()
+        _KEPT[key] = make()
+    return _KEPT[key]
+
+
 def text_or_empty(column: str):
     return F.coalesce(F.col(column), F.lit(""))

@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 from ontime.llm.blocks import Groups, with_block_pairs
 from ontime.llm.components import components
 from ontime.llm.repeat_filter import bits_for, may_repeat, repeated_bits
-from ontime.llm.shared import stored, table
+from ontime.llm.shared import kept, stored, table
 
 GROUP_MEMBERS = 64
 BLOCK = 1024
@@ -56,15 +56,12 @@ class _WordHashes(dict):
         return value
 
 
-_HASHES = _WordHashes()
-
-
 def shingles(text: str, width: int) -> np.ndarray:
     """Sorted distinct 63-bit hashes of the runs of ``width`` words, with A-Z in lower case; of all words if fewer."""
     words = text.encode("utf-8", "replace").lower().split()
     if not words:
         return np.zeros(0, np.uint64)
-    hashes = np.fromiter(map(_HASHES.__getitem__, words), np.uint64, len(words))
+    hashes = np.fromiter(map(kept("word-hashes", _WordHashes).__getitem__, words), np.uint64, len(words))
     width = min(width, len(words))
     mixed = np.full(len(words) - width + 1, width, np.uint64)
     for i in range(width):

@@ -97,20 +97,21 @@ def read_file(path: str, wanted: Collection[int] | None = None) -> Iterator[tupl
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int = END_ID,
-                      id_column: str = "doc_id", text: str = "text") -> None:
+                      id_column: str = "doc_id", text: str = "text", words: int | None = None) -> None:
     """Encode every text and write the files and their index (``<folder>/index``) to a new folder.
 
     ``id_column`` holds integers.  Null texts are empty: they hold the end id
     alone.  Rows that repeat an id are all written, in the order of their text.
     Tasks write to ``folder`` directly, so it lies in storage that all of them
-    share.  Other columns are not read.
+    share.  Other columns are not read.  ``words`` is the number of words whose
+    ids a worker remembers: more of them take memory and save time.
     """
     fs_system, name = fs.FileSystem.from_uri(folder)
     fs_system.create_dir(name)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file = f"{uuid.uuid4().hex}.zst"
-        count, tokens = write_file(f"{folder}/{file}", encoded(batches, tokenizer_file, end_id))
+        count, tokens = write_file(f"{folder}/{file}", encoded(batches, tokenizer_file, end_id, words))
         yield pa.RecordBatch.from_pylist([{"part": TaskContext.get().partitionId(), "file": file,
                                            "documents": count, "tokens": tokens}])
 
@@ -154,6 +155,6 @@ def document_tokens(spark: SparkSession, folder: str, tokenizer_folder: str | No
     """Write all stored documents to token files and return what the files hold for each document."""
     tokenizer_file = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], TOKENIZER)
     files = fresh_path(spark, "token-files")
-    write_token_files(table(spark, folder, "documents"), files, tokenizer_file)
+    write_token_files(table(spark, folder, "documents"), files, tokenizer_file, words=600_000)
     return read_token_files(spark, files).select(
         "doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))

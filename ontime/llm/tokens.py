@@ -9,7 +9,6 @@ treats them alike.  Other tokenizers encode each text directly.
 
 from __future__ import annotations
 
-import functools
 import os
 import re
 import string
@@ -20,8 +19,10 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 
+from ontime.llm.shared import kept
+
 MARK = "\x01"  # stands between words that are encoded together
-MAX_WORDS = 200_000
+MAX_WORDS = 200_000  # remembered by a worker, unless more are asked for; a million words take about 300 MB
 SLICE_CHARS = 1 << 20
 SPACE = re.compile(r"\s")  # what str.split() splits at
 
@@ -62,7 +63,8 @@ class _Lists:
 
 
 class TextEncoder:
-    def __init__(self, path: str) -> None:
+    def __init__(self, path: str, words: int | None = None) -> None:
+        self._most = words or MAX_WORDS
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -86,7 +88,7 @@ class TextEncoder:
     def _forget(self) -> None:
         """Keep the half of the words that is used most; many others never come back."""
         names, ids = list(self._words), self._word_ids
-        kept = np.sort(np.argsort(-self._uses, kind="stable")[:MAX_WORDS // 2])
+        kept = np.sort(np.argsort(-self._uses, kind="stable")[:self._most // 2])
         self._words, self._word_ids, self._uses = _Words(), _Lists(), self._uses[kept] // 2
         self._words.update((names[k], i) for i, k in enumerate(kept.tolist()))
         self._word_ids.extend(*ids.take(kept))
@@ -155,9 +157,9 @@ class TextEncoder:
         """The ids of texts, word by word.  Words are forgotten only here, before any is numbered."""
         if not texts:
             return []
-        if len(self._words) > MAX_WORDS:
+        if len(self._words) > self._most:
             self._forget()
-        if len(self._stems) > MAX_WORDS:
+        if len(self._stems) > self._most:
             self._stems, self._stem_ids = _Words(), _Lists()
         numbers = []
         for text in texts:
@@ -182,15 +184,12 @@ def _slices(text: str) -> Iterator[str]:
         start = end
 
 
-@functools.lru_cache(maxsize=1)
-def encoder(path: str) -> TextEncoder:
-    """One encoder per Python worker."""
-    return TextEncoder(path)
-
+def encoded(batches: Iterator[pa.RecordBatch], path: str, end_id: int, words: int | None = None) -> Iterator[tuple[int | None, np.ndarray]]:
+    """Id and token ids of each row of (id, text) batches, with the end id appended; a null text is empty.
 
-def encoded(batches: Iterator[pa.RecordBatch], path: str, end_id: int) -> Iterator[tuple[int | None, np.ndarray]]:
-    """Id and token ids of each row of (id, text) batches, with the end id appended; a null text is empty."""
-    encode = encoder(path).encode
+    A worker keeps its encoder, which remembers up to ``words`` words, for the tasks that follow.
+    """
+    encode = kept(("encoder", path, words), lambda: TextEncoder(path, words)).encode
     keys, texts, size = [], [], 0
     for batch in batches:
         for key, text in zip(batch.column(0), batch.column(1), strict=True):
