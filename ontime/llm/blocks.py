@@ -10,8 +10,11 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ontime.llm.shared import stored
 
-def with_block_pairs(rows: DataFrame, group: str, node: str | Column, size: int, members: DataFrame | None = None) -> DataFrame:
+
+def with_block_pairs(rows: DataFrame, group: str, node: str | Column, size: int, counts: DataFrame | None = None,
+                     load: Column | None = None) -> DataFrame:
     """Repeat each row for every pair of blocks that it takes part in.
 
     Adds ``_low`` and ``_high``, the pair's blocks, and ``_block``, the row's
@@ -19,14 +22,16 @@ def with_block_pairs(rows: DataFrame, group: str, node: str | Column, size: int,
     by group and pair; otherwise Spark could keep all pairs of a large group in
     the task that joined its count.
 
-    Where a row stands for several members, ``members`` has the group of each
-    one to count.  The counts of large groups are few and then broadcast, so
-    that ``rows`` are shuffled only once.
+    ``load`` is a row's share of a block that is full with ``size`` rows of load
+    1; by default every row counts as 1.  Where a row stands for several
+    members, ``counts`` has the ``members`` of each group instead.  Only groups
+    with several blocks are stored and joined: while they are few, Spark sees
+    their size and broadcasts them, so that ``rows`` are shuffled only once.
     """
-    counts = (rows if members is None else members).groupBy(group).agg(F.ceil(F.count("*") / size).cast("int").alias("_blocks")).where("_blocks > 1")
-    if members is not None:
-        counts = F.broadcast(counts)
-    return (rows.join(counts, group, "left").withColumn("_blocks", F.coalesce("_blocks", F.lit(1)))
+    if counts is None:
+        counts = rows.groupBy(group).agg(F.sum(F.lit(1) if load is None else load).alias("members"))
+    large = counts.select(group, F.ceil(F.col("members") / size).cast("int").alias("_blocks")).where("_blocks > 1")
+    return (rows.join(stored(large, "large-groups"), group, "left").withColumn("_blocks", F.coalesce("_blocks", F.lit(1)))
             .withColumn("_block", F.pmod(F.xxhash64(F.lit("block"), node), "_blocks").cast("int"))
             .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
             .withColumn("_low", F.least("_block", "_other")).withColumn("_high", F.greatest("_block", "_other"))

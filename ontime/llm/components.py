@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ontime.llm.shared import stored
+from ontime.llm.shared import join_hub, stored
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -15,7 +15,7 @@ def components(links: DataFrame) -> DataFrame:
     first every node's larger neighbours, then its smaller ones, are linked to
     the smallest node around it.  The number of rounds grows with the logarithm
     of the longest path.  Minima are taken within tasks before the shuffle, and
-    the joins are left to adaptive execution, which splits a hub's rows.
+    adaptive execution can split a hub's rows in the joins.
     """
     a, b = (F.col(f"`{c}`") for c in links.columns)
     edges = stored(links.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("root"))
@@ -25,8 +25,8 @@ def components(links: DataFrame) -> DataFrame:
         before = now
         both = edges.union(edges.select("root", "node"))
         low = both.groupBy("node").agg(F.min("root").alias("low")).select("node", F.least("node", "low").alias("low"))
-        large = both.join(low, "node").where("root > node").select(F.col("root").alias("node"), F.col("low").alias("root"))
+        large = join_hub(both, low, "node").where("root > node").select(F.col("root").alias("node"), F.col("low").alias("root"))
         low = large.groupBy("node").agg(F.min("root").alias("low"))
-        small = large.join(low, "node").where("root != low").select(F.col("root").alias("node"), F.col("low").alias("root"))
+        small = join_hub(large, low, "node").where("root != low").select(F.col("root").alias("node"), F.col("low").alias("root"))
         edges = stored(small.union(low).distinct(), "links")
     return edges

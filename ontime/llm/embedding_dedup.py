@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from ontime.llm.blocks import Groups
 from ontime.llm.components import components
-from ontime.llm.shared import stored, table
+from ontime.llm.shared import join_hub, stored, table
 
 SIMILARITY = 0.9
 CELL_VECTORS = 4096
@@ -228,7 +228,7 @@ def link_embeddings(vectors: DataFrame, id_column: str = "vec_id", vector: str =
         known = (nodes.drop("vector").join(met.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
                  .join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
         smallest = known.groupBy("root").agg(F.min("id").alias("component_id"))
-        known = stored(known.join(smallest, "root").select("a", "b", "component_id",
+        known = stored(join_hub(known, smallest, "root").select("a", "b", "component_id",
                                                            (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")),
                        "vector-groups")
         alone = alone.unionByName(rows.where("a is not null").join(known, ["a", "b"]).select("id", "n_links", "component_id"))

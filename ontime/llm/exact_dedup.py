@@ -57,12 +57,13 @@ def drop_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "tex
     Rows are combined within each task before the shuffle, so a text that
     fills much of the table is sent once per task.
     """
-    rows = docs.withColumn("_digest", text_digest(text))
+    # Whole rows in one column, so that no column of theirs can clash with a helper.
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("_row"), text_digest(text).alias("_digest"))
     unique, maybe = _split(rows, stored(rows.select("_digest"), "digests"))
-    row = F.struct(*(F.col(f"`{c}`") for c in docs.columns))
-    order = F.struct(F.isnull(id_column), F.col(id_column), F.xxhash64(*(F.col(f"`{c}`") for c in docs.columns)))
-    first = maybe.groupBy("_digest").agg(F.min_by(row, order).alias("_row")).select("_row.*")
-    return unique.drop("_digest").unionByName(first)
+    own_id = F.col("_row")[id_column]
+    order = F.struct(F.isnull(own_id), own_id, F.xxhash64("_row"))
+    first = maybe.groupBy("_digest").agg(F.min_by("_row", order).alias("_row"))
+    return unique.select("_row.*").unionByName(first.select("_row.*"))
 
 
 def document_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -95,6 +96,20 @@ def _blocks(planes: dict[int, tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.Rec
             ["block", "once", "twice"])
 
 
+def marked_among(df: DataFrame, plane: np.ndarray, hashes_column: Column) -> Column:
+    """Each array without the hashes that are not in the filter; the plane is broadcast."""
+    shared = df.sparkSession.sparkContext.broadcast(plane)
+
+    @F.arrow_udf("array<bigint>")
+    def among(lists: pa.Array) -> pa.Array:
+        values, bits = lists.flatten(), len(shared.value) * 8
+        found = np.logical_and.reduce([_has_bits(shared.value, p) for p in _positions(values.to_numpy(zero_copy_only=False), bits)])
+        ends = np.r_[0, np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False))]
+        return pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(found)][ends].astype(np.int32)), values.filter(pa.array(found)))
+
+    return among(hashes_column)
+
+
 def may_repeat(df: DataFrame, plane: np.ndarray, hash_column: Column) -> Column:
     """Whether each hash may occur more than once; the plane is broadcast."""
     shared = df.sparkSession.sparkContext.broadcast(plane)

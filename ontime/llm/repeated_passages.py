@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from ontime.llm.blocks import with_block_pairs
 from ontime.llm.repeat_filter import _has_bits, _positions, bits_for, repeated_bits
-from ontime.llm.shared import stored, table, text_or_empty
+from ontime.llm.shared import join_hub, stored, table, text_or_empty
 from ontime.llm.suffixes import repeated_starts
 
 LENGTH = 200
@@ -195,7 +195,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = LENGTH, id_column: s
     several = distinct.groupBy("minimizer").count().where("count > 1").select("minimizer")
     unit = ["minimizer", "_low", "_high"]
     # Strings that a stretch shares with others matter only if it has no copy itself, but copies count as the others.
-    parts = (with_block_pairs(distinct.select(*own, "text").join(several, "minimizer", "left_semi"), "minimizer", "digest", BLOCK)
+    parts = (with_block_pairs(join_hub(distinct.select(*own, "text"), several, "minimizer"), "minimizer", "digest", BLOCK)
              .repartition(*unit).sortWithinPartitions(*unit).select(*unit, "digest", "text")
              .mapInArrow(_compare(length), "minimizer bigint, digest bigint, first bigint, last bigint"))
     copied = distinct.where("copies > 1").select(*own, F.lit(0).cast("long").alias("first"), F.col("strings").alias("last"))

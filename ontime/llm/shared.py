@@ -47,6 +47,26 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def join_hub(rows: DataFrame, summary: DataFrame, key: str) -> DataFrame:
+    """Join ``rows`` with a summary that has one row for each value of the bigint ``key``.
+
+    One value may hold much of ``rows``.  Adaptive execution splits such a
+    partition only where the join itself shuffles both sides, and an aggregate
+    by the same key needs no shuffle of its own.  Joining on the key's
+    complement makes Spark shuffle both.
+    """
+    summary = summary.withColumn("_complement", F.bitwise_not(key)).drop(key)
+    return rows.join(summary, F.bitwise_not(rows[key]) == summary["_complement"]).drop("_complement")
+
+
+def unused(name: str, df: DataFrame) -> str:
+    """``name``, lengthened until ``df`` has no such column."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 _KEPT: dict = {}
 
 

@@ -10,6 +10,7 @@ reaches a threshold.  The steps:
    out of the prefixes.
 3. Sets with the same prefix and size form a group, which takes part in the
    join once per shingle of its prefix.
+   Shingles that only one set has can't link anything and are left out.
 4. Groups that share a shingle and are near enough in size are expanded, and
    their members compared by parity sketches: bit strings whose difference is
    a lower bound of the sets' difference, so no link is lost.  The groups of a
@@ -35,11 +36,12 @@ from pyspark.sql import functions as F
 
 from ontime.llm.blocks import Groups, with_block_pairs
 from ontime.llm.components import components
-from ontime.llm.repeat_filter import bits_for, may_repeat, repeated_bits
-from ontime.llm.shared import kept, stored, table
+from ontime.llm.repeat_filter import bits_for, marked_among, may_repeat, repeated_bits
+from ontime.llm.shared import join_hub, kept, stored, table, unused
 
 GROUP_MEMBERS = 64
-BLOCK = 1024
+BLOCK = 1024  # sets of a cluster that are compared at a time
+BLOCK_SHINGLES = 1 << 22  # and the shingles that they have together
 POSTING_BLOCK = 4096  # members of one shingle in a block
 LIST_MEMBERS = 1 << 16  # members of postings that are compared at a time
 POSTING_BITS = 2048  # a long text has many postings, each with its sketch; shorter sketches only let more pairs through to step 5
@@ -249,16 +251,23 @@ def _possible_links(percent: int):
 
 
 def _postings(sets: DataFrame) -> DataFrame:
-    """Groups of sets with the same prefix and size, once per shingle of the prefix and pair of blocks."""
+    """Groups of sets with the same prefix and size, once per shingle of the prefix and pair of blocks.
+
+    Most shingles belong to one set.  They are told apart by bare counts, so
+    that sketches are only shuffled with shingles that several sets have.
+    """
+    counts = stored(sets.select(F.explode("prefix").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("members"))
+                    .where("members > 1"), "shared-shingles")
+    plane = repeated_bits(counts.select("shingle"), bits_for(counts.count()), "once")
     # Large groups are divided, so that a posting has few members.
     prefix = F.xxhash64("size", "prefix")
     large = sets.groupBy(prefix.alias("same")).agg(F.ceil(F.count("*") / GROUP_MEMBERS).alias("parts")).where("parts > 1")
     groups = (sets.withColumn("same", prefix).join(large, "same", "left")
               .withColumn("part", F.coalesce(F.pmod(F.xxhash64("node"), "parts"), F.lit(0)))
               .groupBy("same", "size", "part").agg(F.first("prefix").alias("prefix"), F.collect_list(F.struct("node", "sketch")).alias("own")))
-    postings = groups.select(F.explode("prefix").alias("shingle"), "size", F.size("own").alias("members"),
+    postings = groups.select(F.explode(marked_among(groups, plane, F.col("prefix"))).alias("shingle"), "size", F.size("own").alias("members"),
                              F.col("own.node").alias("nodes"), F.col("own.sketch").alias("sketches"))
-    return with_block_pairs(postings, "shingle", F.array_min("nodes"), POSTING_BLOCK, sets.select(F.explode("prefix").alias("shingle")))
+    return with_block_pairs(postings, "shingle", F.array_min("nodes"), POSTING_BLOCK, counts)
 
 
 def _verified_links(percent: int):
@@ -314,12 +323,13 @@ def link_rows(docs: DataFrame, width: int, percent: int, id_column: str = "doc_i
     texts = keyed.select("key", "text").where(may_repeat(keyed, plane, F.col("key"))).join(wanted, "key")
     near_sets = (describe(texts, width, percent, np.zeros(0, np.uint64), True).where("digest = own")
                  .select("cluster", "node", "size", "sketch", "shingles"))
-    blocks = with_block_pairs(stored(near_sets, "near-shingles"), "cluster", "node", BLOCK)
+    blocks = with_block_pairs(stored(near_sets, "near-shingles"), "cluster", "node", BLOCK,
+                              load=F.greatest(F.lit(1.0), F.col("size") * BLOCK / BLOCK_SHINGLES))
     links = blocks.groupBy("cluster", "_low", "_high").applyInArrow(_verified_links(percent), "node bigint, root bigint")
 
     known = sets.select("digest", "node", "first").join(components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = known.groupBy("root").agg(F.min("first").alias("least"))
-    named = stored(known.join(smallest, "root").select("digest", "least"), "document-groups")
+    named = stored(join_hub(known, smallest, "root").select("digest", "least"), "document-groups")
     alone = rows.where("size = 0").select("id", "key", F.col("size").alias("n_shingles"), F.col("id").alias("component_id"),
                                           F.lit(True).alias("kept"))
     return (rows.where("size > 0").join(named, "digest")
@@ -345,8 +355,9 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_
     Rows without words stay.  Rows that repeat both id and text stay or go
     together, so drop exact duplicates first.
     """
-    dropped = stored(link_rows(docs, width, percent, id_column, text).where("not kept").select(F.col("key").alias("_key")).distinct(), "dropped")
-    return docs.withColumn("_key", F.xxhash64(id_column, text)).join(dropped, "_key", "left_anti").select(*(f"`{c}`" for c in docs.columns))
+    key = unused("_key", docs)
+    dropped = stored(link_rows(docs, width, percent, id_column, text).where("not kept").select(F.col("key").alias(key)).distinct(), "dropped")
+    return docs.withColumn(key, F.xxhash64(id_column, text)).join(dropped, key, "left_anti").select(*(f"`{c}`" for c in docs.columns))
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
