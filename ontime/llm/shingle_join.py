@@ -320,7 +320,8 @@ def link_rows(docs: DataFrame, width: int, percent: int, id_column: str = "doc_i
     wanted = stored(near.join(sets.select("node", "first.key", F.col("digest").alias("own")), "node"), "near-sets")
     # Most texts have no near copy; a Bloom filter keeps them out of the shuffle.
     plane = repeated_bits(wanted.select("key"), bits_for(wanted.count()), "once")
-    texts = keyed.select("key", "text").where(may_repeat(keyed, plane, F.col("key"))).join(wanted, "key")
+    # Stored, as a stage with two Python functions would need twice the workers, and their memory.
+    texts = stored(keyed.select("key", "text").where(may_repeat(keyed, plane, F.col("key"))).join(wanted, "key"), "near-texts")
     near_sets = (describe(texts, width, percent, np.zeros(0, np.uint64), True).where("digest = own")
                  .select("cluster", "node", "size", "sketch", "shingles"))
     blocks = with_block_pairs(stored(near_sets, "near-shingles"), "cluster", "node", BLOCK,
