@@ -13,16 +13,17 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ontime.functions.columns import delay_class, flight_id
+from ontime.functions.columns import delay_class, flight_id, utc_day
 from ontime.functions.messages import (FLIGHT_MESSAGE, SCORED_MESSAGE, encode_messages,
                                        parse_messages, reject_messages)
 from ontime.ml import features as ml_features
 from ontime.ml import model as delay_model
+from ontime.ml import rules
 from ontime.ml.sampling import stratified_sample as hash_stratified_sample
-from ontime.operators import cleaning, lookups, metrics, reports
+from ontime.operators import cleaning, connections, drift, lookups, metrics, reports
 from ontime.operators.history import with_recent_delays
 from ontime.operators.partitioning import spread
-from ontime.plans import backtest, cleaning_job, scoring_job, stream_jobs, training_files, training_job
+from ontime.plans import backtest, cleaning_job, outcomes, recovery, retraining, scoring_job, stream_jobs, training_files, training_job
 from ontime.plans.project_run import run_project
 from ontime.schemas import SCORED_COLUMNS
 from ontime.session import fresh_path
@@ -124,6 +125,19 @@ def backtest_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest.backtest_by_month(cleaning.clean_flights(read_table(spark, data_dir, "ontime_raw")), fresh_path(spark, "backtest"))
 
 
+def missed_connections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per airport and carrier of the raw export: same-airline connections, and those that late arrivals broke."""
+    return connections.missed_connections(read_table(spark, data_dir, "ontime_raw"))
+
+
+def fill_in_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict the export's scheduled flights, store them, then enter which were late; return the stored flights."""
+    raw, table = read_table(spark, data_dir, "ontime_raw"), KeyedTable(spark, fresh_path(spark, "outcomes"))
+    outcomes.store_predictions(table, outcomes.scheduled_flights(raw), _tuned(spark, data_dir))
+    outcomes.enter_outcomes(table, cleaning.to_flight_records(cleaning.clean_flights(raw)))
+    return table.read().select("_id", "label", "pred_dtree")
+
+
 def export_to_delay_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The project end to end on the raw export: stored flights per origin, late, predicted late and predicted correctly."""
     return run_project(spark, read_table(spark, data_dir, "ontime_raw"), fresh_path(spark, "project"))
@@ -322,6 +336,18 @@ def quarantine_bad_scored_messages(spark: SparkSession, data_dir: str) -> DataFr
     return reject_messages(_messages(spark, data_dir, "scored_messages"), SCORED_MESSAGE)
 
 
+def recover_rejected_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair quarantined flight messages, publish them again and return their records; the rest stays in quarantine."""
+    folder = fresh_path(spark, "recovery")
+    return recovery.recover_flights(quarantine_bad_messages(spark, data_dir), _flights(spark, data_dir), Topic(path=f"{folder}/flights_topic"), folder)
+
+
+def drift_since_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and model feature: how far the flights that arrived for scoring are from the training flights."""
+    arrived = parse_flight_messages(spark, data_dir).withColumn("day", utc_day("ts"))
+    return drift.feature_drift(arrived, _flights(spark, data_dir))
+
+
 def encode_scored_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored scored flight as the JSON message the scorer publishes."""
     scored = _scored(spark, data_dir)
@@ -428,6 +454,24 @@ def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     return _tuned(spark, data_dir).importances(spark)
 
 
+def delay_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tuned tree as rules, with the test flights that meet each and how many of these were late."""
+    return rules.delay_rules(_tuned(spark, data_dir), _flights(spark, data_dir, "test_flights"))
+
+
+def choose_alert_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What announcing test flights as late from each predicted probability on would catch; the best choice is marked."""
+    return rules.alert_thresholds(score_holdout_flights(spark, data_dir))
+
+
+def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retrain on training and test flights; replace the saved model if the new one predicts the newest flights better."""
+    train = _flights(spark, data_dir)
+    saved = _tuned(spark, data_dir).save(fresh_path(spark, "promoted-model"))
+    newest = retraining.newest_flights(_messages(spark, data_dir, "flight_messages"))
+    return retraining.retrain_and_promote(saved, train, train.unionByName(_flights(spark, data_dir, "test_flights")), newest)
+
+
 def train_delay_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training job end to end; returns its one-row summary."""
     run = training_job.run_training(
