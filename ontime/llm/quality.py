@@ -18,7 +18,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ontime.llm.shared import kept, stored, table
+from ontime.llm.shared import kept, releasing, stored, table
 from ontime.session import fresh_path
 
 TREES, DEPTH, STEP = 25, 4, 0.25
@@ -57,7 +57,7 @@ def with_statistics(docs: DataFrame, id_column: str = "doc_id", text: str = "tex
                 [batch.column(0), pa.array([statistics(t.as_py() or "") for t in batch.column(1)], pa.list_(pa.float64()))],
                 [id_column, "features"])
 
-    return docs.select(id_column, text).mapInArrow(describe, f"`{id_column}` {kind}, features array<double>")
+    return docs.select(id_column, text).mapInArrow(releasing(describe), f"`{id_column}` {kind}, features array<double>")
 
 
 @dataclass(frozen=True)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Hashable
+import ctypes
+from collections.abc import Callable, Hashable, Iterator
 from typing import Any
 
 import pyarrow as pa
@@ -70,6 +71,23 @@ def unused(name: str, df: DataFrame) -> str:
 _KEPT: dict = {}
 
 
+def release_memory() -> None:
+    """Hand memory that this worker has freed back to the system; both Arrow and the C library hold on to it."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # in the GNU C library only
+    if trim:
+        trim(0)
+
+
+def releasing(run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """``run`` for ``mapInArrow``, after which the worker waits for its next task without the memory of this one."""
+    def run_and_release(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        release_memory()
+
+    return run_and_release
+
+
 def kept(key: Hashable, make: Callable[[], Any]) -> Any:
     """What an operator's tasks keep in a Python worker, made when first needed.
 
@@ -78,7 +96,7 @@ def kept(key: Hashable, make: Callable[[], Any]) -> Any:
     """
     if key not in _KEPT:
         _KEPT.clear()
-        pa.default_memory_pool().release_unused()
+        release_memory()
         _KEPT[key] = make()
     return _KEPT[key]
 

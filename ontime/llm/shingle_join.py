@@ -37,7 +37,7 @@ from pyspark.sql import functions as F
 from ontime.llm.blocks import Groups, with_block_pairs
 from ontime.llm.components import components
 from ontime.llm.repeat_filter import bits_for, marked_among, may_repeat, repeated_bits
-from ontime.llm.shared import join_hub, kept, stored, table, unused
+from ontime.llm.shared import join_hub, kept, releasing, stored, table, unused
 
 GROUP_MEMBERS = 64
 BLOCK = 1024  # sets of a cluster that are compared at a time
@@ -147,7 +147,7 @@ def describe(docs: DataFrame, width: int, percent: int, frequent: np.ndarray, wh
                 [*(f.name for f in kept), "size", "digest", "sketch", "shingles"])
 
     columns = [f"`{f.name}` {f.dataType.simpleString()}" for f in kept]
-    return docs.mapInArrow(run, ", ".join([*columns, "size bigint, digest binary, sketch binary, shingles array<bigint>"]))
+    return docs.mapInArrow(releasing(run), ", ".join([*columns, "size bigint, digest binary, sketch binary, shingles array<bigint>"]))
 
 
 def frequent_shingles(docs: DataFrame, width: int) -> np.ndarray:
@@ -272,6 +272,7 @@ def _postings(sets: DataFrame) -> DataFrame:
 
 def _verified_links(percent: int):
     def verify(group: pa.Table) -> pa.Table:
+        kept("near-links", dict)  # words are not needed any more
         low, high = group.column("_low")[0].as_py(), group.column("_high")[0].as_py()
         node = group.column("node").to_numpy()
         names, order = np.unique(node, return_index=True)
@@ -313,7 +314,7 @@ def link_rows(docs: DataFrame, width: int, percent: int, id_column: str = "doc_i
         F.first("sketch").alias("sketch"), F.first("shingles").alias("prefix")), "distinct-sets")
 
     possible = (_postings(sets).sortWithinPartitions("shingle", "_low", "_high", "size")
-                .mapInArrow(_possible_links(percent), "node bigint, root bigint"))
+                .mapInArrow(releasing(_possible_links(percent)), "node bigint, root bigint"))
     near = components(possible)
     near = near.union(near.select("root", "root").distinct()).toDF("node", "cluster")
 
