@@ -11,6 +11,8 @@ reaches a threshold.  The steps:
 3. Sets with the same prefix and size form a group, which takes part in the
    join once per shingle of its prefix.
    Shingles that only one set has can't link anything and are left out.
+   A long set takes part in slices, the ranges of its hashes: of two linked
+   sets, at least one pair of slices reaches the threshold as well.
 4. Groups that share a shingle and are near enough in size are expanded, and
    their members compared by parity sketches: bit strings whose difference is
    a lower bound of the sets' difference, so no link is lost.  The groups of a
@@ -44,7 +46,7 @@ BLOCK = 1024  # sets of a cluster that are compared at a time
 BLOCK_SHINGLES = 1 << 22  # and the shingles that they have together
 POSTING_BLOCK = 4096  # members of one shingle in a block
 LIST_MEMBERS = 1 << 16  # members of postings that are compared at a time
-POSTING_BITS = 2048  # a long text has many postings, each with its sketch; shorter sketches only let more pairs through to step 5
+POSTING_BITS = 2048  # of a sketch at most, as a long text has many postings, each with one; sets that need more are sliced
 FREQUENT_SAMPLE = 4000  # documents, chosen by hash, in which frequent shingles are looked for
 MAX_WORDS = 1 << 17  # hashes of words that a worker remembers
 LATE = np.uint64(1 << 63)
@@ -90,6 +92,20 @@ def _sketch(values: np.ndarray, bits: int) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8), bitorder="little")
 
 
+def _slices(values: np.ndarray, percent: int) -> Iterator[tuple[int, np.ndarray]]:
+    """A sorted set in slices that a sketch of ``POSTING_BITS`` can tell apart: how many there are, and the values of each.
+
+    Sets in reach of one another must be sliced alike, so a set is sliced for
+    each size from the smallest it may link to up to its own.
+    """
+    count, most = (max(1, _sketch_bits(n, percent) // POSTING_BITS) for n in (-(-percent * len(values) // 100), len(values)))
+    while count <= most:
+        bounds = np.searchsorted(values >> np.uint64(64 - count.bit_length()), np.arange(count + 1, dtype=np.uint64))
+        for i in np.flatnonzero(np.diff(bounds)).tolist():
+            yield count, values[bounds[i]:bounds[i + 1]]
+        count *= 2
+
+
 class Members:
     """Sets with their sizes and sketches; tells which pairs may link."""
 
@@ -124,37 +140,48 @@ class Members:
 
 
 def describe(docs: DataFrame, width: int, percent: int, frequent: np.ndarray, whole: bool) -> DataFrame:
-    """``text`` replaced by its set's size, digest, sketch and prefix, or by the whole set."""
+    """``text`` replaced by its set's size, digest and ``slices``, each with its size, sketch and prefix.
+
+    With ``whole``, the only slice has the whole set in place of a prefix.
+    """
     kept = [f for f in docs.schema.fields if f.name != "text"]
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, digests, sketches, values = [], [], [], []
+            sizes, digests, ends, lengths, sketches, values = [], [], [0], [], [], []
             for text in batch.column("text"):
                 own = shingles(text.as_py() or "", width)
-                n = len(own)
-                sizes.append(n)
+                sizes.append(len(own))
                 digests.append(xxhash.xxh3_128_digest(own.tobytes()))
-                bits = _sketch_bits(n, percent)
-                sketches.append(_sketch(own, bits if whole else min(bits, POSTING_BITS)).tobytes())
-                values.append(own if whole else _ordered(own, shared.value)[:n + percent * -n // 100 + 1 if n else 0])
+                for count, some in [(1, own)] if whole else _slices(own, percent):
+                    n = len(some)
+                    lengths.append(n)
+                    bits = _sketch_bits(n, percent)
+                    sketches.append(_sketch(some, bits if whole else min(bits, POSTING_BITS)).tobytes())
+                    # Shifted by the count, so that only sets that are sliced alike meet.
+                    values.append(some if whole else _ordered(some, shared.value)[:n + percent * -n // 100 + 1] + np.uint64(count - 1))
+                ends.append(len(lengths))
             bounds = np.r_[0, np.cumsum([len(v) for v in values])].astype(np.int32)
             flat = np.concatenate(values).view(np.int64) if values else np.zeros(0, np.int64)
+            slices = pa.StructArray.from_arrays(
+                [pa.array(lengths, pa.int64()), pa.array(sketches, pa.binary()), pa.ListArray.from_arrays(pa.array(bounds), pa.array(flat))],
+                ["size", "sketch", "shingles"])
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(f.name) for f in kept), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
-                 pa.array(sketches, pa.binary()), pa.ListArray.from_arrays(pa.array(bounds), pa.array(flat))],
-                [*(f.name for f in kept), "size", "digest", "sketch", "shingles"])
+                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), slices)],
+                [*(f.name for f in kept), "size", "digest", "slices"])
 
     columns = [f"`{f.name}` {f.dataType.simpleString()}" for f in kept]
-    return docs.mapInArrow(releasing(run), ", ".join([*columns, "size bigint, digest binary, sketch binary, shingles array<bigint>"]))
+    return docs.mapInArrow(releasing(run), ", ".join([*columns, "size bigint, digest binary",
+                                                      "slices array<struct<size: bigint, sketch: binary, shingles: array<bigint>>>"]))
 
 
 def frequent_shingles(docs: DataFrame, width: int) -> np.ndarray:
     """Shingles in at least 1 of 200 documents of a bounded sample; they only affect the order."""
     step = -(-docs.count() // FREQUENT_SAMPLE) or 1
     sample = docs.where(F.pmod("key", F.lit(step)) == 0).select("text")
-    found = (describe(sample, width, 90, np.zeros(0, np.uint64), True).select(F.explode("shingles").alias("shingle"))
+    found = (describe(sample, width, 90, np.zeros(0, np.uint64), True).select(F.explode(F.flatten("slices.shingles")).alias("shingle"))
              .groupBy("shingle").count().where(F.col("count") >= max(3, FREQUENT_SAMPLE // 200)).select("shingle"))
     return np.sort(np.array([r.shingle for r in found.collect()], np.int64).view(np.uint64))
 
@@ -188,8 +215,11 @@ def _possible_links(percent: int):
         rows = rows.filter(pa.array(np.r_[False, next_near] | np.r_[next_near, False] | (rows.column("members").to_numpy() > 1)))
         sizes, counts, block, low, high = (rows.column(c).to_numpy() for c in ("size", "members", "_block", "_low", "_high"))
         node = np.fromiter(chain.from_iterable(rows.column("nodes").to_pylist()), np.int64, int(counts.sum()))
-        names, first, code = np.unique(node, return_index=True, return_inverse=True)
         every = list(chain.from_iterable(rows.column("sketches").to_pylist()))
+        # Each slice of a set is a member of its own, told apart by the first 64 bits of its sketch.
+        own, head = (np.unique(v, return_inverse=True)[1] for v in (node, np.frombuffer(b"".join(s[:8] for s in every), np.int64)))
+        _, first, code = np.unique(own * len(node) + head, return_index=True, return_inverse=True)
+        names = node[first]
         members = Members(np.repeat(sizes, counts)[first], [every[i] for i in first.tolist()], percent)
         groups = Groups(len(names))
         at = np.r_[0, np.cumsum(counts)]
@@ -251,7 +281,7 @@ def _possible_links(percent: int):
 
 
 def _postings(sets: DataFrame) -> DataFrame:
-    """Groups of sets with the same prefix and size, once per shingle of the prefix and pair of blocks.
+    """Groups of sets, or slices of them, with the same prefix and size, once per shingle of the prefix and pair of blocks.
 
     Most shingles belong to one set.  They are told apart by bare counts, so
     that sketches are only shuffled with shingles that several sets have.
@@ -310,10 +340,11 @@ def link_rows(docs: DataFrame, width: int, percent: int, id_column: str = "doc_i
     frequent = frequent_shingles(keyed, width)
     rows = stored(describe(keyed, width, percent, frequent, False).withColumn("row", F.monotonically_increasing_id()), "shingle-sets")
     sets = stored(rows.where("size > 0").groupBy("digest").agg(
-        F.min("row").alias("node"), F.min(F.struct(F.isnull("id").alias("last"), "id", "key")).alias("first"), F.first("size").alias("size"),
-        F.first("sketch").alias("sketch"), F.first("shingles").alias("prefix")), "distinct-sets")
+        F.min("row").alias("node"), F.min(F.struct(F.isnull("id").alias("last"), "id", "key")).alias("first"),
+        F.first("slices").alias("slices")), "distinct-sets")
 
-    possible = (_postings(sets).sortWithinPartitions("shingle", "_low", "_high", "size")
+    sliced = sets.select("node", F.inline("slices")).withColumnRenamed("shingles", "prefix")
+    possible = (_postings(sliced).sortWithinPartitions("shingle", "_low", "_high", "size")
                 .mapInArrow(releasing(_possible_links(percent)), "node bigint, root bigint"))
     near = components(possible)
     near = near.union(near.select("root", "root").distinct()).toDF("node", "cluster")
@@ -324,7 +355,7 @@ def link_rows(docs: DataFrame, width: int, percent: int, id_column: str = "doc_i
     # Stored, as a stage with two Python functions would need twice the workers, and their memory.
     texts = stored(keyed.select("key", "text").where(may_repeat(keyed, plane, F.col("key"))).join(wanted, "key"), "near-texts")
     near_sets = (describe(texts, width, percent, np.zeros(0, np.uint64), True).where("digest = own")
-                 .select("cluster", "node", "size", "sketch", "shingles"))
+                 .select("cluster", "node", F.inline("slices")))
     blocks = with_block_pairs(stored(near_sets, "near-shingles"), "cluster", "node", BLOCK,
                               load=F.greatest(F.lit(1.0), F.col("size") * BLOCK / BLOCK_SHINGLES))
     links = blocks.groupBy("cluster", "_low", "_high").applyInArrow(_verified_links(percent), "node bigint, root bigint")

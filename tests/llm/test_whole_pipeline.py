@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from ontime.llm import shingle_join
 from ontime.llm.exact_dedup import drop_duplicates
 from ontime.llm.repeat_filter import bits_for, marked_among, repeated_bits
 from ontime.llm.shared import join_hub, stored
@@ -78,3 +80,25 @@ def test_stages_on_empty_documents(spark, odd_dir):
     for name, stage in corpus_pipeline.STAGES:
         docs = stored(stage(spark, docs, odd_dir), name)
         assert docs.count() == 0
+
+
+def test_long_texts_are_only_compared_with_near_copies(spark, monkeypatch):
+    """Made-up texts of up to 20000 words that share a passage; each fifth one has a near copy, some shorter by up to 18%."""
+    rng = np.random.default_rng(5)
+    passage, rows, expected = " ".join(f"p{i}" for i in range(400)), [], {}
+    for i in range(60):
+        words = [f"w{w}" for w in rng.integers(1 << 40, size=int(rng.integers(4700, 20000)))]
+        rows.append((2 * i, f"{passage} {' '.join(words)}"))
+        if i % 5 == 0:
+            rows.append((2 * i + 1, f"{passage} {' '.join(words[:int(len(words) * (1 - 0.003 * (i + 5)))])}"))
+        expected |= {r[0]: 2 * i for r in rows if r[0] >= 2 * i}
+    compared = {}
+
+    def counted(df, name):
+        compared[name] = (kept := stored(df, name)).count()
+        return kept
+
+    monkeypatch.setattr(shingle_join, "stored", counted)
+    found = shingle_join.link_documents(spark.createDataFrame(rows, "doc_id bigint, text string").repartition(4), 5, 80).collect()
+    assert {r.doc_id: r.component_id for r in found} == expected
+    assert compared["near-shingles"] == 24
